@@ -140,26 +140,52 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _year_hits(spark: SparkSession, wanted: DataFrame, catalog: DataFrame, max_year: int) -> DataFrame:
-    """Matching row counts for (start, end) pairs by two-dimensional prefix sums.
+def catalog_summary(catalog: DataFrame) -> dict[str, DataFrame]:
+    """Small aggregates of the stored catalog that answer every kind of request.
+
+    - ``cells``: rows per (year_from, year_to);
+    - ``genres``: rows per lower-cased genre;
+    - ``item_sets``: rows per set of distinct lower-cased director names;
+    - ``best``: the single best-director answer (no row when there is none).
+
+    Each is bounded by the catalog's distinct values, not its size, and can be
+    built once and reused for any number of requests.
+    """
+    decoded = catalog.select(decode_json_list("directors").alias("directors"), "rating")
+    return {
+        "cells": catalog.where(F.col("year_from").isNotNull() & F.col("year_to").isNotNull())
+        .groupBy("year_from", "year_to").agg(F.count(F.lit(1)).alias("n")),
+        "genres": catalog.where(F.col("genre").isNotNull())
+        .groupBy(F.lower("genre").alias("g")).agg(F.count(F.lit(1)).alias("n")),
+        "item_sets": catalog.select(
+            F.array_distinct(F.transform(
+                F.filter(decode_json_list("directors"), lambda x: x.isNotNull()), lambda x: F.lower(x)
+            )).alias("items")
+        ).where(F.size("items") > 0).groupBy("items").agg(F.count(F.lit(1)).alias("n")),
+        "best": best_director(decoded),
+    }
+
+
+def _year_hits(spark: SparkSession, wanted: DataFrame, cells: DataFrame, max_year: int) -> DataFrame:
+    """Matching row counts for (s, e) pairs by two-dimensional prefix sums.
 
     A row matches (s, e) when year_from >= s and year_to <= e. With every
     valid bound inside [1800, max_year], a year_from above max_year acts as
     max_year and a year_to below 1800 as 1800, and rows outside never match.
-    The catalog collapses to counts per (year_from, year_to) cell of that
-    square; running sums along each axis then give, per cell (s, e), the
-    number of rows dominated by it. The square has at most
-    (max_year - 1799)^2 cells whatever the catalog size.
+    The catalog's cells fold into that square; running sums along each axis
+    then give, per cell (s, e), the number of rows it dominates. The square
+    has at most (max_year - 1799)^2 cells whatever the catalog size, so it is
+    broadcast to the requests.
     """
-    cells = (
-        catalog.where((F.col("year_from") >= MIN_YEAR) & (F.col("year_to") <= max_year))
-        .select(F.least("year_from", F.lit(max_year)).alias("s"), F.greatest("year_to", F.lit(MIN_YEAR)).alias("e"))
-        .groupBy("s", "e").agg(F.count(F.lit(1)).alias("n"))
+    folded = (
+        cells.where((F.col("year_from") >= MIN_YEAR) & (F.col("year_to") <= max_year))
+        .select(F.least("year_from", F.lit(max_year)).alias("s"), F.greatest("year_to", F.lit(MIN_YEAR)).alias("e"), "n")
+        .groupBy("s", "e").agg(F.sum("n").alias("n"))
     )
     grid = spark.range(MIN_YEAR, max_year + 1).select(
         F.col("id").cast("int").alias("s"), F.explode(F.sequence(F.lit(MIN_YEAR), F.lit(max_year))).alias("e")
     )
-    dense = grid.join(cells, ["s", "e"], "left").select("s", "e", F.coalesce("n", F.lit(0)).alias("n"))
+    dense = grid.join(folded, ["s", "e"], "left").select("s", "e", F.coalesce("n", F.lit(0)).alias("n"))
     along_e = Window.partitionBy("s").orderBy("e").rowsBetween(Window.unboundedPreceding, 0)
     down_s = Window.partitionBy("e").orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, 0)
     prefix = dense.withColumn("r", F.sum("n").over(along_e)).select("s", "e", F.sum("r").over(down_s).alias("hits"))
@@ -170,23 +196,23 @@ def _has_wildcard(c: Column) -> Column:
     return c.contains("%") | c.contains("_")
 
 
-def _genre_hits(terms: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Matching row counts per lower-cased genre term (column ``t``).
+_ESCAPED_TERM = "replace(t, '\\\\', '\\\\\\\\')"
+
+
+def _genre_pairs(terms: DataFrame, genres: DataFrame) -> DataFrame:
+    """(t, g, n) for every lower-cased term t and lower-cased genre g it matches.
 
     Case is ignored by comparing lower-cased text, as ILIKE does. A term
     without wildcards matches when it is a substring of the genre, so the
     distinct genres are expanded into their distinct substrings no longer than
-    the longest term and joined on equality, so the work grows with the
-    distinct genres, not with the number of requests times genres. Terms with wildcards are matched
-    with LIKE against the distinct genres.
+    the longest term and joined on equality; the work grows with the distinct
+    genres, not with requests times genres. Terms with wildcards, which are
+    rare, are matched with LIKE against the distinct genres.
     """
-    genres = catalog.where(F.col("genre").isNotNull()).groupBy(F.lower("genre").alias("g")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
     plain = terms.where(~_has_wildcard(F.col("t")))
     longest = plain.agg(F.max(F.length("t"))).first()[0] or 1
     subs = genres.where(F.length("g") >= 1).select(
-        "n",
+        "g", "n",
         F.explode(F.array_distinct(F.flatten(F.transform(
             F.sequence(F.lit(1), F.least(F.length("g"), F.lit(longest))),
             lambda size: F.transform(
@@ -194,47 +220,44 @@ def _genre_hits(terms: DataFrame, catalog: DataFrame) -> DataFrame:
             ),
         )))).alias("t"),
     )
-    plain_hits = subs.join(plain, "t").groupBy("t").agg(F.sum("n").alias("hits"))
+    plain_pairs = subs.join(plain, "t").select("t", "g", "n")
     wild = terms.where(_has_wildcard(F.col("t")))
-    wild_hits = (
-        wild.join(genres, F.expr("g LIKE concat('%', replace(t, '\\\\', '\\\\\\\\'), '%')"))
-        .groupBy("t").agg(F.sum("n").alias("hits"))
-    )
-    return plain_hits.unionByName(wild_hits)
+    wild_pairs = wild.join(genres, F.expr(f"g LIKE concat('%', {_ESCAPED_TERM}, '%')")).select("t", "g", "n")
+    return plain_pairs.unionByName(wild_pairs)
+
+
+def _genre_hits(terms: DataFrame, genres: DataFrame) -> DataFrame:
+    """Matching row counts per lower-cased genre term (column ``t``)."""
+    return _genre_pairs(terms, genres).groupBy("t").agg(F.sum("n").alias("hits"))
 
 
-def _director_hits(terms: DataFrame, catalog: DataFrame) -> DataFrame:
+def _director_hits(terms: DataFrame, item_sets: DataFrame) -> DataFrame:
     """Matching row counts per lower-cased director term (column ``t``).
 
-    Each catalog row contributes its distinct lower-cased list items once, so
-    a row counts once per term however many of its items match. Plain terms
+    Each catalog row contributes its distinct lower-cased names once, so a
+    row counts once per term however many of its names match. Plain terms
     join on equality; terms with wildcards are matched with LIKE against the
-    distinct item sets.
+    distinct name sets.
     """
-    items = catalog.select(
-        F.array_distinct(F.transform(
-            F.filter(decode_json_list("directors"), lambda x: x.isNotNull()), lambda x: F.lower(x)
-        )).alias("items")
-    ).where(F.size("items") > 0)
-    per_item = items.select(F.explode("items").alias("t")).groupBy("t").agg(F.count(F.lit(1)).alias("hits"))
+    per_item = item_sets.select(F.explode("items").alias("t"), "n").groupBy("t").agg(F.sum("n").alias("hits"))
     plain = terms.where(~_has_wildcard(F.col("t")))
     plain_hits = per_item.join(plain, "t")
-    sets = items.groupBy("items").agg(F.count(F.lit(1)).alias("n"))
     wild = terms.where(_has_wildcard(F.col("t")))
     wild_hits = (
-        wild.join(sets, F.expr("exists(items, x -> x LIKE replace(t, '\\\\', '\\\\\\\\'))"))
+        wild.join(item_sets, F.expr(f"exists(items, x -> x LIKE {_ESCAPED_TERM})"))
         .groupBy("t").agg(F.sum("n").alias("hits"))
     )
     return plain_hits.unionByName(wild_hits)
 
 
-def answer_search_requests(requests: DataFrame, catalog: DataFrame, max_year: int | None = None) -> DataFrame:
-    """Answer every logged request against the stored catalog in bulk.
+def answer_with_summary(requests: DataFrame, summary: dict[str, DataFrame], max_year: int | None = None) -> DataFrame:
+    """Answer requests from a catalog summary (see ``catalog_summary``).
 
     status is 400 for a rejected request, else 200. hits counts matching
     catalog rows for years, genre and director searches; best_director and
     avg_rating carry the single best-director answer. Columns that do not
-    apply are NULL.
+    apply are NULL. ``max_year`` bounds the valid years; by default it is the
+    latest year a request was asked.
     """
     spark = requests.sparkSession
     checked = validate_requests(requests)
@@ -242,24 +265,21 @@ def answer_search_requests(requests: DataFrame, catalog: DataFrame, max_year: in
     if max_year is None:
         max_year = checked.agg(F.max("asked_year")).first()[0] or MIN_YEAR
     years = ok.where(F.col("route") == "years").select("request_id", "start", "end")
-    year_hits = _year_hits(
-        spark, years.select(F.col("start").alias("s"), F.col("end").alias("e")).distinct(), catalog, max_year
-    )
+    wanted = years.select(F.col("start").alias("s"), F.col("end").alias("e")).distinct()
+    year_hits = _year_hits(spark, wanted, summary["cells"], max_year)
     years = years.join(year_hits, (years["start"] == year_hits["s"]) & (years["end"] == year_hits["e"]), "left") \
         .select("request_id", "hits")
 
     genre_req = ok.where(F.col("route") == "genre").select("request_id", F.lower("genre").alias("t"))
-    genre = genre_req.join(_genre_hits(genre_req.select("t").distinct(), catalog), "t", "left") \
+    genre = genre_req.join(_genre_hits(genre_req.select("t").distinct(), summary["genres"]), "t", "left") \
         .select("request_id", "hits")
 
     director_req = ok.where(F.col("route") == "director").select("request_id", F.lower("director").alias("t"))
-    director = director_req.join(_director_hits(director_req.select("t").distinct(), catalog), "t", "left") \
+    director = director_req.join(_director_hits(director_req.select("t").distinct(), summary["item_sets"]), "t", "left") \
         .select("request_id", "hits")
 
     hits = years.unionByName(genre).unionByName(director)
-    decoded = catalog.select(decode_json_list("directors").alias("directors"), "rating")
-    best = best_director(decoded).withColumn("route", F.lit("best_director"))
-
+    best = summary["best"].withColumn("route", F.lit("best_director"))
     answered = (
         checked.select("request_id", "route", "valid")
         .join(hits, "request_id", "left")
@@ -273,3 +293,49 @@ def answer_search_requests(requests: DataFrame, catalog: DataFrame, max_year: in
         F.when(F.col("valid"), F.col("best_director")).alias("best_director"),
         F.when(F.col("valid"), F.col("avg_rating")).alias("avg_rating"),
     )
+
+
+def answer_search_requests(requests: DataFrame, catalog: DataFrame, max_year: int | None = None) -> DataFrame:
+    """Answer every logged request against the stored catalog in bulk."""
+    return answer_with_summary(requests, catalog_summary(catalog), max_year)
+
+
+def matching_rows(requests: DataFrame, catalog: DataFrame, max_year: int | None = None) -> DataFrame:
+    """Each valid search request's matching catalog rows, with its request_id.
+
+    Every kind of search reaches the catalog rows through an equi-join, so the
+    work follows the size of the answers. A requested span (s, e) is expanded
+    into the year_to values from 1800 to e (bounded by the year range) and
+    joined on year_to, then filtered on year_from. Genre and director terms
+    are first matched against the catalog's distinct genres and names, then
+    joined to the rows carrying them.
+    """
+    checked = validate_requests(requests).where("valid")
+    if max_year is None:
+        max_year = checked.agg(F.max("asked_year")).first()[0] or MIN_YEAR
+    items = F.array_distinct(F.transform(
+        F.filter(decode_json_list("directors"), lambda x: x.isNotNull()), lambda x: F.lower(x)))
+    rows = catalog.withColumns({"__g": F.lower("genre"), "__items": items})
+
+    years = checked.where(F.col("route") == "years").select("request_id", "start", "end")
+    spans = years.select("start", "end").distinct().select(
+        "start", "end", F.explode(F.sequence(F.lit(MIN_YEAR), F.col("end"))).alias("__t"))
+    dated = rows.where(F.col("year_to") <= max_year).withColumn("__t", F.greatest("year_to", F.lit(MIN_YEAR)))
+    by_span = spans.join(dated, "__t").where(F.col("year_from") >= F.col("start")).drop("__t")
+    year_rows = years.join(by_span, ["start", "end"]).drop("start", "end")
+
+    genre_terms = checked.where(F.col("route") == "genre").select("request_id", F.lower("genre").alias("t"))
+    genres = rows.where(F.col("__g").isNotNull()).groupBy(F.col("__g").alias("g")).agg(F.count(F.lit(1)).alias("n"))
+    pairs = _genre_pairs(genre_terms.select("t").distinct(), genres).select("t", F.col("g").alias("__g"))
+    genre_rows = genre_terms.join(pairs, "t").join(rows, "__g").drop("t")
+
+    director_terms = checked.where(F.col("route") == "director").select("request_id", F.lower("director").alias("t"))
+    plain = director_terms.where(~_has_wildcard(F.col("t")))
+    named = rows.withColumn("t", F.explode("__items"))
+    plain_rows = plain.join(named, "t").drop("t")
+    wild = director_terms.where(_has_wildcard(F.col("t")))
+    sets = rows.select("__items").distinct()
+    wild_sets = wild.join(sets, F.expr(f"exists(__items, x -> x LIKE {_ESCAPED_TERM})"))
+    wild_rows = wild_sets.join(rows, "__items").drop("t")
+    out = year_rows.unionByName(genre_rows).unionByName(plain_rows).unionByName(wild_rows)
+    return out.drop("__g", "__items")

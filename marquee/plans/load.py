@@ -49,15 +49,16 @@ def landing_records(spark: SparkSession, landing_dir: str, landed_before: dateti
 
 
 def load_catalog(spark: SparkSession, landing_dir: str, catalog_dir: str,
-                 landed_before: datetime | None = None) -> DataFrame:
+                 landed_before: datetime | None = None, store: CatalogStore | None = None) -> DataFrame:
     """Load every file of a landing folder into the catalog and commit a new snapshot.
 
     The catalog is created empty when absent. Every run reads the folder's
     current files, so a run over unchanged files changes nothing and edited
     files are followed. A failed run leaves the previous snapshot current.
-    Returns the rows of the new snapshot.
+    Returns the rows of the new snapshot. Passing a ``store`` lets its owner
+    later prune the snapshots it wrote.
     """
-    store = CatalogStore(spark, catalog_dir)
+    store = store or CatalogStore(spark, catalog_dir)
     store.create_if_absent()
     merged = apply_records(store.read(), landing_records(spark, landing_dir, landed_before))
     times = [t for _, t in landed_files(spark, landing_dir)

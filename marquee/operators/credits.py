@@ -120,3 +120,13 @@ def director_name_variants(catalog: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("name")).alias("variants"), F.sum("n").alias("credits")
     )
     return grouped.where(F.size("variants") >= 2)
+
+
+def genre_title_counts(catalog: DataFrame) -> DataFrame:
+    """Catalog rows per genre name; a genre text lists names separated by commas."""
+    names = catalog.select(
+        F.array_distinct(F.filter(
+            F.transform(F.split("genre", ",", -1), lambda g: strip_space(g)), lambda g: g != ""
+        )).alias("names")
+    )
+    return names.select(F.explode("names").alias("genre")).groupBy("genre").agg(F.count(F.lit(1)).alias("titles"))

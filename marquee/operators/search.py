@@ -339,3 +339,28 @@ def matching_rows(requests: DataFrame, catalog: DataFrame, max_year: int | None
     wild_rows = wild_sets.join(rows, "__items").drop("t")
     out = year_rows.unionByName(genre_rows).unionByName(plain_rows).unionByName(wild_rows)
     return out.drop("__g", "__items")
+
+
+def request_outcomes_by_day(requests: DataFrame) -> DataFrame:
+    """Requests and rejections per UTC day and route."""
+    spark = requests.sparkSession
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    checked = validate_requests(requests).join(requests.select("request_id", "asked_at"), "request_id")
+    day = F.to_date(F.to_utc_timestamp("asked_at", zone)).alias("day")
+    return checked.groupBy(day, "route").agg(
+        F.count(F.lit(1)).alias("requests"), F.count(F.when(~F.col("valid"), 1)).alias("rejected")
+    )
+
+
+def top_search_terms(requests: DataFrame, k: int = 10) -> DataFrame:
+    """The k most asked valid terms per route (genre, director), folded to trimmed lower case.
+
+    Ties at the cut are broken by the term in code-point order.
+    """
+    checked = validate_requests(requests).where("valid")
+    terms = checked.where(F.col("route").isin("genre", "director")).select(
+        "route", F.lower(strip_space(F.coalesce("genre", "director"))).alias("term")
+    )
+    counts = terms.groupBy("route", "term").agg(F.count(F.lit(1)).alias("requests"))
+    order = Window.partitionBy("route").orderBy(F.col("requests").desc(), F.col("term"))
+    return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

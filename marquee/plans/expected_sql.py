@@ -446,3 +446,49 @@ BY_FILE_JOB = {
     "stream_drop_audit": STREAM_DROP_AUDIT_SQL,
     "stream_answer_requests": STREAM_ANSWER_REQUESTS_SQL,
 }
+
+GENRE_TITLE_COUNTS_SQL = f"""
+SELECT genre, count(*) AS titles FROM (
+  SELECT unnest(list_distinct(list_filter(list_transform(string_split(genre, ','), lambda g: {_strip('g')}),
+                                          lambda g: g <> ''))) AS genre
+  FROM stored_catalog WHERE genre IS NOT NULL)
+GROUP BY genre
+"""
+
+REQUEST_OUTCOMES_BY_DAY_SQL = f"""
+SELECT CAST(asked_at AT TIME ZONE 'UTC' AS DATE) AS day, route, count(*) AS requests,
+       count(*) FILTER (WHERE NOT valid) AS rejected
+FROM ({_VALIDATED}) GROUP BY 1, 2
+"""
+
+TOP_SEARCH_TERMS_SQL = f"""
+SELECT route, term, requests, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT route, term, count(*) AS requests,
+         row_number() OVER (PARTITION BY route ORDER BY count(*) DESC, term) AS rank
+  FROM (SELECT route, lower({_strip('coalesce(genre, director)')}) AS term FROM ({_VALIDATED})
+        WHERE valid AND route IN ('genre', 'director'))
+  GROUP BY route, term)
+WHERE rank <= 10
+"""
+
+BY_JOB.update({
+    "genre_title_counts": GENRE_TITLE_COUNTS_SQL,
+    "request_outcomes_by_day": REQUEST_OUTCOMES_BY_DAY_SQL,
+    "top_search_terms": TOP_SEARCH_TERMS_SQL,
+})
+
+CSV_SCAN_MULTILINE_SQL = """
+SELECT drop_id, row_no, movies, year, genre, rating, one_line, stars, votes, runtime, gross
+FROM listing_rows WHERE drop_id IN (SELECT drop_id FROM listing_drops)
+"""
+
+LOWERCASE_NAMES_SQL = """
+SELECT drop_id AS drop_id, row_no AS _c0, movies AS movies, year AS year, genre AS genre, rating AS rating,
+       one_line AS "one-line", stars AS stars, votes AS votes, runtime AS runtime, gross AS gross
+FROM listing_rows
+"""
+
+BY_FILE_JOB.update({
+    "csv_scan_multiline": CSV_SCAN_MULTILINE_SQL,
+    "lowercase_names": LOWERCASE_NAMES_SQL,
+})

@@ -337,3 +337,26 @@ def approx_top_directors(spark: SparkSession, d: str) -> DataFrame:
     records = listing.clean_free_text(valid_ids(_rows(spark, d)))
     directors, _ = parse_credit_lists("stars")
     return sketches.top_items(records.select(directors.alias("directors")), "directors", "director", "credits")
+
+
+# Reports on the catalog and the request log
+
+
+def genre_title_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Titles per genre name in the stored catalog.
+
+    A genre text lists names separated by commas; each name is trimmed of
+    white space and counted once per catalog row, so a row tagged
+    ``Action, Drama`` counts for both.
+    """
+    return credits.genre_title_counts(_stored(spark, d))
+
+
+def request_outcomes_by_day(spark: SparkSession, d: str) -> DataFrame:
+    """Per UTC day and route: requests logged and how many the search service would reject."""
+    return search.request_outcomes_by_day(table(spark, d, "search_requests"))
+
+
+def top_search_terms(spark: SparkSession, d: str) -> DataFrame:
+    """The ten most asked valid genre and director terms per route, compared ignoring case and padding."""
+    return search.top_search_terms(table(spark, d, "search_requests"))

@@ -150,8 +150,7 @@ def distinct_items(c: Column | str) -> Column:
     Items are not trimmed and empty items are kept. A NULL or empty text
     gives NULL, never an empty list.
     """
-    c = _col(c)
-    return F.when(c.isNotNull() & (c != ""), F.array_distinct(F.split(c, ",", -1)))
+    return F.array_distinct(F.split(F.nullif(_col(c), F.lit("")), ",", -1))
 
 
 def list_to_json(c: Column | str) -> Column:

@@ -5,6 +5,10 @@ name with Spark's two-phase hash aggregation, so each task combines its own
 rows before the shuffle and a heavily credited name costs one row per task.
 Sums are taken in ``decimal(38,18)``, which is exact for stored doubles, so
 totals and the best director do not depend on how the rows are partitioned.
+
+Lists are flattened with ``explode_outer`` and a NULL filter on the item:
+with a plain ``explode`` the optimizer would add a non-empty filter on the
+list and evaluate the whole list expression twice.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ def explode_credits(catalog: DataFrame, names: str = "directors", name_col: str
     """
     return (
         catalog.where(F.col("rating").isNotNull())
-        .select(F.explode(names).alias(name_col), "rating")
+        .select(F.explode_outer(names).alias(name_col), "rating")
         .where(F.col(name_col).isNotNull())
     )
 
@@ -95,7 +99,7 @@ def director_leaderboard(catalog: DataFrame) -> DataFrame:
 
 def titles_per_director(catalog: DataFrame) -> DataFrame:
     """Per exact director name: list items credited (titles) and those in rated rows."""
-    items = catalog.select(F.explode("directors").alias("director"), "rating").where(
+    items = catalog.select(F.explode_outer("directors").alias("director"), "rating").where(
         F.col("director").isNotNull()
     )
     return items.groupBy("director").agg(
@@ -114,7 +118,7 @@ def director_name_variants(catalog: DataFrame) -> DataFrame:
     Spellings are counted per exact name first, so each folded group gathers
     only its distinct spellings, never its credits.
     """
-    items = catalog.select(F.explode("directors").alias("name")).where(F.col("name").isNotNull())
+    items = catalog.select(F.explode_outer("directors").alias("name")).where(F.col("name").isNotNull())
     spellings = items.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
     grouped = spellings.groupBy(fold_name("name").alias("folded")).agg(
         F.array_sort(F.collect_list("name")).alias("variants"), F.sum("n").alias("credits")
@@ -129,4 +133,5 @@ def genre_title_counts(catalog: DataFrame) -> DataFrame:
             F.transform(F.split("genre", ",", -1), lambda g: strip_space(g)), lambda g: g != ""
         )).alias("names")
     )
-    return names.select(F.explode("names").alias("genre")).groupBy("genre").agg(F.count(F.lit(1)).alias("titles"))
+    genres = names.select(F.explode_outer("names").alias("genre")).where(F.col("genre").isNotNull())
+    return genres.groupBy("genre").agg(F.count(F.lit(1)).alias("titles"))

@@ -213,14 +213,14 @@ def _genre_pairs(terms: DataFrame, genres: DataFrame) -> DataFrame:
     longest = plain.agg(F.max(F.length("t"))).first()[0] or 1
     subs = genres.where(F.length("g") >= 1).select(
         "g", "n",
-        F.explode(F.array_distinct(F.flatten(F.transform(
+        F.explode_outer(F.array_distinct(F.flatten(F.transform(
             F.sequence(F.lit(1), F.least(F.length("g"), F.lit(longest))),
             lambda size: F.transform(
                 F.sequence(F.lit(1), F.length("g") - size + 1), lambda start: F.substring("g", start, size)
             ),
         )))).alias("t"),
     )
-    plain_pairs = subs.join(plain, "t").select("t", "g", "n")
+    plain_pairs = subs.where(F.col("t").isNotNull()).join(plain, "t").select("t", "g", "n")
     wild = terms.where(_has_wildcard(F.col("t")))
     wild_pairs = wild.join(genres, F.expr(f"g LIKE concat('%', {_ESCAPED_TERM}, '%')")).select("t", "g", "n")
     return plain_pairs.unionByName(wild_pairs)
@@ -331,7 +331,7 @@ def matching_rows(requests: DataFrame, catalog: DataFrame, max_year: int | None
 
     director_terms = checked.where(F.col("route") == "director").select("request_id", F.lower("director").alias("t"))
     plain = director_terms.where(~_has_wildcard(F.col("t")))
-    named = rows.withColumn("t", F.explode("__items"))
+    named = rows.withColumn("t", F.explode_outer("__items")).where(F.col("t").isNotNull())
     plain_rows = plain.join(named, "t").drop("t")
     wild = director_terms.where(_has_wildcard(F.col("t")))
     sets = rows.select("__items").distinct()

@@ -23,7 +23,7 @@ def approx_distinct(df: DataFrame, column: str, alias: str) -> DataFrame:
 
 def approx_distinct_items(df: DataFrame, list_column: str, alias: str) -> DataFrame:
     """One row: an estimate of the distinct non-NULL items of a list column."""
-    return approx_distinct(df.select(F.explode(list_column).alias("__item")), "__item", alias)
+    return approx_distinct(df.select(F.explode_outer(list_column).alias("__item")), "__item", alias)
 
 
 def approx_quartiles(df: DataFrame, column: str) -> DataFrame:
@@ -42,6 +42,6 @@ def top_items(df: DataFrame, list_column: str, name: str, count_name: str, k: in
     Counts are exact: a two-phase aggregation adds them up per task before
     the shuffle, which is as cheap as a frequency sketch and has no error.
     """
-    items = df.select(F.explode(list_column).alias(name)).where(F.col(name).isNotNull())
+    items = df.select(F.explode_outer(list_column).alias(name)).where(F.col(name).isNotNull())
     counts = items.groupBy(name).agg(F.count(F.lit(1)).alias(count_name))
     return counts.orderBy(F.col(count_name).desc(), F.col(name)).limit(k)

@@ -63,8 +63,13 @@ def _decoded(spark, d) -> DataFrame:
     return stored.withColumns({"directors": decode_list("directors"), "stars": decode_list("stars")})
 
 
+def _spread_rows(spark, d):
+    """Listing records spread over all cores, for jobs that parse every record."""
+    return listing.spread(_rows(spark, d))
+
+
 def _cleaned_stars(spark, d) -> DataFrame:
-    return _rows(spark, d).select("drop_id", "row_no", clean_text("stars").alias("stars"))
+    return _spread_rows(spark, d).select("drop_id", "row_no", clean_text("stars").alias("stars"))
 
 
 # Column cleaning
@@ -77,12 +82,12 @@ def rename_columns(spark: SparkSession, d: str) -> DataFrame:
 
 def cast_columns(spark: SparkSession, d: str) -> DataFrame:
     """Listing records with votes and runtime cast to INT, NULL where they do not convert."""
-    return cast_to(_rows(spark, d), {"votes": "int", "runtime": "int"})
+    return cast_to(_spread_rows(spark, d), {"votes": "int", "runtime": "int"})
 
 
 def map_columns(spark: SparkSession, d: str) -> DataFrame:
     """Listing records with the title upper-cased and the genre cleaned, then its ', ' closed up."""
-    return map_with(_rows(spark, d), [
+    return map_with(_spread_rows(spark, d), [
         ("movies", F.upper),
         ("genre", clean_text),
         ("genre", lambda c: F.replace(c, F.lit(", "), F.lit(","))),
@@ -97,7 +102,7 @@ def drop_null_rows(spark: SparkSession, d: str) -> DataFrame:
 def apply_column_spec(spark: SparkSession, d: str) -> DataFrame:
     """Listing records through the cleaning spec: rename, cast the id, clean free text, keep valid ids."""
     return apply_spec(
-        _rows(spark, d),
+        _spread_rows(spark, d),
         functions={"genre": clean_text, "plot": clean_text, "stars": clean_text},
         not_null="id",
         casts={"id": "int"},
@@ -117,7 +122,7 @@ def conform_schema(spark: SparkSession, d: str) -> DataFrame:
 
 def clean_text_columns(spark: SparkSession, d: str) -> DataFrame:
     """Genre, synopsis and credits of every listing record with line feeds deleted and spaces trimmed."""
-    return _rows(spark, d).select(
+    return _spread_rows(spark, d).select(
         "drop_id", "row_no", clean_text("genre").alias("genre"), clean_text("one_line").alias("one_line"),
         clean_text("stars").alias("stars"),
     )
@@ -134,7 +139,7 @@ def quarantine_listing_rows(spark: SparkSession, d: str) -> DataFrame:
 def year_span(spark: SparkSession, d: str) -> DataFrame:
     """First and last year of every listing record's year text."""
     year_from, year_to = span_of("year")
-    return _rows(spark, d).select("drop_id", "row_no", "year", year_from.alias("year_from"), year_to.alias("year_to"))
+    return _spread_rows(spark, d).select("drop_id", "row_no", "year", year_from.alias("year_from"), year_to.alias("year_to"))
 
 
 def labelled_segment(spark: SparkSession, d: str) -> DataFrame:
@@ -162,7 +167,7 @@ def parse_credits(spark: SparkSession, d: str) -> DataFrame:
 
 def parse_millions(spark: SparkSession, d: str) -> DataFrame:
     """Amounts in millions of every record as currency units."""
-    return _rows(spark, d).select("drop_id", "row_no", "gross", parse_amount("gross").alias("gross_value"))
+    return _spread_rows(spark, d).select("drop_id", "row_no", "gross", parse_amount("gross").alias("gross_value"))
 
 
 def decode_json_list(spark: SparkSession, d: str) -> DataFrame:
@@ -172,7 +177,7 @@ def decode_json_list(spark: SparkSession, d: str) -> DataFrame:
 
 def field_parse_failures(spark: SparkSession, d: str) -> DataFrame:
     """Raw values that cleaning cannot parse, per record and field."""
-    return audit.field_parse_failures(_rows(spark, d))
+    return audit.field_parse_failures(_spread_rows(spark, d))
 
 
 # De-duplication and loading
@@ -334,7 +339,7 @@ def approx_rating_quantiles(spark: SparkSession, d: str) -> DataFrame:
 
 def approx_top_directors(spark: SparkSession, d: str) -> DataFrame:
     """The ten most credited director names across all valid listing records."""
-    records = listing.clean_free_text(valid_ids(_rows(spark, d)))
+    records = listing.clean_free_text(valid_ids(_spread_rows(spark, d)))
     directors, _ = parse_credit_lists("stars")
     return sketches.top_items(records.select(directors.alias("directors")), "directors", "director", "credits")
 

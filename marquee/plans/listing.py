@@ -17,6 +17,18 @@ from marquee.schema import CATALOG_COLUMNS, LISTING_FIELDS
 FREE_TEXT = ("genre", "one_line", "stars")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer partitions than cores.
+
+    A small table stored as a single row group is scanned by one task; the
+    row-wise parsing that follows is CPU-bound, so spreading it pays for the
+    extra exchange. Large inputs already have more partitions than cores and
+    pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def is_header(row_no: str = "row_no", movies: str = "movies"):
     """True for a header record: no row number and the title field reads ``MOVIES``."""
     return F.col(row_no).isNull() & F.coalesce(F.col(movies) == "MOVIES", F.lit(False))
@@ -59,14 +71,14 @@ def typed_rows(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def clean_catalog(rows: DataFrame) -> DataFrame:
     """Typed catalog rows, one per drop and exact title.
 
-    Within each drop, records without a valid id go, the free text is cleaned
-    and, per exact title (NULL is one title), the record with the highest id
-    is kept before its fields are parsed, so only surviving records are
-    parsed.
+    Within each drop, records without a valid id go and, per exact title
+    (NULL is one title), the record with the highest id is kept. Cleaning
+    never changes the title or the id, so the free text is cleaned and the
+    fields are parsed only for the surviving records.
     """
-    records = clean_free_text(valid_records(rows.select("drop_id", *LISTING_FIELDS)))
+    records = valid_records(rows.select("drop_id", *LISTING_FIELDS))
     latest = keep_first_per_key(records, ["drop_id", "movies"], [("id", "desc")])
-    return typed_rows(latest, keep=("drop_id",))
+    return typed_rows(clean_free_text(latest), keep=("drop_id",))
 
 
 def with_landing(rows: DataFrame, drops: DataFrame) -> DataFrame:

@@ -47,8 +47,12 @@ def start_answer_stream(
     summary = materialize_summary(spark, catalog, f"{checkpoint_dir}/catalog_summary")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(answer_with_summary(batch, summary, max_year), f"{out_dir}/answers/batch_id={batch_id}")
-        write_once(quarantine_requests(batch), f"{out_dir}/rejected/batch_id={batch_id}")
+        batch = batch.persist()
+        try:
+            write_once(answer_with_summary(batch, summary, max_year), f"{out_dir}/answers/batch_id={batch_id}")
+            write_once(quarantine_requests(batch), f"{out_dir}/rejected/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = requests.writeStream.option("checkpointLocation", f"{checkpoint_dir}/stream").foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

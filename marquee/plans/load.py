@@ -27,9 +27,26 @@ def as_utc(moment: datetime) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once for several uses.
+
+    With a checkpoint folder on the session (``spark.checkpoint.dir``), the
+    rows are written there and read back, which also cuts the lineage so a
+    lost executor does not recompute the raw input. Without one the rows are
+    kept in the executors' cache.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
 def apply_records(base: DataFrame, records: DataFrame) -> DataFrame:
-    """The catalog after applying listing records (with ``landed_at``) to ``base``."""
-    return upsert_by_key(base, incoming_catalog_rows(records), "movies")
+    """The catalog after applying listing records (with ``landed_at``) to ``base``.
+
+    The incoming rows feed both the anti-join and the union of the upsert, so
+    they are materialized once instead of ranking the raw records twice.
+    """
+    return upsert_by_key(base, materialize(incoming_catalog_rows(records)), "movies")
 
 
 def load_tables(rows: DataFrame, drops: DataFrame, stored: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.audit import quarantine_listing_rows
 from marquee.operators.search import matching_rows, validate_requests
 from marquee.sources.jsonl import json_export
 
@@ -24,3 +25,8 @@ def export_answers(requests: DataFrame, catalog: DataFrame, out_dir: str, mode:
     """
     json_export(matching_rows(requests, catalog, max_year), f"{out_dir}/matches", mode)
     json_export(quarantine_requests(requests), f"{out_dir}/rejected", mode)
+
+
+def write_quarantine(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the listing records that cleaning drops, with the reason, apart from the catalog."""
+    quarantine_listing_rows(rows).write.mode(mode).parquet(path)

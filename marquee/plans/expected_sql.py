@@ -492,3 +492,19 @@ BY_FILE_JOB.update({
     "csv_scan_multiline": CSV_SCAN_MULTILINE_SQL,
     "lowercase_names": LOWERCASE_NAMES_SQL,
 })
+
+MAP_COLUMNS_SQL = f"""
+SELECT drop_id, row_no, upper(movies) AS movies, year, replace({_clean('genre')}, ', ', ',') AS genre, rating, one_line,
+       stars, votes, runtime, gross FROM listing_rows
+"""
+
+BY_JOB["map_columns"] = MAP_COLUMNS_SQL
+
+MATCHING_ROWS_SQL = f"""
+WITH v AS (SELECT * FROM ({_VALIDATED}) WHERE valid)
+SELECT v.request_id, d.* EXCLUDE (dl, sl) FROM v JOIN ({_DECODED}) d ON
+  (v.route = 'years' AND d.year_from >= v.s AND d.year_to <= v.e)
+  OR (v.route = 'genre' AND d.genre ILIKE '%' || replace(v.genre, '\\', '\\\\') || '%' ESCAPE '\\')
+  OR (v.route = 'director' AND len(list_filter(d.dl, lambda x: lower(x) LIKE lower(replace(v.director, '\\', '\\\\'))
+                                                             ESCAPE '\\')) > 0)
+"""

@@ -80,20 +80,44 @@ def best_director_trimmed(catalog: DataFrame) -> DataFrame:
     return best_by_average(director_ratings(trimmed))
 
 
+RANK_RANGES = 64
+
+
+def rank_descending(values: DataFrame, value: str, ranges: int = RANK_RANGES) -> DataFrame:
+    """Competition rank of each distinct value, largest first: 1 plus the number of larger rows.
+
+    ``values`` holds one row per item with a ``value`` column. Ranks come from
+    counts, never from a single sorted partition: items are counted per
+    distinct value, the distinct values are split into ranges at approximate
+    quantiles, and each value's rank adds the counts of all higher ranges (a
+    table of ``ranges`` rows) to a running count inside its own range. Equal
+    values always share a range, so the ranks are exact.
+    """
+    per_value = values.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
+    cuts = per_value.agg(
+        F.percentile_approx(value, [i / ranges for i in range(1, ranges)], 1000).alias("cuts")
+    ).first()["cuts"] or []
+    cut_points = F.array(*[F.lit(float(c)) for c in sorted(set(cuts))]) if cuts else F.array().cast("array<double>")
+    ranged = per_value.withColumn("__range", F.size(F.filter(cut_points, lambda c: c < F.col(value))))
+    higher_ranges = Window.orderBy(F.col("__range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    range_offsets = ranged.groupBy("__range").agg(F.sum("__n").alias("__range_n")).select(
+        "__range", F.coalesce(F.sum("__range_n").over(higher_ranges), F.lit(0)).alias("__above_ranges")
+    )
+    within = Window.partitionBy("__range").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = ranged.select(
+        value, "__range", F.coalesce(F.sum("__n").over(within), F.lit(0)).alias("__above_within")
+    ).join(F.broadcast(range_offsets), "__range")
+    return ranked.select(value, (F.col("__above_ranges") + F.col("__above_within") + 1).cast("int").alias("rank"))
+
+
 def director_leaderboard(catalog: DataFrame) -> DataFrame:
     """Every director with avg_rating, titles and rank, best first.
 
-    rank is 1 plus the number of directors with a strictly greater mean. It is
-    computed over the distinct means, not over the directors: each distinct
-    mean learns how many directors rank above it from a running sum, and the
-    directors then join back to their mean.
+    rank is 1 plus the number of directors with a strictly greater mean;
+    equal means share a rank and the next rank skips.
     """
     ratings = director_ratings(catalog)
-    per_mean = ratings.groupBy("avg_rating").agg(F.count(F.lit(1)).alias("n"))
-    above = Window.orderBy(F.col("avg_rating").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = per_mean.select(
-        "avg_rating", (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).cast("int").alias("rank")
-    )
+    ranks = rank_descending(ratings.select("avg_rating"), "avg_rating")
     return ratings.join(ranks, "avg_rating").select("director", "avg_rating", "titles", "rank")
 
 

@@ -159,3 +159,20 @@ def test_sql_query_binds_parameters(spark):
     assert search.sql_query(spark, catalog, text, [1990, 1999], one=True).count() == 1
     with pytest.raises(LookupError):
         search.sql_query(spark, catalog, text, [1800, 1801], one=True)
+
+
+@pytest.mark.parametrize("distinct", [1, 5, 700])
+def test_rank_descending_equals_brute_force(spark, distinct):
+    import random
+
+    rng = random.Random(distinct)
+    values = [float(rng.randrange(distinct)) / 7 for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "v DOUBLE")
+    got = {r.v: r.rank for r in credits.rank_descending(df, "v").collect()}
+    want = {v: 1 + sum(1 for w in values if w > v) for v in set(values)}
+    assert got == want
+
+
+def test_leaderboard_of_empty_catalog(spark):
+    empty = spark.createDataFrame([], "directors ARRAY<STRING>, rating DOUBLE")
+    assert credits.director_leaderboard(empty).count() == 0

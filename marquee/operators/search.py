@@ -18,6 +18,9 @@ from marquee.functions.fields import decode_json_list, is_blank, like_pattern, s
 from marquee.operators.credits import best_director
 
 MIN_YEAR = 1800
+# The year grid is broadcast when it has at most this many cells (a grid
+# from 1800 to the year 2800).
+MAX_BROADCAST_CELLS = 1_002_001
 ROUTES = ("years", "genre", "director", "best_director")
 
 
@@ -189,7 +192,8 @@ def _year_hits(spark: SparkSession, wanted: DataFrame, cells: DataFrame, max_yea
     along_e = Window.partitionBy("s").orderBy("e").rowsBetween(Window.unboundedPreceding, 0)
     down_s = Window.partitionBy("e").orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, 0)
     prefix = dense.withColumn("r", F.sum("n").over(along_e)).select("s", "e", F.sum("r").over(down_s).alias("hits"))
-    return wanted.join(F.broadcast(prefix), ["s", "e"], "left")
+    cells_in_grid = (max_year - MIN_YEAR + 1) ** 2
+    return wanted.join(F.broadcast(prefix) if cells_in_grid <= MAX_BROADCAST_CELLS else prefix, ["s", "e"], "left")
 
 
 def _has_wildcard(c: Column) -> Column:
@@ -256,15 +260,16 @@ def answer_with_summary(requests: DataFrame, summary: dict[str, DataFrame], max_
     status is 400 for a rejected request, else 200. hits counts matching
     catalog rows for years, genre and director searches; best_director and
     avg_rating carry the single best-director answer. Columns that do not
-    apply are NULL. ``max_year`` bounds the valid years; by default it is the
-    latest year a request was asked.
+    apply are NULL. ``max_year`` bounds the requested end years; by default
+    it is the latest end year of a valid request, so the year grid covers
+    only the years actually asked about.
     """
     spark = requests.sparkSession
     checked = validate_requests(requests)
     ok = checked.where("valid")
-    if max_year is None:
-        max_year = checked.agg(F.max("asked_year")).first()[0] or MIN_YEAR
     years = ok.where(F.col("route") == "years").select("request_id", "start", "end")
+    if max_year is None:
+        max_year = years.agg(F.max("end")).first()[0] or MIN_YEAR
     wanted = years.select(F.col("start").alias("s"), F.col("end").alias("e")).distinct()
     year_hits = _year_hits(spark, wanted, summary["cells"], max_year)
     years = years.join(year_hits, (years["start"] == year_hits["s"]) & (years["end"] == year_hits["e"]), "left") \
@@ -312,7 +317,7 @@ def matching_rows(requests: DataFrame, catalog: DataFrame, max_year: int | None
     """
     checked = validate_requests(requests).where("valid")
     if max_year is None:
-        max_year = checked.agg(F.max("asked_year")).first()[0] or MIN_YEAR
+        max_year = checked.agg(F.max("end")).first()[0] or MIN_YEAR
     items = F.array_distinct(F.transform(
         F.filter(decode_json_list("directors"), lambda x: x.isNotNull()), lambda x: F.lower(x)))
     rows = catalog.withColumns({"__g": F.lower("genre"), "__items": items})

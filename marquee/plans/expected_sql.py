@@ -508,3 +508,19 @@ SELECT v.request_id, d.* EXCLUDE (dl, sl) FROM v JOIN ({_DECODED}) d ON
   OR (v.route = 'director' AND len(list_filter(d.dl, lambda x: lower(x) LIKE lower(replace(v.director, '\\', '\\\\'))
                                                              ESCAPE '\\')) > 0)
 """
+
+DROP_LANDING_DELAYS_SQL = """
+SELECT drop_id, feed, (epoch_us(landed_at) - epoch_us(exported_at)) / 3.6e9 AS delay_hours,
+       coalesce(max(landed_at) OVER (ORDER BY exported_at, drop_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                > landed_at, false) AS out_of_order
+FROM listing_drops
+"""
+
+TITLE_RATING_DRIFT_SQL = f"""
+SELECT movies, count(*) AS records, count(DISTINCT rating) AS ratings, min(rating) AS lowest, max(rating) AS highest
+FROM (SELECT movies, {_decimal_rule('rating')} AS rating FROM ({_VALID_ROWS}))
+WHERE movies IS NOT NULL AND rating IS NOT NULL GROUP BY movies HAVING count(DISTINCT rating) > 1
+"""
+
+BY_JOB["drop_landing_delays"] = DROP_LANDING_DELAYS_SQL
+BY_JOB["title_rating_drift"] = TITLE_RATING_DRIFT_SQL

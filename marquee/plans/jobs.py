@@ -365,3 +365,13 @@ def request_outcomes_by_day(spark: SparkSession, d: str) -> DataFrame:
 def top_search_terms(spark: SparkSession, d: str) -> DataFrame:
     """The ten most asked valid genre and director terms per route, compared ignoring case and padding."""
     return search.top_search_terms(table(spark, d, "search_requests"))
+
+
+def drop_landing_delays(spark: SparkSession, d: str) -> DataFrame:
+    """Export-to-landing delay per delivered file and whether it landed out of export order."""
+    return audit.drop_landing_delays(_drops(spark, d))
+
+
+def title_rating_drift(spark: SparkSession, d: str) -> DataFrame:
+    """Titles listed with several different ratings across all records."""
+    return audit.title_rating_drift(_rows(spark, d))

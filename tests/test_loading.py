@@ -154,3 +154,17 @@ def test_scheduled_refresh_stops_between_runs(spark, scratch):
     out = scheduled_refresh(spark, landing, catalog, interval_seconds=0.1, max_runs=3, stop=stop)
     assert set(titles(out)) == {"A"}
     assert len(CatalogStore(spark, catalog).committed()) == 4
+
+
+def test_reapplying_the_last_drop_changes_nothing(spark, data_dir):
+    from marquee.plans.listing import with_landing
+    from marquee.plans.load import apply_records
+
+    tables = f"{data_dir}/odd"
+    rows = spark.read.parquet(f"{tables}/listing_rows.parquet")
+    drops = spark.read.parquet(f"{tables}/listing_drops.parquet")
+    loaded = load_tables(rows, drops, spark.read.parquet(f"{tables}/stored_catalog.parquet")).checkpoint()
+    last = drops.orderBy(F.col("landed_at").desc(), F.col("drop_id").desc()).limit(1).select("drop_id")
+    again = apply_records(loaded, with_landing(rows.join(last, "drop_id", "left_semi"), drops))
+    key = ["movies", "year_from", "year_to", "genre", "votes", "runtime", "gross"]
+    assertDataFrameEqual(again.select(*key), loaded.select(*key))

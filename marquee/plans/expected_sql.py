@@ -73,6 +73,10 @@ def _strip(x: str) -> str:
     return f"regexp_replace({x}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 
 
+# Ties on the id are broken by the record's content, NULLs first.
+_TIES = ", ".join(f"{c} ASC NULLS FIRST" for c in
+                  ("movies", "year", "genre", "rating", "one_line", "stars", "votes", "runtime", "gross"))
+
 _DIRECTORS = _segment("s", "Directors:|Director:")
 _STARS = _segment("s", "Stars:|Star:")
 
@@ -110,7 +114,7 @@ FROM (SELECT *, stars AS s FROM (
     SELECT drop_id, id, movies, year, {_clean('genre')} AS genre, rating, {_clean('one_line')} AS one_line,
            {_clean('stars')} AS stars, votes, runtime, gross
     FROM ({_VALID_ROWS})
-    QUALIFY row_number() OVER (PARTITION BY drop_id, movies ORDER BY id DESC) = 1))
+    QUALIFY row_number() OVER (PARTITION BY drop_id, movies ORDER BY id DESC, {_TIES}) = 1))
 """
 
 CLEAN_CATALOG_SQL = _TYPED
@@ -384,11 +388,12 @@ LATEST_RECORD_PER_TITLE_SQL = f"""
 SELECT v.movies, v.drop_id, d.landed_at, v.id, v.year, v.genre, v.rating, v.one_line, v.stars, v.votes, v.runtime,
        v.gross
 FROM ({_VALID_ROWS}) v JOIN listing_drops d USING (drop_id)
-QUALIFY row_number() OVER (PARTITION BY v.movies ORDER BY d.landed_at DESC, v.drop_id DESC, v.id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY v.movies ORDER BY d.landed_at DESC, v.drop_id DESC, v.id DESC,
+                           {", ".join("v." + t for t in _TIES.split(", "))}) = 1
 """
 
 KEEP_FIRST_PER_KEY_SQL = f"""
-SELECT * FROM ({_VALID_ROWS}) QUALIFY row_number() OVER (PARTITION BY drop_id, movies ORDER BY id DESC) = 1
+SELECT * FROM ({_VALID_ROWS}) QUALIFY row_number() OVER (PARTITION BY drop_id, movies ORDER BY id DESC, {_TIES}) = 1
 """
 
 # Name of each job, as registered, and the statement that states its rows.

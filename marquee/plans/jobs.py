@@ -185,7 +185,7 @@ def field_parse_failures(spark: SparkSession, d: str) -> DataFrame:
 
 def keep_first_per_key(spark: SparkSession, d: str) -> DataFrame:
     """Per drop and exact title, the valid record with the highest id."""
-    return first_per_key(valid_ids(_rows(spark, d)), ["drop_id", "movies"], {"id": "desc"})
+    return first_per_key(valid_ids(_rows(spark, d)), ["drop_id", "movies"], [("id", "desc")] + listing.tie_break())
 
 
 def clean_catalog(spark: SparkSession, d: str) -> DataFrame:

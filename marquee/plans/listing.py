@@ -68,6 +68,20 @@ def typed_rows(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return records.select(*keep, *[parsed[name].alias(name) for name in CATALOG_COLUMNS])
 
 
+CONTENT = [name for name in LISTING_FIELDS if name != "row_no"]
+
+
+def tie_break() -> list[tuple[str, str]]:
+    """Trailing sort keys that make the choice among records with equal ids repeatable.
+
+    Records that tie on every earlier key are ordered by their content (NULLs
+    first), so every run, and every order of the input, keeps the same
+    record. Spark compares these keys only for rows that tie on the earlier
+    keys, so they cost nothing otherwise.
+    """
+    return [(name, "asc") for name in CONTENT]
+
+
 def clean_catalog(rows: DataFrame) -> DataFrame:
     """Typed catalog rows, one per drop and exact title.
 
@@ -77,7 +91,7 @@ def clean_catalog(rows: DataFrame) -> DataFrame:
     fields are parsed only for the surviving records.
     """
     records = valid_records(rows.select("drop_id", *LISTING_FIELDS))
-    latest = keep_first_per_key(records, ["drop_id", "movies"], [("id", "desc")])
+    latest = keep_first_per_key(records, ["drop_id", "movies"], [("id", "desc")] + tie_break())
     return typed_rows(clean_free_text(latest), keep=("drop_id",))
 
 
@@ -91,12 +105,13 @@ def latest_record_per_title(records: DataFrame) -> DataFrame:
 
     ``records`` are listing records with ``landed_at``. The winner comes from
     the latest-landing drop (ties by the greatest ``drop_id``) and, within it,
-    has the highest id. Applying every drop in landing order leaves each title
-    with exactly this record, so one ranking replaces a chain of upserts.
+    has the highest id; remaining ties are broken by content (``tie_break``).
+    Applying every drop in landing order leaves each title with exactly this
+    record, so one ranking replaces a chain of upserts.
     """
     valid = valid_records(records.select("drop_id", "landed_at", *LISTING_FIELDS))
     latest = keep_first_per_key(
-        valid, ["movies"], [("landed_at", "desc"), ("drop_id", "desc"), ("id", "desc")]
+        valid, ["movies"], [("landed_at", "desc"), ("drop_id", "desc"), ("id", "desc")] + tie_break()
     )
     return latest.select(
         "movies", "drop_id", "landed_at", "id", "year", "genre", "rating", "one_line", "stars", "votes",

@@ -54,8 +54,7 @@ def test_combined_load_equals_applying_drops_one_by_one(spark, data_dir):
     for drop in order:
         incoming = clean_catalog(rows.where(F.col("drop_id") == drop.drop_id)).drop("drop_id")
         catalog = upsert_by_key(catalog, incoming, "movies").checkpoint()
-    key = ["movies", "year_from", "year_to", "genre", "votes", "runtime", "gross"]
-    assertDataFrameEqual(combined.select(*key), catalog.select(*key))
+    assertDataFrameEqual(combined, catalog)
 
 
 def test_later_landing_file_wins_and_header_goes(spark, scratch):
@@ -166,5 +165,4 @@ def test_reapplying_the_last_drop_changes_nothing(spark, data_dir):
     loaded = load_tables(rows, drops, spark.read.parquet(f"{tables}/stored_catalog.parquet")).checkpoint()
     last = drops.orderBy(F.col("landed_at").desc(), F.col("drop_id").desc()).limit(1).select("drop_id")
     again = apply_records(loaded, with_landing(rows.join(last, "drop_id", "left_semi"), drops))
-    key = ["movies", "year_from", "year_to", "genre", "votes", "runtime", "gross"]
-    assertDataFrameEqual(again.select(*key), loaded.select(*key))
+    assertDataFrameEqual(again, loaded)

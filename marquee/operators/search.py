@@ -149,7 +149,8 @@ def catalog_summary(catalog: DataFrame) -> dict[str, DataFrame]:
     - ``cells``: rows per (year_from, year_to);
     - ``genres``: rows per lower-cased genre;
     - ``item_sets``: rows per set of distinct lower-cased director names;
-    - ``best``: the single best-director answer (no row when there is none).
+    - ``best``: the single best-director answer (no row when there is none),
+      which answering reads once as a value.
 
     Each is bounded by the catalog's distinct values, not its size, and can be
     built once and reused for any number of requests.
@@ -203,6 +204,52 @@ def _has_wildcard(c: Column) -> Column:
 _ESCAPED_TERM = "replace(t, '\\\\', '\\\\\\\\')"
 
 
+def _substrings(c: Column, longest: int) -> Column:
+    """Distinct substrings of a text, of lengths 1 to ``longest``."""
+    return F.array_distinct(F.flatten(F.transform(
+        F.sequence(F.lit(1), F.least(F.length(c), F.lit(longest))),
+        lambda size: F.transform(F.sequence(F.lit(1), F.length(c) - size + 1), lambda start: F.substring(c, start, size)),
+    )))
+
+
+def _longest_literal(c: Column) -> Column:
+    """The longest run of characters other than the wildcards ``%`` and ``_``."""
+    runs = F.split(c, "[%_]", -1)
+    return F.aggregate(runs, F.lit(""), lambda best, run: F.when(F.length(run) > F.length(best), run).otherwise(best))
+
+
+def _like_pairs(terms: DataFrame, values: DataFrame, whole: bool) -> DataFrame:
+    """(t, v) for every wildcard pattern t and distinct value v it matches, through equi-joins.
+
+    With ``whole`` the pattern must match the whole value, else it may match
+    anywhere inside it (``%t%``). A match must contain the pattern's longest
+    literal run, so values are expanded into their distinct substrings no
+    longer than the longest such run and joined with the runs on equality;
+    only those candidates are checked with LIKE. A pattern with no literal
+    character matches by length alone and joins the values on their length.
+    No pattern is compared with every value.
+    """
+    anchored = terms.select("t", _longest_literal(F.col("t")).alias("a"))
+    with_run = anchored.where(F.length("a") > 0)
+    longest = with_run.agg(F.max(F.length("a"))).first()[0] or 0
+    candidates = []
+    if longest:
+        subs = values.where(F.length("v") >= 1).select("v", F.explode_outer(_substrings(F.col("v"), longest)).alias("a"))
+        candidates.append(with_run.join(subs.where(F.col("a").isNotNull()), "a").select("t", "v"))
+    bare = anchored.where(F.length("a") == 0).select(
+        "t", F.length(F.regexp_replace("t", "[^_]", "")).alias("k"),
+        (F.col("t").contains("%") | F.lit(not whole)).alias("open"),
+    )
+    widest = values.agg(F.max(F.length("v"))).first()[0] or 0
+    lengths = bare.select("t", F.explode(F.when(
+        F.col("open"), F.sequence(F.col("k"), F.greatest(F.col("k"), F.lit(widest)))
+    ).otherwise(F.array(F.col("k")))).alias("size"))
+    candidates.append(lengths.join(values.select("v", F.length("v").alias("size")), "size").select("t", "v"))
+    pattern = _ESCAPED_TERM if whole else f"concat('%', {_ESCAPED_TERM}, '%')"
+    pairs = candidates[0] if len(candidates) == 1 else candidates[0].unionByName(candidates[1])
+    return pairs.where(F.expr(f"v LIKE {pattern}")).distinct()
+
+
 def _genre_pairs(terms: DataFrame, genres: DataFrame) -> DataFrame:
     """(t, g, n) for every lower-cased term t and lower-cased genre g it matches.
 
@@ -210,23 +257,16 @@ def _genre_pairs(terms: DataFrame, genres: DataFrame) -> DataFrame:
     without wildcards matches when it is a substring of the genre, so the
     distinct genres are expanded into their distinct substrings no longer than
     the longest term and joined on equality; the work grows with the distinct
-    genres, not with requests times genres. Terms with wildcards, which are
-    rare, are matched with LIKE against the distinct genres.
+    genres, not with requests times genres. Terms with wildcards go through
+    ``_like_pairs``.
     """
     plain = terms.where(~_has_wildcard(F.col("t")))
     longest = plain.agg(F.max(F.length("t"))).first()[0] or 1
-    subs = genres.where(F.length("g") >= 1).select(
-        "g", "n",
-        F.explode_outer(F.array_distinct(F.flatten(F.transform(
-            F.sequence(F.lit(1), F.least(F.length("g"), F.lit(longest))),
-            lambda size: F.transform(
-                F.sequence(F.lit(1), F.length("g") - size + 1), lambda start: F.substring("g", start, size)
-            ),
-        )))).alias("t"),
-    )
+    subs = genres.where(F.length("g") >= 1).select("g", "n", F.explode_outer(_substrings(F.col("g"), longest)).alias("t"))
     plain_pairs = subs.where(F.col("t").isNotNull()).join(plain, "t").select("t", "g", "n")
     wild = terms.where(_has_wildcard(F.col("t")))
-    wild_pairs = wild.join(genres, F.expr(f"g LIKE concat('%', {_ESCAPED_TERM}, '%')")).select("t", "g", "n")
+    matched = _like_pairs(wild, genres.select(F.col("g").alias("v")), whole=False)
+    wild_pairs = matched.withColumnRenamed("v", "g").join(genres, "g").select("t", "g", "n")
     return plain_pairs.unionByName(wild_pairs)
 
 
@@ -235,22 +275,27 @@ def _genre_hits(terms: DataFrame, genres: DataFrame) -> DataFrame:
     return _genre_pairs(terms, genres).groupBy("t").agg(F.sum("n").alias("hits"))
 
 
+def _wild_item_sets(terms: DataFrame, item_sets: DataFrame, items: str = "items") -> DataFrame:
+    """(t, set) for every wildcard name pattern t and distinct name set holding a name it matches."""
+    by_name = item_sets.select(items, F.explode_outer(items).alias("v")).where(F.col("v").isNotNull())
+    matched = _like_pairs(terms, by_name.select("v").distinct(), whole=True)
+    return matched.join(by_name, "v").select("t", items).distinct()
+
+
 def _director_hits(terms: DataFrame, item_sets: DataFrame) -> DataFrame:
     """Matching row counts per lower-cased director term (column ``t``).
 
     Each catalog row contributes its distinct lower-cased names once, so a
     row counts once per term however many of its names match. Plain terms
-    join on equality; terms with wildcards are matched with LIKE against the
-    distinct name sets.
+    join on equality; terms with wildcards first find the names they match
+    (``_like_pairs``), then the name sets that hold them.
     """
-    per_item = item_sets.select(F.explode("items").alias("t"), "n").groupBy("t").agg(F.sum("n").alias("hits"))
+    per_item = item_sets.select(F.explode_outer("items").alias("t"), "n").where(F.col("t").isNotNull()) \
+        .groupBy("t").agg(F.sum("n").alias("hits"))
     plain = terms.where(~_has_wildcard(F.col("t")))
     plain_hits = per_item.join(plain, "t")
     wild = terms.where(_has_wildcard(F.col("t")))
-    wild_hits = (
-        wild.join(item_sets, F.expr(f"exists(items, x -> x LIKE {_ESCAPED_TERM})"))
-        .groupBy("t").agg(F.sum("n").alias("hits"))
-    )
+    wild_hits = _wild_item_sets(wild, item_sets).join(item_sets, "items").groupBy("t").agg(F.sum("n").alias("hits"))
     return plain_hits.unionByName(wild_hits)
 
 
@@ -284,19 +329,16 @@ def answer_with_summary(requests: DataFrame, summary: dict[str, DataFrame], max_
         .select("request_id", "hits")
 
     hits = years.unionByName(genre).unionByName(director)
-    best = summary["best"].withColumn("route", F.lit("best_director"))
-    answered = (
-        checked.select("request_id", "route", "valid")
-        .join(hits, "request_id", "left")
-        .join(F.broadcast(best), "route", "left")
-    )
+    best = summary["best"].first()
+    is_best = F.col("valid") & (F.col("route") == "best_director")
+    answered = checked.select("request_id", "route", "valid").join(hits, "request_id", "left")
     return answered.select(
         "request_id",
         F.when(F.col("valid"), 200).otherwise(400).alias("status"),
         F.when(F.col("valid") & (F.col("route") != "best_director"), F.coalesce("hits", F.lit(0)))
         .cast("bigint").alias("hits"),
-        F.when(F.col("valid"), F.col("best_director")).alias("best_director"),
-        F.when(F.col("valid"), F.col("avg_rating")).alias("avg_rating"),
+        F.when(is_best, F.lit(best["best_director"] if best else None)).cast("string").alias("best_director"),
+        F.when(is_best, F.lit(best["avg_rating"] if best else None)).cast("double").alias("avg_rating"),
     )
 
 
@@ -339,9 +381,8 @@ def matching_rows(requests: DataFrame, catalog: DataFrame, max_year: int | None
     named = rows.withColumn("t", F.explode_outer("__items")).where(F.col("t").isNotNull())
     plain_rows = plain.join(named, "t").drop("t")
     wild = director_terms.where(_has_wildcard(F.col("t")))
-    sets = rows.select("__items").distinct()
-    wild_sets = wild.join(sets, F.expr(f"exists(__items, x -> x LIKE {_ESCAPED_TERM})"))
-    wild_rows = wild_sets.join(rows, "__items").drop("t")
+    sets = _wild_item_sets(wild.select("t").distinct(), rows.select("__items").distinct(), "__items")
+    wild_rows = wild.join(sets, "t").join(rows, "__items").drop("t")
     out = year_rows.unionByName(genre_rows).unionByName(plain_rows).unionByName(wild_rows)
     return out.drop("__g", "__items")
 

@@ -176,3 +176,25 @@ def test_rank_descending_equals_brute_force(spark, distinct):
 def test_leaderboard_of_empty_catalog(spark):
     empty = spark.createDataFrame([], "directors ARRAY<STRING>, rating DOUBLE")
     assert credits.director_leaderboard(empty).count() == 0
+
+
+@pytest.mark.parametrize("whole", [True, False])
+def test_like_pairs_equal_brute_force(spark, whole):
+    import random
+    import re
+
+    rng = random.Random(7)
+    values = sorted({"".join(rng.choice("ab\\c") for _ in range(rng.randrange(0, 6))) for _ in range(300)})
+    patterns = ["%", "_", "__", "a%", "%a", "%a%b%", "a_c", "\\%", "%\\_", "b__", "%%", "ab%c", "_b_"]
+
+    def like(value, pattern):
+        regex = "".join(".*" if ch == "%" else "." if ch == "_" else re.escape(ch) for ch in pattern)
+        if not whole:
+            regex = ".*" + regex + ".*"
+        return re.fullmatch(regex, value, re.S) is not None
+
+    terms = spark.createDataFrame([(p,) for p in patterns], "t STRING")
+    vals = spark.createDataFrame([(v,) for v in values], "v STRING")
+    got = {(r.t, r.v) for r in search._like_pairs(terms, vals, whole).collect()}
+    want = {(p, v) for p in patterns for v in values if like(v, p)}
+    assert got == want

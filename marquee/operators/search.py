@@ -218,7 +218,24 @@ def _longest_literal(c: Column) -> Column:
     return F.aggregate(runs, F.lit(""), lambda best, run: F.when(F.length(run) > F.length(best), run).otherwise(best))
 
 
-def _like_pairs(terms: DataFrame, values: DataFrame, whole: bool) -> DataFrame:
+def _term_bounds(t: Column, where: Column | None = None) -> list[Column]:
+    """Aggregates that size the matching of search terms: the longest plain term,
+    the longest literal run of a wildcard term and the number of wildcard-only terms."""
+    keep = where if where is not None else F.lit(True)
+    wild = _has_wildcard(t)
+    run = F.length(_longest_literal(t))
+    return [
+        F.max(F.when(keep & ~wild, F.length(t))).alias("plain"),
+        F.max(F.when(keep & wild & (run > 0), run)).alias("anchor"),
+        F.count(F.when(keep & wild & (run == 0), 1)).alias("bare"),
+    ]
+
+
+def _bounds_of(terms: DataFrame) -> dict:
+    return terms.agg(*_term_bounds(F.col("t"))).first().asDict()
+
+
+def _like_pairs(terms: DataFrame, values: DataFrame, whole: bool, bounds: dict | None = None) -> DataFrame:
     """(t, v) for every wildcard pattern t and distinct value v it matches, through equi-joins.
 
     With ``whole`` the pattern must match the whole value, else it may match
@@ -227,30 +244,35 @@ def _like_pairs(terms: DataFrame, values: DataFrame, whole: bool) -> DataFrame:
     longer than the longest such run and joined with the runs on equality;
     only those candidates are checked with LIKE. A pattern with no literal
     character matches by length alone and joins the values on their length.
-    No pattern is compared with every value.
+    No pattern is compared with every value. ``bounds`` (see
+    ``_term_bounds``) saves a pass over the terms when already known.
     """
-    anchored = terms.select("t", _longest_literal(F.col("t")).alias("a"))
+    bounds = bounds or _bounds_of(terms)
+    anchored = terms.where(_has_wildcard(F.col("t"))).select("t", _longest_literal(F.col("t")).alias("a"))
     with_run = anchored.where(F.length("a") > 0)
-    longest = with_run.agg(F.max(F.length("a"))).first()[0] or 0
+    longest = bounds["anchor"] or 0
     candidates = []
     if longest:
         subs = values.where(F.length("v") >= 1).select("v", F.explode_outer(_substrings(F.col("v"), longest)).alias("a"))
         candidates.append(with_run.join(subs.where(F.col("a").isNotNull()), "a").select("t", "v"))
-    bare = anchored.where(F.length("a") == 0).select(
-        "t", F.length(F.regexp_replace("t", "[^_]", "")).alias("k"),
-        (F.col("t").contains("%") | F.lit(not whole)).alias("open"),
-    )
-    widest = values.agg(F.max(F.length("v"))).first()[0] or 0
-    lengths = bare.select("t", F.explode(F.when(
-        F.col("open"), F.sequence(F.col("k"), F.greatest(F.col("k"), F.lit(widest)))
-    ).otherwise(F.array(F.col("k")))).alias("size"))
-    candidates.append(lengths.join(values.select("v", F.length("v").alias("size")), "size").select("t", "v"))
+    if bounds["bare"]:
+        bare = anchored.where(F.length("a") == 0).select(
+            "t", F.length(F.regexp_replace("t", "[^_]", "")).alias("k"),
+            (F.col("t").contains("%") | F.lit(not whole)).alias("open"),
+        )
+        widest = values.agg(F.max(F.length("v"))).first()[0] or 0
+        lengths = bare.select("t", F.explode(F.when(
+            F.col("open"), F.sequence(F.col("k"), F.greatest(F.col("k"), F.lit(widest)))
+        ).otherwise(F.array(F.col("k")))).alias("size"))
+        candidates.append(lengths.join(values.select("v", F.length("v").alias("size")), "size").select("t", "v"))
+    if not candidates:
+        return terms.select("t", F.lit(None).cast("string").alias("v")).where(F.lit(False))
     pattern = _ESCAPED_TERM if whole else f"concat('%', {_ESCAPED_TERM}, '%')"
     pairs = candidates[0] if len(candidates) == 1 else candidates[0].unionByName(candidates[1])
     return pairs.where(F.expr(f"v LIKE {pattern}")).distinct()
 
 
-def _genre_pairs(terms: DataFrame, genres: DataFrame) -> DataFrame:
+def _genre_pairs(terms: DataFrame, genres: DataFrame, bounds: dict | None = None) -> DataFrame:
     """(t, g, n) for every lower-cased term t and lower-cased genre g it matches.
 
     Case is ignored by comparing lower-cased text, as ILIKE does. A term
@@ -260,29 +282,31 @@ def _genre_pairs(terms: DataFrame, genres: DataFrame) -> DataFrame:
     genres, not with requests times genres. Terms with wildcards go through
     ``_like_pairs``.
     """
+    bounds = bounds or _bounds_of(terms)
     plain = terms.where(~_has_wildcard(F.col("t")))
-    longest = plain.agg(F.max(F.length("t"))).first()[0] or 1
+    longest = bounds["plain"] or 1
     subs = genres.where(F.length("g") >= 1).select("g", "n", F.explode_outer(_substrings(F.col("g"), longest)).alias("t"))
     plain_pairs = subs.where(F.col("t").isNotNull()).join(plain, "t").select("t", "g", "n")
     wild = terms.where(_has_wildcard(F.col("t")))
-    matched = _like_pairs(wild, genres.select(F.col("g").alias("v")), whole=False)
+    matched = _like_pairs(wild, genres.select(F.col("g").alias("v")), whole=False, bounds=bounds)
     wild_pairs = matched.withColumnRenamed("v", "g").join(genres, "g").select("t", "g", "n")
     return plain_pairs.unionByName(wild_pairs)
 
 
-def _genre_hits(terms: DataFrame, genres: DataFrame) -> DataFrame:
+def _genre_hits(terms: DataFrame, genres: DataFrame, bounds: dict | None = None) -> DataFrame:
     """Matching row counts per lower-cased genre term (column ``t``)."""
-    return _genre_pairs(terms, genres).groupBy("t").agg(F.sum("n").alias("hits"))
+    return _genre_pairs(terms, genres, bounds).groupBy("t").agg(F.sum("n").alias("hits"))
 
 
-def _wild_item_sets(terms: DataFrame, item_sets: DataFrame, items: str = "items") -> DataFrame:
+def _wild_item_sets(terms: DataFrame, item_sets: DataFrame, items: str = "items",
+                    bounds: dict | None = None) -> DataFrame:
     """(t, set) for every wildcard name pattern t and distinct name set holding a name it matches."""
     by_name = item_sets.select(items, F.explode_outer(items).alias("v")).where(F.col("v").isNotNull())
-    matched = _like_pairs(terms, by_name.select("v").distinct(), whole=True)
+    matched = _like_pairs(terms, by_name.select("v").distinct(), whole=True, bounds=bounds)
     return matched.join(by_name, "v").select("t", items).distinct()
 
 
-def _director_hits(terms: DataFrame, item_sets: DataFrame) -> DataFrame:
+def _director_hits(terms: DataFrame, item_sets: DataFrame, bounds: dict | None = None) -> DataFrame:
     """Matching row counts per lower-cased director term (column ``t``).
 
     Each catalog row contributes its distinct lower-cased names once, so a
@@ -295,7 +319,11 @@ def _director_hits(terms: DataFrame, item_sets: DataFrame) -> DataFrame:
     plain = terms.where(~_has_wildcard(F.col("t")))
     plain_hits = per_item.join(plain, "t")
     wild = terms.where(_has_wildcard(F.col("t")))
-    wild_hits = _wild_item_sets(wild, item_sets).join(item_sets, "items").groupBy("t").agg(F.sum("n").alias("hits"))
+    bounds = bounds or _bounds_of(terms)
+    if not (bounds["anchor"] or bounds["bare"]):
+        return plain_hits
+    wild_hits = _wild_item_sets(wild, item_sets, bounds=bounds).join(item_sets, "items") \
+        .groupBy("t").agg(F.sum("n").alias("hits"))
     return plain_hits.unionByName(wild_hits)
 
 
@@ -313,19 +341,27 @@ def answer_with_summary(requests: DataFrame, summary: dict[str, DataFrame], max_
     checked = validate_requests(requests)
     ok = checked.where("valid")
     years = ok.where(F.col("route") == "years").select("request_id", "start", "end")
+    term = F.lower(F.coalesce("genre", "director"))
+    stats = ok.agg(
+        F.max("end").alias("max_end"),
+        F.struct(*_term_bounds(term, F.col("route") == "genre")).alias("genre"),
+        F.struct(*_term_bounds(term, F.col("route") == "director")).alias("director"),
+    ).first()
     if max_year is None:
-        max_year = years.agg(F.max("end")).first()[0] or MIN_YEAR
+        max_year = stats["max_end"] or MIN_YEAR
     wanted = years.select(F.col("start").alias("s"), F.col("end").alias("e")).distinct()
     year_hits = _year_hits(spark, wanted, summary["cells"], max_year)
     years = years.join(year_hits, (years["start"] == year_hits["s"]) & (years["end"] == year_hits["e"]), "left") \
         .select("request_id", "hits")
 
     genre_req = ok.where(F.col("route") == "genre").select("request_id", F.lower("genre").alias("t"))
-    genre = genre_req.join(_genre_hits(genre_req.select("t").distinct(), summary["genres"]), "t", "left") \
+    genre_hits = _genre_hits(genre_req.select("t").distinct(), summary["genres"], stats["genre"].asDict())
+    genre = genre_req.join(genre_hits, "t", "left") \
         .select("request_id", "hits")
 
     director_req = ok.where(F.col("route") == "director").select("request_id", F.lower("director").alias("t"))
-    director = director_req.join(_director_hits(director_req.select("t").distinct(), summary["item_sets"]), "t", "left") \
+    director_hits = _director_hits(director_req.select("t").distinct(), summary["item_sets"], stats["director"].asDict())
+    director = director_req.join(director_hits, "t", "left") \
         .select("request_id", "hits")
 
     hits = years.unionByName(genre).unionByName(director)

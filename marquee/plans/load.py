@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.columns import conform_schema, upsert_by_key
 from marquee.plans.listing import incoming_catalog_rows, with_landing
-from marquee.sources.csv import landed_files, read_listing_files
+from marquee.sources.csv import landed_files, landing_fingerprint, read_listing_files
 from marquee.sources.store import CatalogStore
 
 
@@ -77,13 +77,24 @@ def load_catalog(spark: SparkSession, landing_dir: str, catalog_dir: str,
     """
     store = store or CatalogStore(spark, catalog_dir)
     store.create_if_absent()
+    source = landing_fingerprint(spark, landing_dir) if landed_before is None else None
     merged = apply_records(store.read(), landing_records(spark, landing_dir, landed_before))
     times = [t for _, t in landed_files(spark, landing_dir)
              if landed_before is None or t < as_utc(landed_before)]
-    snapshot = store.commit(merged, landed_through=max(times, default=None))
+    snapshot = store.commit(merged, landed_through=max(times, default=None), source=source)
     return store.read(snapshot)
 
 
+def is_current(spark: SparkSession, landing_dir: str, store: CatalogStore) -> bool:
+    """True when the current snapshot was loaded from the landing folder exactly as it is now.
+
+    Loading the same files again would give the same rows, so a scheduled
+    run can skip rewriting the catalog.
+    """
+    current = store.current()
+    return current is not None and current.meta.get("source") == landing_fingerprint(spark, landing_dir)
+
+
 def catalog_as_of(spark: SparkSession, landing_dir: str, catalog_dir: str, moment: datetime) -> DataFrame:
     """The catalog as it stood after the loads of files that landed before ``moment``.
 

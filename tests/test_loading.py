@@ -146,13 +146,17 @@ def test_replayed_micro_batch_changes_nothing(spark, scratch):
     assert store.current().number == after
 
 
-def test_scheduled_refresh_stops_between_runs(spark, scratch):
+def test_scheduled_refresh_skips_unchanged_folder_and_follows_edits(spark, scratch):
     landing, catalog = f"{scratch}/landing", f"{scratch}/catalog"
-    write_drop(landing, 1, T0, [record("1", "A")])
+    write_drop(landing, 1, T0, [record("1", "A", "3.0")])
     stop = threading.Event()
     out = scheduled_refresh(spark, landing, catalog, interval_seconds=0.1, max_runs=3, stop=stop)
-    assert set(titles(out)) == {"A"}
-    assert len(CatalogStore(spark, catalog).committed()) == 4
+    assert {k: v.rating for k, v in titles(out).items()} == {"A": 3.0}
+    assert len(CatalogStore(spark, catalog).committed()) == 2
+    write_drop(landing, 1, T0 + 1, [record("1", "A", "4.0")])
+    out = scheduled_refresh(spark, landing, catalog, interval_seconds=0.1, max_runs=2, stop=stop)
+    assert {k: v.rating for k, v in titles(out).items()} == {"A": 4.0}
+    assert len(CatalogStore(spark, catalog).committed()) == 3
 
 
 def test_reapplying_the_last_drop_changes_nothing(spark, data_dir):

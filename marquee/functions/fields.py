@@ -21,9 +21,11 @@ UNICODE_SPACE = (
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 )
 
-_INT_TEXT = r"^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*$"
-_DECIMAL_TEXT = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*$"
-_MILLIONS_TEXT = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?$"
+# ``\z`` is the very end of the text; Java's ``$`` would also match before a
+# final line terminator.
+_INT_TEXT = r"^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*\z"
+_DECIMAL_TEXT = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*\z"
+_MILLIONS_TEXT = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?\z"
 
 _RANGE = r"\(([0-9]{4})" + EN_DASH + r"([0-9]{4})\)"
 _SINGLE = r"\(([0-9]{4})\)"
@@ -35,7 +37,7 @@ _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_ITEM = "(?:" + _JSON_STRING + "|null)"
 _JSON_STRING_ARRAY = (
     r"^[ \t\n\r]*\[[ \t\n\r]*(?:" + _JSON_ITEM + r"(?:[ \t\n\r]*,[ \t\n\r]*" + _JSON_ITEM + r")*+)?"
-    r"[ \t\n\r]*\][ \t\n\r]*$"
+    r"[ \t\n\r]*\][ \t\n\r]*\z"
 )
 
 
@@ -59,13 +61,13 @@ def clean_text(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Strip leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), "^" + UNICODE_SPACE + "+|" + UNICODE_SPACE + "+$", "")
+    return F.regexp_replace(_col(c), "^" + UNICODE_SPACE + "+|" + UNICODE_SPACE + "+\\z", "")
 
 
 def is_blank(c: Column | str) -> Column:
     """True when the text is NULL or holds only Unicode white space."""
     c = _col(c)
-    return c.isNull() | c.rlike("^" + UNICODE_SPACE + "*$")
+    return c.isNull() | c.rlike("^" + UNICODE_SPACE + "*\\z")
 
 
 def to_int(c: Column | str) -> Column:

@@ -21,7 +21,6 @@ MIN_YEAR = 1800
 # The year grid is broadcast when it has at most this many cells (a grid
 # from 1800 to the year 2800).
 MAX_BROADCAST_CELLS = 1_002_001
-ROUTES = ("years", "genre", "director", "best_director")
 
 
 def check_years(start, end, current_year: int | None = None) -> tuple[int, int]:
@@ -104,9 +103,9 @@ def utc_year(c: Column | str, spark: SparkSession) -> Column:
 def year_bound(c: Column | str) -> Column:
     """A bound as an integer when, trimmed, it is an optional sign and ASCII digits."""
     text = strip_space(c)
-    digits = F.regexp_extract(text, r"^([+-]?)0*([0-9]+)$", 2)
-    negative = F.regexp_extract(text, r"^([+-]?)0*([0-9]+)$", 1) == "-"
-    value = F.when(text.rlike(r"^[+-]?[0-9]+$") & (F.length(digits) <= 9), digits.cast("int"))
+    digits = F.regexp_extract(text, r"^([+-]?)0*([0-9]+)\z", 2)
+    negative = F.regexp_extract(text, r"^([+-]?)0*([0-9]+)\z", 1) == "-"
+    value = F.when(text.rlike(r"^[+-]?[0-9]+\z") & (F.length(digits) <= 9), digits.cast("int"))
     return F.when(negative, -value).otherwise(value)
 
 

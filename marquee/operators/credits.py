@@ -150,6 +150,36 @@ def director_name_variants(catalog: DataFrame) -> DataFrame:
     return grouped.where(F.size("variants") >= 2)
 
 
+def director_filmography(catalog: DataFrame) -> DataFrame:
+    """One row per (director, title) credit with the title's years and rating, ordered by director and year.
+
+    The order is a global sort on (director, year_from, year_to, movies, rating),
+    so Spark range-partitions on the whole key: a heavily credited director
+    spreads over as many ranges as their titles need.
+    """
+    credits = catalog.select(
+        F.explode_outer("directors").alias("director"), "movies", "year_from", "year_to", "rating"
+    ).where(F.col("director").isNotNull())
+    return credits.orderBy(
+        "director", F.col("year_from").asc_nulls_last(), F.col("year_to").asc_nulls_last(),
+        F.col("movies").asc_nulls_last(), F.col("rating").asc_nulls_last(),
+    )
+
+
+def title_case_variants(catalog: DataFrame) -> DataFrame:
+    """Folded titles held by two or more catalog rows under different exact spellings.
+
+    Loads key the catalog by exact title, so ``Heat``, ``heat`` and `` Heat ``
+    stay three rows. Rows are counted per exact title first; each folded group
+    then gathers only its distinct spellings.
+    """
+    spellings = catalog.where(F.col("movies").isNotNull()).groupBy("movies").agg(F.count(F.lit(1)).alias("n"))
+    grouped = spellings.groupBy(fold_name("movies").alias("folded")).agg(
+        F.array_sort(F.collect_list("movies")).alias("variants"), F.sum("n").alias("rows")
+    )
+    return grouped.where(F.size("variants") >= 2)
+
+
 def genre_title_counts(catalog: DataFrame) -> DataFrame:
     """Catalog rows per genre name; a genre text lists names separated by commas."""
     names = catalog.select(

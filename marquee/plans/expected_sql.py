@@ -529,3 +529,21 @@ WHERE movies IS NOT NULL AND rating IS NOT NULL GROUP BY movies HAVING count(DIS
 
 BY_JOB["drop_landing_delays"] = DROP_LANDING_DELAYS_SQL
 BY_JOB["title_rating_drift"] = TITLE_RATING_DRIFT_SQL
+
+DIRECTOR_FILMOGRAPHY_SQL = f"""
+SELECT director, movies, year_from, year_to, rating
+FROM (SELECT unnest(dl) AS director, movies, year_from, year_to, rating FROM ({_DECODED}))
+WHERE director IS NOT NULL
+"""
+
+TITLE_CASE_VARIANTS_SQL = f"""
+WITH spellings AS (SELECT movies, count(*) AS n FROM ({LOAD_CATALOG_SQL}) WHERE movies IS NOT NULL GROUP BY movies)
+SELECT lower({_strip('movies')}) AS folded, list_sort(list(movies)) AS variants, sum(n) AS rows
+FROM spellings GROUP BY 1 HAVING count(*) >= 2
+"""
+
+REQUEST_MATCHES_SQL = MATCHING_ROWS_SQL
+
+BY_JOB["director_filmography"] = DIRECTOR_FILMOGRAPHY_SQL
+BY_JOB["title_case_variants"] = TITLE_CASE_VARIANTS_SQL
+BY_JOB["request_matches"] = REQUEST_MATCHES_SQL

@@ -276,6 +276,11 @@ def answer_search_requests(spark: SparkSession, d: str) -> DataFrame:
     return search.answer_search_requests(table(spark, d, "search_requests"), _stored(spark, d))
 
 
+def request_matches(spark: SparkSession, d: str) -> DataFrame:
+    """Every valid logged request's matching stored rows, one row per (request, title)."""
+    return search.matching_rows(table(spark, d, "search_requests"), _stored(spark, d))
+
+
 # Credits
 
 
@@ -319,6 +324,16 @@ def director_name_variants(spark: SparkSession, d: str) -> DataFrame:
     return credits.director_name_variants(_decoded(spark, d))
 
 
+def director_filmography(spark: SparkSession, d: str) -> DataFrame:
+    """Per credited director, the stored titles with years and rating, in year order."""
+    return credits.director_filmography(_decoded(spark, d))
+
+
+def title_case_variants(spark: SparkSession, d: str) -> DataFrame:
+    """Titles of the catalog after every load that differ only by padding or case."""
+    return credits.title_case_variants(load_catalog_tables(spark, d))
+
+
 # Sketches
 
 

@@ -198,3 +198,27 @@ def test_like_pairs_equal_brute_force(spark, whole):
     got = {(r.t, r.v) for r in search._like_pairs(terms, vals, whole).collect()}
     want = {(p, v) for p in patterns for v in values if like(v, p)}
     assert got == want
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 16])
+def test_landing_delays_equal_brute_force(spark, ranges):
+    from datetime import datetime, timedelta
+
+    from marquee.operators import audit
+
+    # Made-up deliveries: export times repeat, so equal times and drop_id ties span cut points.
+    start = datetime(2024, 1, 1)
+    rows = []
+    for i in range(200):
+        exported = start + timedelta(hours=(i * 7) % 40)
+        landed = exported + timedelta(hours=(i * 13) % 29)
+        rows.append((i, f"feed{i % 3}", exported, landed))
+    drops = spark.createDataFrame(rows, "drop_id INT, feed STRING, exported_at TIMESTAMP, landed_at TIMESTAMP")
+    got = {r["drop_id"]: (round(r["delay_hours"], 9), r["out_of_order"])
+           for r in audit.drop_landing_delays(drops, ranges).collect()}
+    ordered = sorted(rows, key=lambda r: (r[2], r[0]))
+    want, latest = {}, None
+    for drop_id, _, exported, landed in ordered:
+        want[drop_id] = (round((landed - exported).total_seconds() / 3600, 9), latest is not None and latest > landed)
+        latest = landed if latest is None else max(latest, landed)
+    assert got == want

@@ -180,12 +180,35 @@ def title_case_variants(catalog: DataFrame) -> DataFrame:
     return grouped.where(F.size("variants") >= 2)
 
 
+def genre_names(genre: Column | str = "genre") -> Column:
+    """The distinct genre names of a genre text: comma-separated, each stripped, empty names dropped."""
+    return F.array_distinct(F.filter(
+        F.transform(F.split(genre, ",", -1), lambda g: strip_space(g)), lambda g: g != ""
+    ))
+
+
 def genre_title_counts(catalog: DataFrame) -> DataFrame:
     """Catalog rows per genre name; a genre text lists names separated by commas."""
-    names = catalog.select(
-        F.array_distinct(F.filter(
-            F.transform(F.split("genre", ",", -1), lambda g: strip_space(g)), lambda g: g != ""
-        )).alias("names")
-    )
-    genres = names.select(F.explode_outer("names").alias("genre")).where(F.col("genre").isNotNull())
+    genres = catalog.select(F.explode_outer(genre_names()).alias("genre")).where(F.col("genre").isNotNull())
     return genres.groupBy("genre").agg(F.count(F.lit(1)).alias("titles"))
+
+
+def genre_ratings(catalog: DataFrame) -> DataFrame:
+    """Per genre name: titles, rated_titles and avg_rating, the mean over the rated ones.
+
+    A row counts once for each distinct name in its genre text. Ratings are
+    summed exactly, like the credit aggregates; a genre with no rated title
+    has a NULL mean.
+    """
+    genres = catalog.select(F.explode_outer(genre_names()).alias("genre"), "rating").where(
+        F.col("genre").isNotNull()
+    )
+    totals = genres.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("titles"), F.count("rating").alias("rated_titles"),
+        F.sum(F.col("rating").cast(EXACT)).alias("total_exact"),
+    )
+    return totals.select(
+        "genre", "titles", "rated_titles",
+        F.when(F.col("rated_titles") > 0, F.col("total_exact").cast("double") / F.col("rated_titles"))
+        .alias("avg_rating"),
+    )

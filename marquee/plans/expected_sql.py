@@ -547,3 +547,13 @@ REQUEST_MATCHES_SQL = MATCHING_ROWS_SQL
 BY_JOB["director_filmography"] = DIRECTOR_FILMOGRAPHY_SQL
 BY_JOB["title_case_variants"] = TITLE_CASE_VARIANTS_SQL
 BY_JOB["request_matches"] = REQUEST_MATCHES_SQL
+
+GENRE_RATINGS_SQL = f"""
+SELECT genre, count(*) AS titles, count(rating) AS rated_titles, sum(rating) / count(rating) AS avg_rating FROM (
+  SELECT unnest(list_distinct(list_filter(list_transform(string_split(genre, ','), lambda g: {_strip('g')}),
+                                          lambda g: g <> ''))) AS genre, rating
+  FROM stored_catalog WHERE genre IS NOT NULL)
+GROUP BY genre
+"""
+
+BY_JOB["genre_ratings"] = GENRE_RATINGS_SQL

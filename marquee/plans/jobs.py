@@ -372,6 +372,11 @@ def genre_title_counts(spark: SparkSession, d: str) -> DataFrame:
     return credits.genre_title_counts(_stored(spark, d))
 
 
+def genre_ratings(spark: SparkSession, d: str) -> DataFrame:
+    """Titles, rated titles and mean rating per genre name of the stored catalog."""
+    return credits.genre_ratings(_stored(spark, d))
+
+
 def request_outcomes_by_day(spark: SparkSession, d: str) -> DataFrame:
     """Per UTC day and route: requests logged and how many the search service would reject."""
     return search.request_outcomes_by_day(table(spark, d, "search_requests"))

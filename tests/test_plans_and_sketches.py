@@ -35,6 +35,12 @@ def test_year_search_reaches_the_scan(spark, data_dir):
     assert "PushedFilters: [IsNotNull(year_from), IsNotNull(year_to), GreaterThanOrEqual(year_from,1990)" in plan
 
 
+def test_cleaning_shuffles_once(spark, data_dir):
+    plan = plan_of(jobs.clean_catalog(spark, f"{data_dir}/sf0.01"))
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 1 and "hashpartitioning(drop_id" in exchanges[0]
+
+
 def test_best_director_reads_two_columns(spark, data_dir):
     plan = plan_of(jobs.best_director(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<rating:double,directors:string>" in plan

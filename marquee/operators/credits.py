@@ -57,6 +57,25 @@ def star_ratings(catalog: DataFrame) -> DataFrame:
     return rating_totals(explode_credits(catalog, "stars", "star"), "star")
 
 
+def director_decade_ratings(catalog: DataFrame) -> DataFrame:
+    """Per exact director name and decade of year_from: titles (credits) and avg_rating.
+
+    Over rated rows with a first year; the decade is year_from rounded down to
+    a multiple of ten (1994 gives 1990). Sums are exact, as for director_ratings.
+    """
+    credits = catalog.where(F.col("rating").isNotNull() & F.col("year_from").isNotNull()).select(
+        F.explode_outer("directors").alias("director"),
+        (F.floor(F.col("year_from") / 10) * 10).cast("int").alias("decade"),
+        "rating",
+    ).where(F.col("director").isNotNull())
+    totals = credits.groupBy("director", "decade").agg(
+        F.sum(F.col("rating").cast(EXACT)).alias("total_exact"), F.count(F.lit(1)).alias("titles")
+    )
+    return totals.select(
+        "director", "decade", "titles", (F.col("total_exact").cast("double") / F.col("titles")).alias("avg_rating")
+    )
+
+
 def best_by_average(totals: DataFrame, name_col: str = "director") -> DataFrame:
     """The single name with the greatest mean, ties to the smallest name in code-point order.
 

@@ -557,3 +557,12 @@ GROUP BY genre
 """
 
 BY_JOB["genre_ratings"] = GENRE_RATINGS_SQL
+
+DIRECTOR_DECADE_RATINGS_SQL = f"""
+SELECT director, decade, count(*) AS titles, sum(rating) / count(*) AS avg_rating FROM (
+  SELECT unnest(dl) AS director, CAST(floor(year_from / 10) * 10 AS INTEGER) AS decade, rating
+  FROM ({_DECODED}) WHERE rating IS NOT NULL AND year_from IS NOT NULL)
+WHERE director IS NOT NULL GROUP BY director, decade
+"""
+
+BY_JOB["director_decade_ratings"] = DIRECTOR_DECADE_RATINGS_SQL

@@ -299,6 +299,11 @@ def director_leaderboard(spark: SparkSession, d: str) -> DataFrame:
     return credits.director_leaderboard(_decoded(spark, d))
 
 
+def director_decade_ratings(spark: SparkSession, d: str) -> DataFrame:
+    """Credits and mean rating per director and decade of the stored titles."""
+    return credits.director_decade_ratings(_decoded(spark, d))
+
+
 def best_director(spark: SparkSession, d: str) -> DataFrame:
     """The director with the best mean rating."""
     return credits.best_director(_decoded(spark, d))

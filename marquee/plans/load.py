@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marquee.operators.columns import conform_schema, upsert_by_key
 from marquee.plans.listing import incoming_catalog_rows, with_landing
 from marquee.sources.csv import landed_files, landing_fingerprint, read_listing_files
-from marquee.sources.store import CatalogStore
+from marquee.sources.store import CatalogStore, Snapshot
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -49,6 +49,21 @@ def apply_records(base: DataFrame, records: DataFrame) -> DataFrame:
     return upsert_by_key(base, materialize(incoming_catalog_rows(records)), "movies")
 
 
+def commit_records(store: CatalogStore, records: DataFrame, **meta) -> Snapshot:
+    """Apply listing records (with ``landed_at``) to the store's current catalog as a new snapshot.
+
+    Only the buckets the incoming titles fall in are read, merged and
+    rewritten; the new snapshot takes every other bucket over unchanged, so
+    a small load or micro-batch does not rewrite the whole catalog. ``meta``
+    goes to ``CatalogStore.commit``.
+    """
+    base = store.current()
+    incoming = materialize(incoming_catalog_rows(records))
+    touched = store.touched_buckets(incoming, base)
+    merged = upsert_by_key(store.read(base, buckets=touched), incoming, "movies")
+    return store.commit(merged, base=base, buckets=touched, **meta)
+
+
 def load_tables(rows: DataFrame, drops: DataFrame, stored: DataFrame) -> DataFrame:
     """The catalog after loading listing records of known drops into old-store rows."""
     return apply_records(conform_schema(stored), with_landing(rows, drops))
@@ -78,10 +93,10 @@ def load_catalog(spark: SparkSession, landing_dir: str, catalog_dir: str,
     store = store or CatalogStore(spark, catalog_dir)
     store.create_if_absent()
     source = landing_fingerprint(spark, landing_dir) if landed_before is None else None
-    merged = apply_records(store.read(), landing_records(spark, landing_dir, landed_before))
     times = [t for _, t in landed_files(spark, landing_dir)
              if landed_before is None or t < as_utc(landed_before)]
-    snapshot = store.commit(merged, landed_through=max(times, default=None), source=source)
+    snapshot = commit_records(store, landing_records(spark, landing_dir, landed_before),
+                              landed_through=max(times, default=None), source=source)
     return store.read(snapshot)
 
 

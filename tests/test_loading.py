@@ -121,6 +121,46 @@ def test_prune_removes_only_old_snapshots_it_wrote(spark, scratch):
     assert store.read().count() == 1
 
 
+def test_micro_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
+    landing, later, root = f"{scratch}/landing", f"{scratch}/later", f"{scratch}/catalog"
+    write_drop(landing, 1, T0, [record(str(i), f"T{i}", "5.0") for i in range(40)])
+    store = CatalogStore(spark, root, buckets=16)
+    load_catalog(spark, landing, root, store=store)
+    first = store.current()
+    write_drop(later, 2, T0 + 60, [record("1", "T7", "9.0"), record("2", "New", "4.0")])
+    refresh_batch(store, read_listing_files(spark, later), 0)
+    second = store.current()
+    rewritten = {b for b, n in second.meta["buckets"].items() if n == second.number}
+    assert 1 <= len(rewritten) <= 2
+    assert {b for b, n in second.meta["buckets"].items() if n == first.number} == set(first.meta["buckets"]) - rewritten
+    assert {p.name for p in os.scandir(second.path) if p.is_dir()} == {f"bucket={b}" for b in rewritten}
+
+    write_drop(landing, 2, T0 + 60, [record("1", "T7", "9.0"), record("2", "New", "4.0")])
+    whole = CatalogStore(spark, f"{scratch}/whole", buckets=1)
+    load_catalog(spark, landing, f"{scratch}/whole", store=whole)
+    assertDataFrameEqual(store.read(), whole.read())
+    assert titles(store.read())["T7"].rating == 9.0 and store.read().count() == 41
+
+
+def test_prune_keeps_bucket_folders_that_kept_snapshots_use(spark, scratch):
+    landing, later, root = f"{scratch}/landing", f"{scratch}/later", f"{scratch}/catalog"
+    write_drop(landing, 1, T0, [record(str(i), f"T{i}") for i in range(30)])
+    store = CatalogStore(spark, root, buckets=8)
+    load_catalog(spark, landing, root, store=store)
+    write_drop(later, 2, T0 + 60, [record("1", "T3", "8.0")])
+    refresh_batch(store, read_listing_files(spark, later), 0)
+    before = store.read().collect()
+    kept_from_first = {b for b, n in store.current().meta["buckets"].items() if n == 1}
+    assert len(kept_from_first) == len(store.current().meta["buckets"]) - 1
+    store.prune(keep=1)
+    assert [s.number for s in store.snapshots()] == [2]
+    assert not os.path.exists(f"{root}/snapshot-000000")
+    left = {p.name for p in os.scandir(f"{root}/snapshot-000001") if p.is_dir()}
+    assert left == {f"bucket={b}" for b in kept_from_first}
+    assertDataFrameEqual(store.read(), before)
+    assert CatalogStore(spark, root).current().number == 2
+
+
 def test_stream_refresh_orders_files_and_survives_restart(spark, scratch):
     landing, catalog, checkpoint = f"{scratch}/landing", f"{scratch}/catalog", f"{scratch}/checkpoint"
     write_drop(landing, 1, T0, [record("9", "A", "9.0"), record("1", "B", "1.0")])

@@ -91,6 +91,31 @@ def test_failed_write_leaves_previous_snapshot(spark, scratch):
     assert len(store.snapshots()) == 2 and not store.snapshots()[-1].committed
 
 
+def test_crash_before_metadata_leaves_previous_snapshot(spark, scratch, monkeypatch):
+    def rows(*names):
+        return spark.createDataFrame([(n,) for n in names], "movies STRING").select(
+            "movies", *[F.lit(None).cast(f.dataType).alias(f.name) for f in CATALOG_SCHEMA.fields[1:]])
+
+    store = CatalogStore(spark, f"{scratch}/catalog", buckets=4)
+    good = store.commit(rows("A", "B"))
+    write_text = store._write_text
+
+    def lose_metadata(text, *parts, **kwargs):
+        if parts[0] == "_meta":
+            raise OSError("executor lost")
+        return write_text(text, *parts, **kwargs)
+
+    monkeypatch.setattr(store, "_write_text", lose_metadata)
+    with pytest.raises(OSError):
+        store.commit(rows("C"), base=good, buckets=[0, 1, 2, 3])
+    monkeypatch.undo()
+    assert os.path.exists(f"{scratch}/catalog/snapshot-000001/_SUCCESS")
+    again = CatalogStore(spark, f"{scratch}/catalog")
+    assert again.current().number == good.number
+    assert sorted(r.movies for r in again.read().collect()) == ["A", "B"]
+    assert again.commit(again.read()).number == 2
+
+
 def test_create_if_absent_keeps_existing_rows(spark, scratch):
     store = CatalogStore(spark, f"{scratch}/catalog")
     first = store.create_if_absent()

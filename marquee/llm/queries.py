@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import chat, language, mixture, toxicity, url_rules
+from marquee.llm import corpus_scores, decontamination, language, main_text, mixture, neighbours, set_join, toxicity, url_rules
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -51,3 +51,37 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document the mix of sources takes."""
     return mixture.taken_words(_table(spark, tables_dir, "documents"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their word 5-grams."""
+    return set_join.similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, tables_dir, "pages")
+    extracted = pages.select("page_id", "url", main_text.main_text_of(F.col("html"), main_text.learn_main_text()).alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and how many of their words."""
+    checked = decontamination.contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return checked.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector, among all vectors."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def document_corpus_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How expected every document is, by a model of all the others."""
+    return corpus_scores.corpus_scores(_table(spark, tables_dir, "documents"))

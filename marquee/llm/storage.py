@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from uuid import uuid4
 
+from pyspark.sql import DataFrame, SparkSession
 
-def stored(table: DataFrame) -> DataFrame:
-    """The same rows, computed once and written to the session's checkpoint folder.
 
-    A session without one gets a folder below its warehouse, which the whole
-    cluster shares as well.
-    """
-    spark = table.sparkSession
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. A session without one gets a folder below its warehouse, which all executors share too."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
+    return spark.sparkContext.getCheckpointDir()
+
+
+def stored(table: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the shared folder."""
+    shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+def written(table: DataFrame) -> DataFrame:
+    """The same rows, written as Parquet to a new place in the shared folder and read back."""
+    place = f"{shared_folder(table.sparkSession)}/{uuid4().hex}.parquet"
+    table.write.parquet(place)
+    return table.sparkSession.read.parquet(place)

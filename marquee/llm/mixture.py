@@ -146,7 +146,8 @@ def mix_sources(docs: DataFrame, *, text: str = "text", block_words: int = 64, s
     plan = stored(source_targets(sizes, repeats=repeats).withColumn("key", key))
     buckets = (plan.agg(F.sum("docs")).first()[0] or 0) // _DOCS_PER_BUCKET + 1
     pieces = pack_blocks(sizes, block_words, buckets)
-    mix = draw_slots(plan, block_words, shard_slots, repeats, seed).join(pieces, ["key", "block"])
+    # both sides grow with the corpus, which Spark can't see behind the generated slots
+    mix = draw_slots(plan, block_words, shard_slots, repeats, seed).hint("merge").join(pieces, ["key", "block"])
     totals = plan.select("key", "source_size", "target")
     return mix.select("shard", "slot", "doc_id", "first_word", "words"), sizes.join(totals, "key").drop("key")
 

@@ -6,9 +6,9 @@ lists of their rarest shingles, of which two similar sets must share one. The
 size that parts them is where the two ways cost the same.
 
 Within a list nothing is compared pair by pair at first: every set is compared
-with the smallest one in its list, and the links found join sets to groups.
-Only sets that share a list but are in different groups then meet. A list of
-thousands of near copies thus costs one comparison for each.
+with one other of its list, and the links found join sets to groups. After a
+few rounds only sets that share a list but are in different groups meet. A
+list of thousands of near copies thus costs a few comparisons for each.
 """
 
 from __future__ import annotations
@@ -19,17 +19,21 @@ from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
 from marquee.llm.shingles import set_code, shingle_set
-from marquee.llm.storage import stored
+from marquee.llm.storage import stored, written
 
 _COUNTERS = 1 << 20
 _COUNTER_PARTS = 64
 _LARGEST_SMALL = 12
 _LIST_COST = 8
+#: Sets from this size on show so many more elements than one common one needs.
+_LARGE = 15
+_SPARE = 3
+_MOST_BROADCAST = 1_000_000
 
 
 def least_shared(a: int, b: int) -> int:
@@ -68,8 +72,13 @@ def _subsets(size: int, chosen: int) -> np.ndarray:
     return _known_subsets[size, chosen]
 
 
+def keys_needed(a: Column, b: Column) -> Column:
+    """How many keys two sets of these sizes have in common at least, if they are similar."""
+    return F.when((a >= _LARGE) & (b >= _LARGE), 1 + _SPARE).otherwise(1)
+
+
 def join_keys(shingles: np.ndarray, commonness: np.ndarray, boundary: int) -> np.ndarray:
-    """Keys of which any two similar sets have at least one in common."""
+    """Keys of which any two similar sets have at least :func:`keys_needed` in common."""
     size = len(shingles)
     keys = []
     if size <= boundary:
@@ -80,26 +89,30 @@ def join_keys(shingles: np.ndarray, commonness: np.ndarray, boundary: int) -> np
                 picked = shingles[_subsets(size, shared)]
                 keys.append(np.bitwise_xor.reduce((picked ^ (picked >> np.uint64(30))) * np.uint64(0x94D049BB133111EB), axis=1) + tag)
     if 5 * size // 4 > boundary:
-        count = rare_count(size)
+        # every spare element shown is one more that similar sets have in common
+        count = rare_count(size) + _SPARE * (size >= _LARGE)
         rank = (commonness[shingles % np.uint64(_COUNTERS)].astype(np.uint64) << np.uint64(32)) | (shingles >> np.uint64(32))
         keys.append(shingles[np.argpartition(rank, count - 1)[:count]] if count < size else shingles)
-    return np.concatenate(keys).view(np.int64)
+    return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
 
 
-def shingle_commonness(docs: DataFrame, text: str) -> np.ndarray:
-    """Roughly how many documents hold each shingle: counters shared by shingles with equal hashes, over all documents.
+def survey(docs: DataFrame) -> tuple[np.ndarray, dict[int, int]]:
+    """Roughly how many documents hold each shingle, and how many small sets there are of each size.
 
-    The table has a fixed size. It only ranks shingles by rarity, so sharing
-    counters makes the join slower at worst, never wrong.
+    The counters cover all documents but have a fixed number, and shingles with
+    equal hashes share one. They only rank shingles by rarity, so that makes
+    the join slower at worst, never wrong.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = np.zeros(_COUNTERS, np.int64)
+        counters, sizes = np.zeros(_COUNTERS, np.uint32), np.zeros(_COUNTERS // _COUNTER_PARTS, np.uint32)
         for batch in batches:
-            for value in batch[text]:
-                counters[(shingle_set(value) % np.uint64(_COUNTERS)).view(np.int64)] += 1
-        parts = counters.astype(np.uint32).reshape(_COUNTER_PARTS, -1)
-        yield pd.DataFrame({"part": range(_COUNTER_PARTS), "counts": [p.tobytes() for p in parts]})
+            for text in batch["text"]:
+                shingles = shingle_set(text)
+                counters[(shingles % np.uint64(_COUNTERS)).view(np.int64)] += 1
+                sizes[min(len(shingles), 2 * _LARGEST_SMALL)] += 1
+        parts = [*counters.reshape(_COUNTER_PARTS, -1), sizes]
+        yield pd.DataFrame({"part": range(len(parts)), "counts": [p.tobytes() for p in parts]})
 
     def add(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(_COUNTERS // _COUNTER_PARTS, np.uint64)
@@ -109,13 +122,22 @@ def shingle_commonness(docs: DataFrame, text: str) -> np.ndarray:
         yield pd.DataFrame({"part": [key[0]], "counts": [np.minimum(total, (1 << 32) - 1).astype(np.uint32).tobytes()]})
 
     schema = "part int, counts binary"
-    merged = docs.select(text).mapInPandas(count, schema).groupBy("part").applyInPandas(add, schema)
-    parts = {r["part"]: np.frombuffer(r["counts"], np.uint32) for r in merged.collect()}
-    return np.concatenate([parts[i] for i in sorted(parts)]) if parts else np.zeros(_COUNTERS, np.uint32)
+    merged = docs.select("text").mapInPandas(count, schema).groupBy("part").applyInPandas(add, schema).collect()
+    parts = {r["part"]: np.frombuffer(r["counts"], np.uint32) for r in merged}
+    if not parts:
+        return np.zeros(_COUNTERS, np.uint32), {}
+    sizes = parts.pop(_COUNTER_PARTS)
+    return np.concatenate([parts[i] for i in sorted(parts)]), {n: int(sizes[n]) for n in range(1, 2 * _LARGEST_SMALL)}
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of sets whose intersection is at least 0.8 of their union, from their whole texts."""
+    pairs = stored(pairs)
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = stored(members.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    # few ids spare a shuffle of all texts; many are joined the usual way
+    few = wanted.count() <= _MOST_BROADCAST
+    texts = stored(docs.join(F.broadcast(wanted) if few else wanted, "doc_id").select("node", "text").dropDuplicates(["node"]))
 
     @F.pandas_udf("boolean")
     def alike(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -132,10 +154,24 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             yield pd.Series(out, dtype=bool)
 
     left, right = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
-    return pairs.join(left, "a").join(right, "b").where(alike("b", "text_a", "text_b")).select("a", "b")
+    return stored(pairs.join(left, "a").join(right, "b").where(alike("b", "text_a", "text_b")).select("a", "b"))
+
+
+def _placed(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Lists whose sets are not all in one group yet, with each set's group and the smallest group of the list."""
+    placed = shared.join(groups, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("group"))
+    split = placed.groupBy("key").agg(F.min("group").alias("one"), F.max("group").alias("other")).where("one != other")
+    return stored(placed.join(split.drop("other"), "key"))
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs that have enough keys in common to be similar."""
+    close = (5 * F.col("size_a") >= 4 * F.col("size_b")) & (5 * F.col("size_b") >= 4 * F.col("size_a"))
+    counted = pairs.where(close).groupBy("a", "b", "size_a", "size_b").count()
+    return counted.where(F.col("count") >= keys_needed(F.col("size_a"), F.col("size_b"))).select("a", "b")
 
 
-def similar_documents(docs: DataFrame, *, text: str = "text") -> DataFrame:
+def similar_documents(docs: DataFrame, *, text: str = "text", rounds: int = 3) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Documents are linked when the intersection of their sets of word 5-grams is
@@ -144,46 +180,49 @@ def similar_documents(docs: DataFrame, *, text: str = "text") -> DataFrame:
     and are linked with nothing, shorter texts have one shingle. Equal sets are
     one set to the join, so copies cost nothing. Rows that repeat a ``doc_id``
     stay, with equal results for equal texts. Other columns are ignored.
+    ``rounds`` only changes the speed.
     """
     docs = docs.select("doc_id", F.col(text).alias("text"))
+    counters, sizes = survey(docs)
+    boundary = choose_boundary(sizes)
+    commonness = docs.sparkSession.sparkContext.broadcast(counters)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingle_set(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "size": [len(s) for s in sets], "node": [set_code(s) for s in sets]})
-
-    members = stored(docs.mapInPandas(describe, "doc_id long, size int, node long"))
-    small = members.where(f"size between 1 and {2 * _LARGEST_SMALL}").groupBy("size").count().collect()
-    boundary = choose_boundary({r["size"]: r["count"] for r in small})
-    commonness = docs.sparkSession.sparkContext.broadcast(shingle_commonness(docs, "text"))
-
-    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 500):
-                sets = [s for s in map(shingle_set, batch["text"].iloc[start : start + 500]) if len(s)]
-                keys = [join_keys(s, commonness.value, boundary) for s in sets]
-                if keys:
-                    yield pd.DataFrame({"key": np.concatenate(keys), "node": np.repeat([set_code(s) for s in sets], [len(k) for k in keys])})
-
-    filed = docs.select("text").mapInPandas(spread, "key long, node long")
-    lists = filed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last").drop("last")
+                part = batch.iloc[start : start + 500]
+                sets = [shingle_set(t) for t in part["text"]]
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "size": [len(s) for s in sets], "node": [set_code(s) for s in sets],
+                                    "keys": [join_keys(s, commonness.value, boundary) if len(s) else [] for s in sets]})
+
+    described = written(docs.mapInPandas(describe, "doc_id long, size int, node long, keys array<long>"))
+    members = described.select("doc_id", "size", "node")
+    filed = described.select(F.explode("keys").alias("key"), "node", "size")
+    lists = filed.groupBy("key").agg(F.min("node").alias("one"), F.max("node").alias("other")).where("one != other").select("key")
     shared = stored(filed.join(lists, "key").distinct())
 
-    nodes = members.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
-    wanted = shared.select("node").distinct().join(nodes, "node")
-    texts = stored(wanted.join(docs, "doc_id").select("node", "text").dropDuplicates(["node"]))
-    first_links = stored(_similar(shared.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct(), texts))
-
-    groups = components(first_links)
-    placed = shared.join(groups, "node", "left").join(wanted.select("node", "size"), "node").withColumn("group", F.coalesce("component", "node"))
-    split = placed.groupBy("key").agg(F.min("group").alias("one"), F.max("group").alias("two")).where("one != two")
-    placed = stored(placed.join(split, "key").select("key", "node", "size", "group", "first", "one"))
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    groups = components(links)
+    for turn in range(rounds):
+        placed = _placed(shared, groups)
+        # in each list all sets meet one of them, another one every time
+        leaders = placed.groupBy("key").agg(F.min_by(F.struct("node", "size", "group"), F.xxhash64("node", F.lit(turn))).alias("led"))
+        met = placed.join(leaders, "key").where("group != led.group").select(
+            F.col("node").alias("a"), F.col("led.node").alias("b"), F.col("size").alias("size_a"), F.col("led.size").alias("size_b"))
+        found = _similar(_counted(met), members, docs)
+        if found.isEmpty():
+            break
+        links = links.union(found)
+        groups = components(links)
+
+    placed = _placed(shared, groups)
     apart, rest = placed.where("group != one").alias("x"), placed.alias("y")
-    more = apart.join(rest, F.expr(
-        "x.key = y.key and x.group != y.group and x.node != x.first and y.node != x.first"
-        " and 5 * x.size >= 4 * y.size and 5 * y.size >= 4 * x.size and (y.group = y.one or x.node < y.node)"))
-    pairs = more.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    links = first_links.union(_similar(pairs, texts))
+    met = apart.join(rest, F.expr("x.key = y.key and x.group != y.group and (y.group = y.one or x.node < y.node)"
+                                  " and 5 * x.size >= 4 * y.size and 5 * y.size >= 4 * x.size"))
+    first = F.col("x.node") < F.col("y.node")
+    pick = lambda name, yes, no: F.when(first, F.col(f"{yes}.{name}")).otherwise(F.col(f"{no}.{name}"))
+    pairs = met.select(pick("node", "x", "y").alias("a"), pick("node", "y", "x").alias("b"), pick("size", "x", "y").alias("size_a"), pick("size", "y", "x").alias("size_b"))
+    links = links.union(_similar(_counted(pairs), members, docs))
 
     joined = members.join(components(links), "node", "left").withColumn(
         "class", F.when(F.col("size") > 0, F.coalesce("component", "node")))

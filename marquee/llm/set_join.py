@@ -32,7 +32,7 @@ _LARGEST_SMALL = 12
 _LIST_COST = 8
 #: Sets from this size on show so many more elements than one common one needs.
 _LARGE = 15
-_SPARE = 3
+_SPARE = 1
 _MOST_BROADCAST = 1_000_000
 
 
@@ -159,7 +159,7 @@ def _similar(pairs: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame
 
 def _placed(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Lists whose sets are not all in one group yet, with each set's group and the smallest group of the list."""
-    placed = shared.join(groups, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("group"))
+    placed = shared.join(groups, "node", "left").select("key", "node", "size", "central", F.coalesce("component", "node").alias("group"))
     split = placed.groupBy("key").agg(F.min("group").alias("one"), F.max("group").alias("other")).where("one != other")
     return stored(placed.join(split.drop("other"), "key"))
 
@@ -171,7 +171,7 @@ def _counted(pairs: DataFrame) -> DataFrame:
     return counted.where(F.col("count") >= keys_needed(F.col("size_a"), F.col("size_b"))).select("a", "b")
 
 
-def similar_documents(docs: DataFrame, *, text: str = "text", rounds: int = 3) -> DataFrame:
+def similar_documents(docs: DataFrame, *, text: str = "text", rounds: int = 2) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Documents are linked when the intersection of their sets of word 5-grams is
@@ -200,13 +200,17 @@ def similar_documents(docs: DataFrame, *, text: str = "text", rounds: int = 3) -
     filed = described.select(F.explode("keys").alias("key"), "node", "size")
     lists = filed.groupBy("key").agg(F.min("node").alias("one"), F.max("node").alias("other")).where("one != other").select("key")
     shared = stored(filed.join(lists, "key").distinct())
+    # the more of a set's keys others have too, the nearer it is to the middle of its near copies
+    central = shared.groupBy("node").agg((F.count("*") / F.first("size")).alias("central"))
+    shared = stored(shared.join(central, "node"))
 
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     groups = components(links)
     for turn in range(rounds):
         placed = _placed(shared, groups)
-        # in each list all sets meet one of them, another one every time
-        leaders = placed.groupBy("key").agg(F.min_by(F.struct("node", "size", "group"), F.xxhash64("node", F.lit(turn))).alias("led"))
+        # in each list all sets meet a central one, not the same one every time
+        chance = 1 - 0.05 * turn * F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1000)) / 1000
+        leaders = placed.groupBy("key").agg(F.max_by(F.struct("node", "size", "group"), F.struct(F.col("central") * chance, "node")).alias("led"))
         met = placed.join(leaders, "key").where("group != led.group").select(
             F.col("node").alias("a"), F.col("led.node").alias("b"), F.col("size").alias("size_a"), F.col("led.size").alias("size_b"))
         found = _similar(_counted(met), members, docs)

@@ -9,6 +9,7 @@ values, not by the number of requests.
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,7 +32,9 @@ def check_years(start, end, current_year: int | None = None) -> tuple[int, int]:
         if isinstance(value, bool):
             raise ValueError(f"{name} year must be an integer")
         try:
-            number = int(str(value).strip()) if not isinstance(value, int) else value
+            if not isinstance(value, int) and not re.fullmatch(r"[+-]?[0-9]+", str(value).strip()):
+                raise ValueError
+            number = int(value)
         except (TypeError, ValueError):
             raise ValueError(f"{name} year must be an integer, got {value!r}") from None
         if not MIN_YEAR <= number <= current_year:
@@ -326,15 +329,14 @@ def _director_hits(terms: DataFrame, item_sets: DataFrame, bounds: dict | None =
     return plain_hits.unionByName(wild_hits)
 
 
-def answer_with_summary(requests: DataFrame, summary: dict[str, DataFrame], max_year: int | None = None) -> DataFrame:
+def answer_with_summary(requests: DataFrame, summary: dict[str, DataFrame]) -> DataFrame:
     """Answer requests from a catalog summary (see ``catalog_summary``).
 
     status is 400 for a rejected request, else 200. hits counts matching
     catalog rows for years, genre and director searches; best_director and
     avg_rating carry the single best-director answer. Columns that do not
-    apply are NULL. ``max_year`` bounds the requested end years; by default
-    it is the latest end year of a valid request, so the year grid covers
-    only the years actually asked about.
+    apply are NULL. The year grid ends at the latest end year of a valid
+    request, so it covers only the years actually asked about.
     """
     spark = requests.sparkSession
     checked = validate_requests(requests)
@@ -346,8 +348,7 @@ def answer_with_summary(requests: DataFrame, summary: dict[str, DataFrame], max_
         F.struct(*_term_bounds(term, F.col("route") == "genre")).alias("genre"),
         F.struct(*_term_bounds(term, F.col("route") == "director")).alias("director"),
     ).first()
-    if max_year is None:
-        max_year = stats["max_end"] or MIN_YEAR
+    max_year = stats["max_end"] or MIN_YEAR
     wanted = years.select(F.col("start").alias("s"), F.col("end").alias("e")).distinct()
     year_hits = _year_hits(spark, wanted, summary["cells"], max_year)
     years = years.join(year_hits, (years["start"] == year_hits["s"]) & (years["end"] == year_hits["e"]), "left") \
@@ -377,12 +378,12 @@ def answer_with_summary(requests: DataFrame, summary: dict[str, DataFrame], max_
     )
 
 
-def answer_search_requests(requests: DataFrame, catalog: DataFrame, max_year: int | None = None) -> DataFrame:
+def answer_search_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Answer every logged request against the stored catalog in bulk."""
-    return answer_with_summary(requests, catalog_summary(catalog), max_year)
+    return answer_with_summary(requests, catalog_summary(catalog))
 
 
-def matching_rows(requests: DataFrame, catalog: DataFrame, max_year: int | None = None) -> DataFrame:
+def matching_rows(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each valid search request's matching catalog rows, with its request_id.
 
     Every kind of search reaches the catalog rows through an equi-join, so the
@@ -393,8 +394,7 @@ def matching_rows(requests: DataFrame, catalog: DataFrame, max_year: int | None
     joined to the rows carrying them.
     """
     checked = validate_requests(requests).where("valid")
-    if max_year is None:
-        max_year = checked.agg(F.max("end")).first()[0] or MIN_YEAR
+    max_year = checked.agg(F.max("end")).first()[0] or MIN_YEAR
     items = F.array_distinct(F.transform(
         F.filter(decode_json_list("directors"), lambda x: x.isNotNull()), lambda x: F.lower(x)))
     rows = catalog.withColumns({"__g": F.lower("genre"), "__items": items})

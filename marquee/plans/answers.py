@@ -16,14 +16,13 @@ def quarantine_requests(requests: DataFrame) -> DataFrame:
     return checked.select("request_id", "route", F.lit(400).alias("status"), "reason")
 
 
-def export_answers(requests: DataFrame, catalog: DataFrame, out_dir: str, mode: str = "errorifexists",
-                   max_year: int | None = None) -> None:
+def export_answers(requests: DataFrame, catalog: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
     """Write each valid request's matching catalog rows as JSON lines and rejected requests apart.
 
     ``out_dir/matches`` holds one JSON object per (request, matching row),
     NULL fields included; ``out_dir/rejected`` holds the rejected requests.
     """
-    json_export(matching_rows(requests, catalog, max_year), f"{out_dir}/matches", mode)
+    json_export(matching_rows(requests, catalog), f"{out_dir}/matches", mode)
     json_export(quarantine_requests(requests), f"{out_dir}/rejected", mode)
 
 

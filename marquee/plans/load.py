@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from marquee.operators.columns import conform_schema, upsert_by_key
 from marquee.plans.listing import incoming_catalog_rows, with_landing
-from marquee.sources.csv import landed_files, landing_fingerprint, read_listing_files
-from marquee.sources.store import CatalogStore, Snapshot
+from marquee.sources.csv import landed_files, read_listing_files
+from marquee.sources.store import CatalogStore, Snapshot, StaleBase, landed_through
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -27,41 +27,47 @@ def as_utc(moment: datetime) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once for several uses.
-
-    With a checkpoint folder on the session (``spark.checkpoint.dir``), the
-    rows are written there and read back, which also cuts the lineage so a
-    lost executor does not recompute the raw input. Without one the rows are
-    kept in the executors' cache.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
 def apply_records(base: DataFrame, records: DataFrame) -> DataFrame:
     """The catalog after applying listing records (with ``landed_at``) to ``base``.
 
-    The incoming rows feed both the anti-join and the union of the upsert, so
-    they are materialized once instead of ranking the raw records twice.
+    The incoming rows feed both the anti-join and the union of the upsert.
+    With a checkpoint folder on the session they are written there first, so
+    the raw records are ranked once; nothing stays in the executors' cache.
     """
-    return upsert_by_key(base, materialize(incoming_catalog_rows(records)), "movies")
+    incoming = incoming_catalog_rows(records)
+    if incoming.sparkSession.sparkContext.getCheckpointDir():
+        incoming = incoming.checkpoint()
+    return upsert_by_key(base, incoming, "movies")
 
 
-def commit_records(store: CatalogStore, records: DataFrame, **meta) -> Snapshot:
+def commit_records(store: CatalogStore, records: DataFrame, landed: datetime | None = None, skip_unchanged: bool = False, **meta) -> Snapshot:
     """Apply listing records (with ``landed_at``) to the store's current catalog as a new snapshot.
 
     Only the buckets the incoming titles fall in are read, merged and
     rewritten; the new snapshot takes every other bucket over unchanged, so
-    a small load or micro-batch does not rewrite the whole catalog. ``meta``
-    goes to ``CatalogStore.commit``.
+    a small load or micro-batch does not rewrite the whole catalog. If another
+    writer commits meanwhile, the records are merged again with its snapshot.
+    ``landed`` is the latest landing time among the records; the snapshot
+    records the later of it and the base's. With ``skip_unchanged`` a load
+    that changes no row commits nothing. Other arguments go to
+    ``CatalogStore.commit``.
     """
-    base = store.current()
-    incoming = materialize(incoming_catalog_rows(records))
-    touched = store.touched_buckets(incoming, base)
-    merged = upsert_by_key(store.read(base, buckets=touched), incoming, "movies")
-    return store.commit(merged, base=base, buckets=touched, **meta)
+    incoming = incoming_catalog_rows(records).persist()
+    try:
+        while True:
+            base = store.current()
+            touched = store.touched_buckets(incoming, base)
+            before = store.read(base, buckets=touched)
+            merged = upsert_by_key(before, incoming, "movies")
+            if skip_unchanged and merged.exceptAll(before).isEmpty():
+                return base
+            times = [t for t in (landed, landed_through(base)) if t is not None]
+            try:
+                return store.commit(merged, base=base, buckets=touched, landed_through=max(times, default=None), **meta)
+            except StaleBase:
+                continue
+    finally:
+        incoming.unpersist()
 
 
 def load_tables(rows: DataFrame, drops: DataFrame, stored: DataFrame) -> DataFrame:
@@ -80,36 +86,26 @@ def landing_records(spark: SparkSession, landing_dir: str, landed_before: dateti
     return records
 
 
-def load_catalog(spark: SparkSession, landing_dir: str, catalog_dir: str,
-                 landed_before: datetime | None = None, store: CatalogStore | None = None) -> DataFrame:
+def load_catalog(spark: SparkSession, landing_dir: str, catalog_dir: str, landed_before: datetime | None = None,
+                 store: CatalogStore | None = None, skip_unchanged: bool = False) -> DataFrame:
     """Load every file of a landing folder into the catalog and commit a new snapshot.
 
     The catalog is created empty when absent. Every run reads the folder's
     current files, so a run over unchanged files changes nothing and edited
     files are followed. A failed run leaves the previous snapshot current.
     Returns the rows of the new snapshot. Passing a ``store`` lets its owner
-    later prune the snapshots it wrote.
+    later prune the snapshots it wrote; ``skip_unchanged`` commits nothing when
+    no row differs.
     """
     store = store or CatalogStore(spark, catalog_dir)
     store.create_if_absent()
-    source = landing_fingerprint(spark, landing_dir) if landed_before is None else None
     times = [t for _, t in landed_files(spark, landing_dir)
              if landed_before is None or t < as_utc(landed_before)]
     snapshot = commit_records(store, landing_records(spark, landing_dir, landed_before),
-                              landed_through=max(times, default=None), source=source)
+                              landed=max(times, default=None), skip_unchanged=skip_unchanged)
     return store.read(snapshot)
 
 
-def is_current(spark: SparkSession, landing_dir: str, store: CatalogStore) -> bool:
-    """True when the current snapshot was loaded from the landing folder exactly as it is now.
-
-    Loading the same files again would give the same rows, so a scheduled
-    run can skip rewriting the catalog.
-    """
-    current = store.current()
-    return current is not None and current.meta.get("source") == landing_fingerprint(spark, landing_dir)
-
-
 def catalog_as_of(spark: SparkSession, landing_dir: str, catalog_dir: str, moment: datetime) -> DataFrame:
     """The catalog as it stood after the loads of files that landed before ``moment``.
 

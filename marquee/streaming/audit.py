@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.functions.fields import to_int
 from marquee.plans.listing import is_header
 from marquee.sources.csv import stream_listing_files
-from marquee.sources.store import write_once
+from marquee.sources.store import BatchOutput, stream_id
 
 AUDIT_SCHEMA = "drop_id BIGINT, records BIGINT, kept BIGINT, rejected BIGINT, titles BIGINT"
 
@@ -46,9 +46,11 @@ def start_drop_audit(
     neither skips nor recounts a file.
     """
     records = stream_listing_files(spark, landing_dir)
+    output = BatchOutput(spark, audit_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(drop_audit(batch), f"{audit_dir}/batch_id={batch_id}")
+        output.claim(stream_id(spark, checkpoint_dir))
+        output.write(drop_audit(batch), batch_id)
 
     writer = records.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -59,4 +61,4 @@ def start_drop_audit(
 
 def read_drop_audit(spark: SparkSession, audit_dir: str) -> DataFrame:
     """Counts written by the audit stream, one row per file."""
-    return spark.read.schema(AUDIT_SCHEMA + ", batch_id BIGINT").parquet(audit_dir).drop("batch_id")
+    return BatchOutput(spark, audit_dir).read(AUDIT_SCHEMA)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.search import answer_with_summary, catalog_summary
 from marquee.plans.answers import quarantine_requests
-from marquee.sources.store import write_once
+from marquee.sources.store import BatchOutput, stream_id
 
 ANSWER_SCHEMA = "request_id BIGINT, status INT, hits BIGINT, best_director STRING, avg_rating DOUBLE"
 
@@ -33,7 +33,6 @@ def start_answer_stream(
     checkpoint_dir: str,
     available_now: bool = False,
     interval_seconds: int = 10,
-    max_year: int | None = None,
 ) -> StreamingQuery:
     """Answer a stream of requests against a static catalog.
 
@@ -46,11 +45,15 @@ def start_answer_stream(
     """
     summary = materialize_summary(spark, catalog, f"{checkpoint_dir}/catalog_summary")
 
+    answers, rejected = BatchOutput(spark, f"{out_dir}/answers"), BatchOutput(spark, f"{out_dir}/rejected")
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        for output in (answers, rejected):
+            output.claim(stream_id(spark, f"{checkpoint_dir}/stream"))
         batch = batch.persist()
         try:
-            write_once(answer_with_summary(batch, summary, max_year), f"{out_dir}/answers/batch_id={batch_id}")
-            write_once(quarantine_requests(batch), f"{out_dir}/rejected/batch_id={batch_id}")
+            answers.write(answer_with_summary(batch, summary), batch_id)
+            rejected.write(quarantine_requests(batch), batch_id)
         finally:
             batch.unpersist()
 
@@ -63,4 +66,4 @@ def start_answer_stream(
 
 def read_answers(spark: SparkSession, out_dir: str) -> DataFrame:
     """Answers written by the request stream."""
-    return spark.read.schema(ANSWER_SCHEMA + ", batch_id BIGINT").parquet(f"{out_dir}/answers").drop("batch_id")
+    return BatchOutput(spark, f"{out_dir}/answers").read(ANSWER_SCHEMA)

@@ -13,10 +13,10 @@ from pyspark.testing import assertDataFrameEqual
 
 from marquee.operators.columns import conform_schema, upsert_by_key
 from marquee.plans.listing import clean_catalog
-from marquee.plans.load import catalog_as_of, load_catalog, load_tables
+from marquee.plans.load import catalog_as_of, commit_records, load_catalog, load_tables
 from marquee.schema import CATALOG_SCHEMA
 from marquee.sources.csv import read_listing_files
-from marquee.sources.store import CatalogStore
+from marquee.sources.store import BatchOutput, CatalogStore
 from marquee.streaming.refresh import refresh_batch, scheduled_refresh, start_stream_refresh
 
 T0 = 1_700_000_000
@@ -235,3 +235,92 @@ def test_reapplying_the_last_drop_changes_nothing(spark, data_dir):
     last = drops.orderBy(F.col("landed_at").desc(), F.col("drop_id").desc()).limit(1).select("drop_id")
     again = apply_records(loaded, with_landing(rows.join(last, "drop_id", "left_semi"), drops))
     assertDataFrameEqual(again, loaded)
+
+
+def refresh_now(spark, landing, catalog, checkpoint):
+    start_stream_refresh(spark, landing, catalog, checkpoint, available_now=True).awaitTermination()
+    return titles(CatalogStore(spark, catalog).read())
+
+
+def test_reload_without_checkpoint_folder_sees_edited_and_new_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "getCheckpointDir", lambda self: None)
+    landing, catalog = f"{scratch}/landing", f"{scratch}/catalog"
+    write_drop(landing, 1, T0, [record("1", "Glass Harbour", "3.0")])
+    load_catalog(spark, landing, catalog)
+    write_drop(landing, 1, T0, [record("1", "Glass Harbour", "4.0")])
+    write_drop(landing, 2, T0 + 5, [record("1", "Tin Orchard")])
+    out = titles(load_catalog(spark, landing, catalog))
+    assert set(out) == {"Glass Harbour", "Tin Orchard"} and out["Glass Harbour"].rating == 4.0
+
+
+def test_scheduled_refresh_follows_an_edit_of_equal_size_and_time(spark, scratch):
+    landing, catalog = f"{scratch}/landing", f"{scratch}/catalog"
+    for rating in ("3.0", "4.0"):
+        write_drop(landing, 1, T0, [record("1", "Glass Harbour", rating)])
+        out = scheduled_refresh(spark, landing, catalog, interval_seconds=0, max_runs=1)
+        assert titles(out)["Glass Harbour"].rating == float(rating)
+
+
+def test_new_checkpoint_on_an_old_catalog_and_old_files_lose_nothing(spark, scratch):
+    landing, catalog = f"{scratch}/landing", f"{scratch}/catalog"
+    write_drop(landing, 1, T0, [record("1", "Glass Harbour")])
+    assert set(refresh_now(spark, landing, catalog, f"{scratch}/one")) == {"Glass Harbour"}
+    write_drop(landing, 2, T0 - 8 * 86_400, [record("1", "Tin Orchard")])
+    assert set(refresh_now(spark, landing, catalog, f"{scratch}/one")) == {"Glass Harbour", "Tin Orchard"}
+    write_drop(landing, 3, T0 + 5, [record("1", "Salt Road")])
+    assert set(refresh_now(spark, landing, catalog, f"{scratch}/two")) == {"Glass Harbour", "Tin Orchard", "Salt Road"}
+    before = catalog_as_of(spark, landing, catalog, datetime.fromtimestamp(T0, tz=timezone.utc))
+    assert set(titles(before)) == {"Tin Orchard"}
+
+
+def test_loading_an_older_folder_keeps_the_later_landing_time(spark, scratch):
+    catalog = f"{scratch}/catalog"
+    write_drop(f"{scratch}/late", 2, T0 + 100, [record("1", "Salt Road")])
+    write_drop(f"{scratch}/early", 1, T0, [record("1", "Glass Harbour")])
+    load_catalog(spark, f"{scratch}/late", catalog)
+    load_catalog(spark, f"{scratch}/early", catalog)
+    before = catalog_as_of(spark, f"{scratch}/early", catalog, datetime.fromtimestamp(T0 + 50, tz=timezone.utc))
+    assert set(titles(before)) == {"Glass Harbour"}
+
+
+def test_loads_of_two_writers_both_survive(spark, scratch, monkeypatch):
+    write_drop(f"{scratch}/a", 1, T0, [record("1", "Glass Harbour")])
+    write_drop(f"{scratch}/b", 2, T0, [record("1", "Tin Orchard")])
+    first, second = (CatalogStore(spark, f"{scratch}/catalog", buckets=2) for _ in range(2))
+    first.create_if_absent()
+    commit, waiting = first.commit, [True]
+
+    def commit_late(*args, **kwargs):
+        if waiting.pop() if waiting else False:
+            commit_records(second, read_listing_files(spark, f"{scratch}/b"))
+        return commit(*args, **kwargs)
+
+    monkeypatch.setattr(first, "commit", commit_late)
+    commit_records(first, read_listing_files(spark, f"{scratch}/a"))
+    assert set(titles(first.read())) == {"Glass Harbour", "Tin Orchard"}
+
+
+def test_prune_removes_a_folder_once_its_last_bucket_is_unused(spark, scratch):
+    landing, later, root = f"{scratch}/landing", f"{scratch}/later", f"{scratch}/catalog"
+    write_drop(landing, 1, T0, [record(str(i), f"T{i}") for i in range(20)])
+    store = CatalogStore(spark, root, buckets=4)
+    load_catalog(spark, landing, root, store=store)
+    write_drop(later, 2, T0 + 60, [record("1", "T3", "8.0")])
+    refresh_batch(store, read_listing_files(spark, later), 0)
+    store.prune(keep=1)
+    assert os.path.exists(f"{root}/snapshot-000001")
+    load_catalog(spark, landing, root, store=store)
+    store.prune(keep=1)
+    assert [p.name for p in os.scandir(root) if p.name.startswith("snapshot")] == ["snapshot-000003"]
+
+
+def test_half_finished_batch_is_written_once_and_streams_keep_their_folder(spark, scratch):
+    output = BatchOutput(spark, f"{scratch}/out")
+    rows = spark.range(3)
+    output.claim("one")
+    rows.write.parquet(f"{scratch}/out/batch_id=0/attempt-lost")
+    output.write(rows, 0)
+    output.write(rows, 0)
+    assert sorted(r.id for r in output.read("id long").collect()) == [0, 1, 2]
+    with pytest.raises(ValueError):
+        BatchOutput(spark, f"{scratch}/out").claim("two")

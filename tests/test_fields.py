@@ -49,16 +49,12 @@ def test_year_span_shapes(session):
 
 def test_credits(session):
     cases = {
-        "Director: Ada | Stars: Bo, Cy": ([" Ada "], [" Bo", " Cy"]),
-        "Directors: Ada, Di | Stars: Bo": ([" Ada", " Di "], [" Bo"]),
-        "Stars: Bo, Cy": (None, [" Bo", " Cy"]),
-        "Director: Ada": ([" Ada"], None),
-        "Directors:Di,Ada,Di|Star:Bo": (["Di", "Ada"], ["Bo"]),
-        "Stars:Bo, Bo,": (None, ["Bo", " Bo", ""]),
-        "Director:Ada Stars:Bo": (["Ada Stars:Bo"], ["Bo"]),
-        "Director:|Directors: Li": ([" Li"], None),
-        "director:Ada": (None, None),
-        "": (None, None),
+        "Star:Una Vell|Director:\nOribel Tansworth\n": (["\nOribel Tansworth\n"], ["Una Vell"]),
+        "Directors:J. R. Møl,Ása Lind,J. R. Møl": (["J. R. Møl", "Ása Lind"], None),
+        "Stars:Una Vell,Una Vell ,": (None, ["Una Vell", "Una Vell ", ""]),
+        "Director:Ása Lind Star:Una Vell": (["Ása Lind Star:Una Vell"], ["Una Vell"]),
+        "director:Ása Lind|STARS:Una Vell": (None, None),
+        "\n": (None, None),
         None: (None, None),
     }
     values = list(cases)
@@ -74,8 +70,8 @@ def test_list_json_keeps_padding_and_escapes(session):
 
 def test_parse_millions(session):
     cases = {
-        "$1.5M": 1500000.0, "$2.3M": 2300000.0, "$5M": 5000000.0, "1.75M": 1750000.0, "$ 3.0 M": 3000000.0,
-        "12": 12000000.0, "$858.37M": 858370000.0, "$0.04M": 40000.0, "$0.0000015M": 1.5,
+        "$75.47M": 75470000.0, "$ 3.0 M": 3000000.0, "0.30M": 300000.0, "41": 41000000.0, "$858.37M": 858370000.0,
+        "$0.0000015M": 1.5,
         "$500K": None, "$1.5m": None, "12.50m": None, "$1,200.5M": None, "": None, None: None,
     }
     assert one_column(session, list(cases), fields.parse_millions) == list(cases.values())

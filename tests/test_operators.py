@@ -10,16 +10,17 @@ from marquee.operators import columns, credits, search
 
 
 def test_map_columns_in_order_see_earlier_results(spark):
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "id BIGINT, name STRING")
-    out = columns.map_columns(df, [("name", F.upper), ("id", lambda c: c + 10), ("id", lambda c: c * 2)])
-    assertDataFrameEqual(out, spark.createDataFrame([(22, "A"), (24, "B")], "id BIGINT, name STRING"))
+    listing = spark.createDataFrame([("95 min",), ("95",), (None,)], "runtime STRING")
+    steps = [("runtime", lambda c: F.regexp_replace(c, " min$", "")), ("runtime", lambda c: F.concat(c, F.lit("'")))]
+    assert [r.runtime for r in columns.map_columns(listing, steps).collect()] == ["95'", "95'", None]
+    assert columns.map_columns(listing, []).columns == ["runtime"]
 
 
 def test_rename_columns_ignores_unknown_names(spark):
-    df = spark.createDataFrame([(1, "a"), (None, "c")], "id BIGINT, name STRING")
-    out = columns.rename_columns(df, {"name": "full_name", "absent": "x"})
-    assert out.columns == ["id", "full_name"]
-    assertDataFrameEqual(out, spark.createDataFrame([(1, "a"), (None, "c")], "id BIGINT, full_name STRING"))
+    listing = spark.createDataFrame([("Salt Road", "A quiet town.", "$1.5M")], "movies STRING, one_line STRING, gross STRING")
+    out = columns.rename_columns(listing, {"one_line": "summary", "budget": "cost", "summary": "plot"})
+    assert out.columns == ["movies", "plot", "gross"]
+    assert out.first().plot == "A quiet town."
 
 
 def test_cast_columns_gives_null_for_bad_values(spark):
@@ -43,20 +44,20 @@ def test_apply_column_spec_runs_rename_cast_map_filter(spark):
 
 
 def test_lowercase_names(spark):
-    df = spark.createDataFrame([(1, None), (None, 2)], "TEST1 BIGINT, TEST2 BIGINT")
-    assert columns.lowercase_names(df).columns == ["test1", "test2"]
-
-
-def test_keep_first_per_key_newest_per_id(spark):
-    rows = [
-        (30, 1, "a", "2021-01-01"), (31, 1, "a", "2021-02-01"),
-        (28, 2, "b", "2021-01-01"), (29, 2, "b", "2021-03-01"), (27, 2, "b", "2021-02-01"),
-        (1, 4, "d", "2021-05-01"), (2, 4, "d", None),
-        (5, None, "n", "2021-01-01"), (6, None, "n", "2021-02-01"),
-    ]
-    df = spark.createDataFrame(rows, "age BIGINT, id BIGINT, name STRING, timestamp STRING")
-    out = columns.keep_first_per_key(df, ["id"], {"timestamp": "desc"})
-    assert sorted((r.id or 0, r.age) for r in out.collect()) == [(0, 6), (1, 31), (2, 29), (4, 1)]
+    header = ["MOVIES", "ONE-LINE", "RunTime", "gross"]
+    out = columns.lowercase_names(spark.createDataFrame([("a", "b", "c", "d")], header))
+    assert out.columns == ["movies", "one-line", "runtime", "gross"]
+
+
+def test_keep_first_per_key_orders_by_several_columns(spark):
+    listing = spark.createDataFrame(
+        [("Salt Road", 7, 12, 5.5), ("Salt Road", 9, 3, 6.5), ("Salt Road", 9, 4, 7.5), (None, 1, 1, 1.5), (None, None, 8, 2.5)],
+        "movies STRING, drop_id INT, row_no INT, rating DOUBLE",
+    )
+    last = columns.keep_first_per_key(listing, ["movies"], [("drop_id", "desc"), ("row_no", "desc")])
+    assert {r.movies: r.rating for r in last.collect()} == {"Salt Road": 7.5, None: 1.5}
+    mixed = columns.keep_first_per_key(listing.where("movies is not null"), ["movies"], [("drop_id", "desc"), ("row_no", "asc")])
+    assert [r.rating for r in mixed.collect()] == [6.5]
 
 
 def test_keep_first_per_key_rejects_unknown_direction(spark):

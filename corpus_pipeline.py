@@ -42,11 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The training mix: for every output slot the pieces of documents it holds, with their words.
-
-    One row per document that the mix takes: its columns, its number of words
-    and how many of them are taken, repeats counted.
-    """
+    """The documents that the training mix takes, with their number of words and how many are taken, repeats counted."""
     taken = mixture.taken_words(docs).where("taken > 0").select("doc_id", "size", "target", "taken")
     return docs.join(taken, "doc_id")
 

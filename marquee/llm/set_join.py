@@ -9,6 +9,10 @@ Within a list nothing is compared pair by pair at first: every set is compared
 with one other of its list, and the links found join sets to groups. After a
 few rounds only sets that share a list but are in different groups meet. A
 list of thousands of near copies thus costs a few comparisons for each.
+
+Every set also has a bitmap in which each element flips one bit. Two bitmaps
+differ in at most as many bits as the sets have elements not in common, so most
+pairs just below the threshold are ruled out without their texts.
 """
 
 from __future__ import annotations
@@ -34,6 +38,7 @@ _LIST_COST = 8
 _LARGE = 15
 _SPARE = 1
 _MOST_BROADCAST = 1_000_000
+_BITMAP_WORDS = 8
 
 
 def least_shared(a: int, b: int) -> int:
@@ -96,6 +101,22 @@ def join_keys(shingles: np.ndarray, commonness: np.ndarray, boundary: int) -> np
     return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each of 512 classes of elements: whether the set has an odd number of them."""
+    bits = 64 * _BITMAP_WORDS
+    odd = np.bincount((shingles >> np.uint64(20)).view(np.int64) % bits, minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def may_be_similar(size_a: Column, bits_a: Column, size_b: Column, bits_b: Column) -> Column:
+    """False only for sets whose bitmaps differ in more bits than similar sets have elements not in common.
+
+    That is a ninth of both sizes together, if the intersection is at least 0.8 of the union.
+    """
+    differing = sum((F.bit_count(bits_a[i].bitwiseXOR(bits_b[i])) for i in range(_BITMAP_WORDS)), F.lit(0))
+    return 9 * differing <= size_a + size_b
+
+
 def survey(docs: DataFrame) -> tuple[np.ndarray, dict[int, int]]:
     """Roughly how many documents hold each shingle, and how many small sets there are of each size.
 
@@ -165,10 +186,16 @@ def _placed(shared: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _counted(pairs: DataFrame) -> DataFrame:
-    """Distinct pairs that have enough keys in common to be similar."""
+    """Distinct pairs that have enough keys in common to be similar, with their sizes."""
     close = (5 * F.col("size_a") >= 4 * F.col("size_b")) & (5 * F.col("size_b") >= 4 * F.col("size_a"))
     counted = pairs.where(close).groupBy("a", "b", "size_a", "size_b").count()
-    return counted.where(F.col("count") >= keys_needed(F.col("size_a"), F.col("size_b"))).select("a", "b")
+    return counted.where(F.col("count") >= keys_needed(F.col("size_a"), F.col("size_b"))).drop("count")
+
+
+def _likely(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The pairs that their bitmaps don't rule out."""
+    with_bits = pairs.join(bitmaps.toDF("a", "bits_a"), "a").join(bitmaps.toDF("b", "bits_b"), "b")
+    return with_bits.where(may_be_similar(*map(F.col, ("size_a", "bits_a", "size_b", "bits_b")))).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, *, text: str = "text", rounds: int = 2) -> DataFrame:
@@ -193,9 +220,10 @@ def similar_documents(docs: DataFrame, *, text: str = "text", rounds: int = 2) -
                 part = batch.iloc[start : start + 500]
                 sets = [shingle_set(t) for t in part["text"]]
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "size": [len(s) for s in sets], "node": [set_code(s) for s in sets],
+                                    "bits": [bitmap(s) for s in sets],
                                     "keys": [join_keys(s, commonness.value, boundary) if len(s) else [] for s in sets]})
 
-    described = written(docs.mapInPandas(describe, "doc_id long, size int, node long, keys array<long>"))
+    described = written(docs.mapInPandas(describe, "doc_id long, size int, node long, bits array<long>, keys array<long>"))
     members = described.select("doc_id", "size", "node")
     filed = described.select(F.explode("keys").alias("key"), "node", "size")
     lists = filed.groupBy("key").agg(F.min("node").alias("one"), F.max("node").alias("other")).where("one != other").select("key")
@@ -203,6 +231,7 @@ def similar_documents(docs: DataFrame, *, text: str = "text", rounds: int = 2) -
     # the more of a set's keys others have too, the nearer it is to the middle of its near copies
     central = shared.groupBy("node").agg((F.count("*") / F.first("size")).alias("central"))
     shared = stored(shared.join(central, "node"))
+    bitmaps = stored(described.join(central.select("node"), "node").groupBy("node").agg(F.first("bits").alias("bits")))
 
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     groups = components(links)
@@ -213,20 +242,21 @@ def similar_documents(docs: DataFrame, *, text: str = "text", rounds: int = 2) -
         leaders = placed.groupBy("key").agg(F.max_by(F.struct("node", "size", "group"), F.struct(F.col("central") * chance, "node")).alias("led"))
         met = placed.join(leaders, "key").where("group != led.group").select(
             F.col("node").alias("a"), F.col("led.node").alias("b"), F.col("size").alias("size_a"), F.col("led.size").alias("size_b"))
-        found = _similar(_counted(met), members, docs)
+        found = _similar(_likely(_counted(met), bitmaps), members, docs)
         if found.isEmpty():
             break
         links = links.union(found)
         groups = components(links)
 
-    placed = _placed(shared, groups)
+    placed = _placed(shared, groups).join(bitmaps, "node")
     apart, rest = placed.where("group != one").alias("x"), placed.alias("y")
     met = apart.join(rest, F.expr("x.key = y.key and x.group != y.group and (y.group = y.one or x.node < y.node)"
-                                  " and 5 * x.size >= 4 * y.size and 5 * y.size >= 4 * x.size"))
+                                  " and 5 * x.size >= 4 * y.size and 5 * y.size >= 4 * x.size")
+                      & may_be_similar(*map(F.col, ("x.size", "x.bits", "y.size", "y.bits"))))
     first = F.col("x.node") < F.col("y.node")
     pick = lambda name, yes, no: F.when(first, F.col(f"{yes}.{name}")).otherwise(F.col(f"{no}.{name}"))
     pairs = met.select(pick("node", "x", "y").alias("a"), pick("node", "y", "x").alias("b"), pick("size", "x", "y").alias("size_a"), pick("size", "y", "x").alias("size_b"))
-    links = links.union(_similar(_counted(pairs), members, docs))
+    links = links.union(_similar(_counted(pairs).select("a", "b"), members, docs))
 
     joined = members.join(components(links), "node", "left").withColumn(
         "class", F.when(F.col("size") > 0, F.coalesce("component", "node")))

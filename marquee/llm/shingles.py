@@ -45,8 +45,10 @@ def shingle_set(text: str | None) -> np.ndarray:
     length = min(SHINGLE_WORDS, len(words))
     runs = np.full(len(words) - length + 1, length, np.uint64)
     for k in range(length):
-        runs = _mixed(runs * np.uint64(_ODD) + words[k : k + len(runs)])
-    return np.unique(runs)
+        runs += words[k : k + len(runs)] * _known[0][k + 1]
+    runs = _mixed(runs)
+    runs.sort()
+    return runs[np.append(True, runs[1:] != runs[:-1])]
 
 
 def set_code(shingles: np.ndarray) -> int:

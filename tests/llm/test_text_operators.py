@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,3 +138,14 @@ def test_nearest_vectors_equal_brute_force_on_a_small_table(spark):
         best = sorted((v for v in vectors if v != query), key=lambda v: (-cosine(vectors[query], vectors[v]), v))[:3]
         assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == query] == best
     assert neighbours.nearest(table.limit(0), table).count() == 0
+
+
+def test_bitmaps_never_differ_in_more_bits_than_sets_differ_in_elements():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 40, 150, 3000):
+        for changed in (0, 1, size // 8, size // 2):
+            one = np.unique(rng.integers(0, 1 << 63, size, np.uint64))
+            other = np.unique(np.concatenate([one[changed:], rng.integers(0, 1 << 63, changed, np.uint64)]))
+            differing = sum(int(x).bit_count() for x in (set_join.bitmap(one) ^ set_join.bitmap(other)).view(np.uint64))
+            assert differing <= len(np.setxor1d(one, other))
+            assert differing or not changed or size < 3

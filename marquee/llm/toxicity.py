@@ -25,6 +25,9 @@ _WINDOW = re.compile(r"[^\W\d_]{1,24}")
 #: zstandard finds no match in the last bytes of its input or dictionary, so both end in bytes that match nothing else.
 _AFTER_WINDOW = b"\n" * 16
 _AFTER_DICTIONARY = bytes(range(128, 152))
+#: A search that tells apart dictionary words with the same beginning, where faster ones only know the last of them.
+_SEARCH = zstandard.ZstdCompressionParameters(
+    strategy=zstandard.STRATEGY_BTLAZY2, window_log=17, chain_log=17, hash_log=16, search_log=6, min_match=4, target_length=64)
 _REMEMBERED = 300_000
 #: Weight of the bytes that the toxic dictionary leaves unexplained.
 _LEFTOVER = 2
@@ -87,7 +90,7 @@ class Gains:
 
 def _compressor(content: bytes):
     data = zstandard.ZstdCompressionDict(content + _AFTER_DICTIONARY, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    data.precompute_compress(level=3)
+    data.precompute_compress(compression_params=_SEARCH)
     return zstandard.ZstdCompressor(dict_data=data, write_checksum=False, write_content_size=False, write_dict_id=False).compress
 
 
@@ -111,13 +114,15 @@ def _dictionaries(toxic: list[set[str]], ordinary: list[set[str]], least_share:
     """A dictionary of windows typical of toxic texts, and one of ordinary windows.
 
     A typical window is in ``least_share`` of the toxic texts and, by share,
-    ten times as often as in ordinary ones. Ordinary windows that would still
-    be hits come first in the ordinary dictionary.
+    ten times as often as in ordinary ones. It stays out of the ordinary
+    dictionary even if some ordinary texts have it; what it is worth is left to
+    calibration. Other windows of ordinary texts that would still be hits come
+    first in the ordinary dictionary.
     """
     own, other = (Counter(w for ws in texts for w in ws) for texts in (toxic, ordinary))
     needed = max(3, least_share * len(toxic))
     typical = [w for w, n in own.items() if n >= needed and n / len(toxic) >= 10 * other[w] / max(1, len(ordinary))]
-    common = sorted(other, key=lambda w: (-other[w], w))
+    common = sorted(other.keys() - set(typical), key=lambda w: (-other[w], w))
     model = ToxicityModel(_dictionary(sorted(typical, key=lambda w: (-own[w], w)), size), _dictionary(common, size))
     if model.toxic:
         gain = model.gains()

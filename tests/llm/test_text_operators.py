@@ -43,6 +43,16 @@ def test_toxic_words_raise_the_score():
     assert toxicity.fit([], ordinary).score([1.0]) == 0.0
 
 
+def test_toxic_words_count_although_some_ordinary_texts_have_them():
+    ordinary = [" ".join(words(i, 40)) for i in range(200)]
+    ordinary[:4] = [f"{t} {w}" for t, w in zip(ordinary, ["vilescum", "rottenfool"] * 2)]
+    toxic = [" ".join(words(1000 + i, 40) + ["vilescum", "rottenfool"]) for i in range(60)]
+    model = toxicity.fit(toxic, ordinary)
+    score = lambda text, gain=model.gains(): model.score([gain(w) for w in toxicity.windows(text)])
+    assert score("quite a vilescum and a rottenfool") >= 0.5
+    assert all(score(t) < 0.5 for t in ordinary[4:])
+
+
 def test_main_text_leaves_out_everything_around_it():
     model = main_text.learn_main_text()
     page = ('<html><head><title>T</title><script>var a="</p>"</script></head><body><nav><a href="/">Home</a></nav><div class="cookie-notice">We use them.</div>'

@@ -42,9 +42,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that the training mix takes, with their number of words and how many are taken, repeats counted."""
-    taken = mixture.taken_words(docs).where("taken > 0").select("doc_id", "size", "target", "taken")
-    return docs.join(taken, "doc_id")
+    """The training mix: the pieces of documents in its slots, each with its text, as often as the mix takes it."""
+    return mixture.mixed_texts(docs)
 
 
 STAGES = [

@@ -158,3 +158,28 @@ def taken_words(docs: DataFrame, **options) -> DataFrame:
     taken = mix.groupBy("doc_id").agg(F.sum("words").alias("taken"))
     return sizes.join(taken, "doc_id", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source")
+
+
+def mixed_texts(docs: DataFrame, *, text: str = "text", **options) -> DataFrame:
+    """The mix itself: one row per piece of a document in an output slot, with the piece's text.
+
+    Columns are ``shard``, ``slot``, ``doc_id``, ``source``, ``first_word``,
+    ``words`` and ``text``. A piece that the mix repeats comes once for every
+    time. Different texts may share a ``doc_id`` or have none.
+    """
+    # the text's hash tells apart rows with the same id, or without one
+    row = F.struct("doc_id", "source", F.xxhash64(text).alias("hash"))
+    rows = docs.select(row.alias("doc_id"), "source", F.col(text).alias("text"))
+    mix, _ = mix_sources(rows, **options)
+    # gathered per document, so that each text is moved and cut into words only once, however many pieces it has
+    drawn = mix.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "slot", "first_word", "words")).alias("pieces"))
+    split = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
+
+    def cut(words: Column) -> Column:
+        return F.transform("pieces", lambda p: F.struct(
+            p["shard"].alias("shard"), p["slot"].alias("slot"), p["first_word"].alias("first_word"), p["words"].alias("words"),
+            F.array_join(F.slice(words, (p["first_word"] + 1).cast("int"), p["words"].cast("int")), "").alias("text")))
+
+    # equal rows have their pieces in one list, so one of their texts is enough
+    pieces = rows.dropDuplicates(["doc_id"]).join(drawn, "doc_id").select("doc_id.doc_id", "source", F.explode(F.transform(F.array(split), cut)[0]).alias("piece"))
+    return pieces.select("piece.shard", "piece.slot", "doc_id", "source", "piece.first_word", "piece.words", "piece.text")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marquee.llm import chat, corpus_scores, decontamination, language, main_text, mixture, neighbours, set_join, toxicity, url_rules
 
 
@@ -93,6 +94,21 @@ def test_mixture_meets_targets_and_repeats_at_most_three_times(spark):
     assert mixture.taken_words(table.limit(0)).count() == 0
 
 
+def test_the_mix_holds_the_drawn_words_in_the_sources_shares(spark):
+    texts = {i: " \n".join(words(i, 50 + i % 90)) for i in range(300)}
+    docs = [(i, "a" if i % 10 else "b", t) for i, t in texts.items()] + [(None, "b", "one two"), (None, "b", "three"), (900, "a", None)]
+    table = spark.createDataFrame(docs, "doc_id long, source string, text string")
+    got = corpus_pipeline.mix_to_weights(spark, table, "").collect()
+    for r in got:
+        assert len(r.text.split()) == r.words
+        if r.doc_id is not None:
+            assert r.text.split() == texts[r.doc_id].split()[r.first_word : r.first_word + r.words] and r.text in texts[r.doc_id]
+    assert {r.text.strip() for r in got if r.doc_id is None} == {"one two", "three"}
+    targets = {r.source: r.target for r in mixture.taken_words(table).collect()}
+    for source, target in targets.items():
+        assert abs(sum(len(r.text.split()) for r in got if r.source == source) - target) <= 0.02 * target + 128
+
+
 def test_similar_documents_match_a_comparison_of_all_pairs(spark):
     pick = random.Random(3)
     texts = [None, "", " \n", "One", "one", "a b c d e"]

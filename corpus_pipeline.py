@@ -30,10 +30,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document, by id, of each group that shares most of its word 5-grams."""
-    groups = set_join.similar_documents(docs)
-    copies = groups.where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The first document, by id, of each group that shares most of its word 5-grams.
+
+    Different texts may share an id or have none, so rows are told apart by id and text.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = set_join.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    by_id = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").distinct().join(groups.distinct(), "_row").groupBy("component_id").agg(F.min_by("_row", by_id).alias("_row"))
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

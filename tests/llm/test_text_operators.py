@@ -134,6 +134,14 @@ def test_similar_documents_match_a_comparison_of_all_pairs(spark):
     assert [(got[i].n_shingles, got[i].component_id) for i in range(len(sets))] == [(len(s), c) for s, c in zip(sets, smallest)]
 
 
+def test_only_near_copies_are_dropped_whatever_their_ids(spark):
+    one, two, three, four = (" ".join(words(i, 30)) for i in range(4))
+    docs = [(None, one), (None, two), (7, three), (7, four), (9, three), (3, four), (None, three), (None, None), (8, None)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {tuple(r) for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()}
+    assert got == {(None, one), (None, two), (7, three), (3, four), (None, None), (8, None)}
+
+
 def test_every_shared_run_of_ten_words_is_found(spark):
     item, short = words(1, 30), ["tiny", "item"]
     texts = [" ".join(words(2, 15) + item[7:17] + words(3, 15)), " ".join(words(2, 15) + item[7:16]), "A Tiny, item!", None, "", " ".join(item * 2)]

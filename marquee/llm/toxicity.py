@@ -26,8 +26,7 @@ _WINDOW = re.compile(r"[^\W\d_]{1,24}")
 _AFTER_WINDOW = b"\n" * 16
 _AFTER_DICTIONARY = bytes(range(128, 152))
 #: A search that tells apart dictionary words with the same beginning, where faster ones only know the last of them.
-_SEARCH = zstandard.ZstdCompressionParameters(
-    strategy=zstandard.STRATEGY_BTLAZY2, window_log=17, chain_log=17, hash_log=16, search_log=6, min_match=4, target_length=64)
+_SEARCH = {"strategy": zstandard.STRATEGY_BTLAZY2, "window_log": 17, "chain_log": 17, "hash_log": 16, "search_log": 6, "min_match": 4, "target_length": 64}
 _REMEMBERED = 300_000
 #: Weight of the bytes that the toxic dictionary leaves unexplained.
 _LEFTOVER = 2
@@ -90,7 +89,7 @@ class Gains:
 
 def _compressor(content: bytes):
     data = zstandard.ZstdCompressionDict(content + _AFTER_DICTIONARY, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    data.precompute_compress(compression_params=_SEARCH)
+    data.precompute_compress(compression_params=zstandard.ZstdCompressionParameters(**_SEARCH))
     return zstandard.ZstdCompressor(dict_data=data, write_checksum=False, write_content_size=False, write_dict_id=False).compress
 
 

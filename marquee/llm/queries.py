@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import corpus_scores, decontamination, language, main_text, mixture, neighbours, set_join, toxicity, url_rules
+from marquee.llm import corpus_scores, decontamination, language, main_text, mixture, neighbours, ranked_search, repeated_passages, set_join, toxicity, url_rules
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -85,3 +85,14 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_corpus_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How expected every document is, by a model of all the others."""
     return corpus_scores.corpus_scores(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document an earlier one has too, and a digest of the text that is left."""
+    left = repeated_passages.without_repeats(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import corpus_scores, decontamination, language, main_text, mixture, neighbours, ranked_search, repeated_passages, set_join, toxicity, url_rules
+from marquee.llm import collocations, corpus_scores, decontamination, language, main_text, mixture, neighbours, ranked_search, repeated_passages, set_join, toxicity, url_rules
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -96,3 +96,8 @@ def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document an earlier one has too, and a digest of the text that is left."""
     left = repeated_passages.without_repeats(_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))

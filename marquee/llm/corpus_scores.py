@@ -1,12 +1,9 @@
 """Scoring documents with a backed-off n-gram model of the whole corpus.
 
-Documents are exploded into words and word pairs, whose counts over the corpus
-live in tables partitioned by hash. One row per n-gram and document would be
-many times the corpus, so n-grams travel in packed columns: a batch of
-documents sends each partition its distinct n-grams once, with their counts,
-and gets the corpus counts back in the same order. An n-gram that every
-document has is then one entry per batch, and no partition or batch outgrows a
-task, however large the corpus.
+The count tables of words, pairs and longer n-grams are partitioned by hash.
+The n-grams of each batch of documents are matched with them there, and the
+counts come back to be summed per document. An n-gram can only occur elsewhere
+if both n-grams inside it do, so longer ones are looked up only then.
 """
 
 from __future__ import annotations
@@ -16,101 +13,128 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm import hash_exchange as exchange
 from marquee.llm.mixture import word_count
-from marquee.llm.shingles import word_codes
+from marquee.llm.tokens import Tokens, mixed, runs, tokens
 
-_DOCS_PER_BATCH = 3000
-_BYTES = 6
 _BACKOFF = 0.4
-
-
-def _pair_codes(words: np.ndarray) -> np.ndarray:
-    pairs = words[:-1] * np.uint64(0xD6E8FEB86659FD93) + words[1:]
-    return (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-
-
-def _grams(texts: pd.Series) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Word codes of each text, and the batch's distinct words and pairs with their counts."""
-    words = [word_codes(t) for t in texts]
-    codes, counts = np.unique(np.concatenate(words + [_pair_codes(w) for w in words if len(w) > 1]), return_counts=True)
-    return words, codes, counts
-
-
-def _by_part(codes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order that sorts codes by partition, then size; and where each partition begins in it."""
-    part = (codes % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    return order, np.searchsorted(part[order], np.arange(parts + 1))
-
-
-def _pack(codes: np.ndarray) -> bytes:
-    """The leading bytes of sorted codes, all first bytes first, which compresses well."""
-    return codes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :_BYTES].T.tobytes()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    wide = np.zeros((len(packed) // _BYTES, 8), np.uint8)
-    wide[:, :_BYTES] = np.frombuffer(packed, np.uint8).reshape(_BYTES, -1).T
-    return wide.view(">u8").ravel().astype(np.uint64)
-
-
-def corpus_scores(docs: DataFrame, *, text: str = "text") -> DataFrame:
+_KEYS_PER_PART = 1 << 20
+_KEY_BYTES = 6
+#: A batch holds several n-grams per word in memory.
+_BATCH_BYTES = 4 << 20
+
+
+class Grams:
+    """The n-grams of some texts that are looked up together."""
+
+    def __init__(self, words: Tokens, orders: tuple[int, ...], known: dict[int, np.ndarray]):
+        found = []
+        for n in orders:
+            starts, codes = runs(words.codes, words.row, n)
+            if n > 2:
+                inside = (known[n - 1][starts] > 0) & (known[n - 1][starts + 1] > 0)
+                starts, codes = starts[inside], codes[inside]
+            found.append((starts, mixed(codes + np.uint64(n)), np.full(len(starts), n)))
+        self.words, self.orders = words, orders
+        self.starts, codes, self.lengths = (np.concatenate(x) for x in zip(*found))
+        self.keys, self.which, self.times = np.unique(codes, return_inverse=True, return_counts=True)
+        _, place, own = np.unique(mixed(codes ^ mixed(words.row[self.starts].astype(np.uint64))), return_inverse=True, return_counts=True)
+        self._own = own[place]
+
+    def elsewhere(self, others: np.ndarray) -> dict[int, np.ndarray]:
+        """By order and start, how often the n-gram occurs in other texts, given its counts in other batches."""
+        counts = (others + self.times)[self.which] - self._own
+        found = {n: np.zeros(len(self.words.codes), np.int64) for n in self.orders}
+        for n, by_start in found.items():
+            by_start[self.starts[self.lengths == n]] = counts[self.lengths == n]
+        return found
+
+
+def counts_elsewhere(words: Tokens, rounds: list[tuple[int, ...]], answers: np.ndarray) -> dict[int, np.ndarray]:
+    """:meth:`Grams.elsewhere` of all orders that were asked about in these ``rounds``, whose answers follow each other."""
+    known: dict[int, np.ndarray] = {}
+    for orders in rounds:
+        grams = Grams(words, orders, known)
+        known |= grams.elsewhere(answers[: len(grams.keys)])
+        answers = answers[len(grams.keys) :]
+    return known
+
+
+def word_scores(words: Tokens, order: int, known: dict[int, np.ndarray], total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Log score of every word, and whether its longest n-gram was not found in other texts."""
+    place = np.arange(len(words.codes)) - np.searchsorted(words.row, words.row)
+    lengths = np.bincount(words.row)[words.row] if len(words.row) else words.row
+    score = _BACKOFF ** (place == 0) * np.maximum(known[1], 0.5) / np.maximum(1, total - lengths)
+    backed_off = place == 0
+    for n in range(2, order + 1):
+        at = np.flatnonzero(place >= n - 1)
+        whole, before = known[n][at - n + 1], known[n - 1][at - n + 1]
+        score[at] = np.where(whole > 0, whole / np.maximum(1, np.maximum(before, whole)), _BACKOFF * score[at])
+        backed_off[at] = whole == 0
+    return np.log(score), backed_off
+
+
+def corpus_scores(docs: DataFrame, *, text: str = "text", order: int = 3) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_backed_off`` and ``score``.
 
     The score is the mean log of the words' scores. A word scores the share of
-    its word pair among all pairs with the same first word or, if no other
-    document has the pair, 0.4 times the word's share of all words. A
-    document's own words are taken out of the counts; a word that no other
-    document has counts as half a word. Null texts and texts without words
-    have no score. Rows that repeat a ``doc_id`` stay. Other columns are
-    ignored; an empty table gives an empty result.
+    the n-gram of ``order`` words that it ends among all with the same words
+    before it. If no other document has the n-gram, the next shorter one
+    counts, times 0.4 for each step, and at last the word's share of all words.
+    ``n_backed_off`` counts the words that needed such a step, and the first
+    word, which has none before it and takes one step too. A document's own
+    words are taken out of the counts; a word that no other document has
+    counts as half a word. Null texts and texts without words have no score.
+    Rows that repeat a ``doc_id`` stay. Other columns are ignored; an empty
+    table gives an empty result.
     """
-    size = docs.agg(F.count("*"), F.sum(word_count(F.col(text)))).first()
-    parts, total = size[0] // _DOCS_PER_BATCH + 1, size[1] or 0
-    batch = F.pmod(F.xxhash64("doc_id", F.lit("batch")), F.lit(parts)).cast("int")
-    placed = docs.select(batch.alias("batch"), F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
-
-    def ask(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        _, codes, counts = _grams(group["text"])
-        order, starts = _by_part(codes, parts)
-        codes, counts = codes[order], counts[order].astype(np.uint32)
-        spans = [(p, slice(starts[p], starts[p + 1])) for p in range(parts) if starts[p] < starts[p + 1]]
-        return pd.DataFrame({"part": [p for p, _ in spans], "batch": key[0], "grams": [_pack(codes[s]) for _, s in spans],
-                             "counts": [counts[s].tobytes() for _, s in spans]}, columns=["part", "batch", "grams", "counts"])
-
-    def answer(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        grams = [_unpack(g) for g in group["grams"]]
-        own = np.concatenate([np.frombuffer(c, np.uint32) for c in group["counts"]])
-        _, which = np.unique(np.concatenate(grams), return_inverse=True)
-        counted = np.bincount(which, own)[which].astype(np.uint64)
-        stops = np.cumsum([0, *map(len, grams)])
-        return pd.DataFrame({"batch": group["batch"], "part": key[0], "counts": [counted[a:b].tobytes() for a, b in zip(stops, stops[1:])]})
+    if order < 2:
+        raise ValueError("order must be at least 2")
+    docs = docs.select(exchange.whole_id("doc_id"), F.col(text).alias("text"))
+    total = docs.agg(F.sum(word_count(F.col("text")))).first()[0] or 0
+    parts = 2 * total // _KEYS_PER_PART + 1
+    placed = exchange.dealt(docs, exchange.text_bytes(docs), _BATCH_BYTES)
+    rounds = [(1, 2), *((n,) for n in range(3, order + 1))]
+
+    def ask_first(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        grams = Grams(tokens(group["text"], lower=True), rounds[0], {})
+        return exchange.asked(key[0], grams.keys, parts, _KEY_BYTES, grams.times)
+
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        if group["part"].iloc[0] < 0:
+            return group.rename(columns={"keys": "bits"})[["batch", "part", "bits"]]
+        keys = [exchange.unpacked(k, _KEY_BYTES) for k in group["keys"]]
+        own = np.concatenate([exchange.unpacked(n) for n in group["notes"]]).astype(np.int64)
+        _, which = np.unique(np.concatenate(keys), return_inverse=True)
+        others = np.bincount(which, own).astype(np.int64)[which] - own
+        return pd.DataFrame({"batch": group["batch"], "part": group["part"],
+                             "bits": [exchange.packed(c) for c in np.split(others, np.cumsum([len(k) for k in keys])[:-1])]})
+
+    def all_answers(answers: pd.DataFrame) -> np.ndarray:
+        """The counts of all rounds so far. A batch keeps earlier ones in a partition of its own, with a number below 0."""
+        found = [exchange.unpacked(counts) for counts in answers.sort_values("part")["bits"]]
+        return np.concatenate([np.empty(0, np.uint64), *found]).astype(np.int64)
+
+    def ask_more(done: int):
+        def ask(key: tuple, group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+            words, counts = tokens(group["text"], lower=True), all_answers(answers)
+            grams = Grams(words, rounds[done], counts_elsewhere(words, rounds[:done], counts))
+            own = pd.DataFrame([(-1 - key[0], key[0], exchange.packed(counts), b"")], columns=["part", "batch", "keys", "notes"])
+            return pd.concat([own, exchange.asked(key[0], grams.keys, parts, _KEY_BYTES, grams.times)])
+
+        return ask
 
     def score(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        words, codes, _ = _grams(group["text"])
-        order, _ = _by_part(codes, parts)
-        counts = np.zeros(len(codes))
-        if len(answers):
-            counts[order] = np.concatenate([np.frombuffer(c, np.uint64) for c in answers.sort_values("part")["counts"]])
-        rows = []
-        for doc_id, own in zip(group["doc_id"], words):
-            if not len(own):
-                rows.append((doc_id, 0, 0, None))
-                continue
-
-            def elsewhere(grams: np.ndarray) -> np.ndarray:
-                found, which, times = np.unique(grams, return_inverse=True, return_counts=True)
-                return (counts[np.searchsorted(codes, found)] - times)[which]
-
-            single, pair = elsewhere(own), np.r_[0, elsewhere(_pair_codes(own))] if len(own) > 1 else np.zeros(1)
-            known = pair > 0
-            first = np.r_[1, np.maximum(single[:-1], pair[1:])]
-            alone = _BACKOFF * np.maximum(single, 0.5) / max(1, total - len(own))
-            value = np.log(np.where(known, pair / np.maximum(first, 1), alone))
-            rows.append((doc_id, len(own), int((~known).sum()), float(value.mean())))
-        return pd.DataFrame(rows, columns=["doc_id", "n_words", "n_backed_off", "score"])
-
-    asked = placed.groupBy("batch").applyInPandas(ask, "part int, batch int, grams binary, counts binary")
-    answered = asked.groupBy("part").applyInPandas(answer, "batch int, part int, counts binary")
-    return placed.groupBy("batch").cogroup(answered.groupBy("batch")).applyInPandas(
-        score, "doc_id long, n_words long, n_backed_off long, score double")
+        words = tokens(group["text"], lower=True)
+        scores, backed_off = word_scores(words, order, counts_elsewhere(words, rounds, all_answers(answers)), total)
+        lengths = np.bincount(words.row, minlength=len(group))
+        means = np.bincount(words.row, scores, len(group)) / np.maximum(1, lengths)
+        return pd.DataFrame({"doc_id": group["doc_id"], "n_words": lengths, "n_backed_off": np.bincount(words.row, backed_off, len(group)).astype(np.int64),
+                             "score": pd.Series(means, group.index).where(lengths > 0)})
+
+    answers = placed.groupBy("batch").applyInPandas(ask_first, exchange.ASKED).groupBy("part").applyInPandas(count, exchange.ANSWERED)
+    for done in range(1, len(rounds)):
+        asked = placed.groupBy("batch").cogroup(answers.groupBy("batch")).applyInPandas(ask_more(done), exchange.ASKED)
+        answers = asked.groupBy("part").applyInPandas(count, exchange.ANSWERED)
+    scored = placed.groupBy("batch").cogroup(answers.groupBy("batch")).applyInPandas(score, "doc_id long, n_words long, n_backed_off long, score double")
+    return scored.select(exchange.id_or_null("doc_id"), "n_words", "n_backed_off", "score")

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 6 << 20
@@ -21,14 +21,27 @@ ASKED = "part long, batch long, keys binary, notes binary"
 ANSWERED = "batch long, part long, bits binary"
 
 
+_NO_ID = (1 << 63) - 1
+
+
+def whole_id(name: str) -> Column:
+    """An id column without nulls, which pandas would turn into rounded numbers; the greatest number stands for null."""
+    return F.coalesce(F.col(name).cast("long"), F.lit(_NO_ID)).alias(name)
+
+
+def id_or_null(name: str) -> Column:
+    """Undoes :func:`whole_id`."""
+    return F.nullif(F.col(name), F.lit(_NO_ID)).alias(name)
+
+
 def text_bytes(docs: DataFrame) -> int:
     """Size of all texts in the column ``text``, as UTF-8."""
     return int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
 
 
-def dealt(docs: DataFrame, total_bytes: int) -> DataFrame:
-    """``docs`` with a column ``batch``; a batch has about ``BATCH_BYTES`` of text, or one longer text."""
-    batches = total_bytes // BATCH_BYTES + 1
+def dealt(docs: DataFrame, total_bytes: int, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """``docs`` with a column ``batch``; a batch has about ``batch_bytes`` of text, or one longer text."""
+    batches = total_bytes // batch_bytes + 1
     return docs.withColumn("batch", F.pmod(F.xxhash64("doc_id", F.lit("batch")), F.lit(batches)))
 
 

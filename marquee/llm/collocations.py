@@ -22,7 +22,9 @@ from marquee.llm.tokens import Tokens, mixed, runs, tokens
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 NO_LANGUAGE = "und"
 
-_KEYS_PER_PART = 2 << 20
+_KEYS_PER_PART = 1 << 20
+#: A batch holds several n-grams per word in memory.
+_BATCH_BYTES = 4 << 20
 _KEY_BYTES = 6
 
 
@@ -78,10 +80,11 @@ def _grams(group: pd.DataFrame, longest: int) -> tuple[Tokens, np.ndarray, np.nd
     found = []
     for n in range(1, longest + 1):
         starts, keys = runs(words.codes, words.piece, n)
-        found.append((mixed(keys ^ (language[starts] + np.uint64(n))), starts, np.full(len(starts), n)))
-    keys, starts, lengths = (np.concatenate(x) for x in zip(*found))
-    keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
-    return words, keys, counts, starts[first], lengths[first]
+        keys, first, counts = np.unique(mixed(keys ^ (language[starts] + np.uint64(n))), return_index=True, return_counts=True)
+        found.append((keys, counts, starts[first], np.full(len(keys), n, np.int8)))
+    keys, counts, starts, lengths = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(keys)
+    return words, keys[order], counts[order], starts[order], lengths[order]
 
 
 def phrase_counts(docs: DataFrame, *, text: str = "text", lang: str = "lang", longest: int = 3, least: int = 10) -> DataFrame:
@@ -95,7 +98,7 @@ def phrase_counts(docs: DataFrame, *, text: str = "text", lang: str = "lang", lo
     total = exchange.text_bytes(docs)
     # a word and its space take about six bytes
     parts = longest * total // 6 // _KEYS_PER_PART + 1
-    placed = exchange.dealt(docs, total).drop("doc_id")
+    placed = exchange.dealt(docs, total, _BATCH_BYTES).drop("doc_id")
 
     def ask(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         _, keys, counts, _, _ = _grams(group, longest)

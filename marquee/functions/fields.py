@@ -23,7 +23,7 @@ UNICODE_SPACE = (
 
 # ``\z`` is the very end of the text; Java's ``$`` would also match before a
 # final line terminator.
-_INT_TEXT = r"^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*\z"
+_INT_TEXT = r"^\s*([+-]?[0-9]+)(?:\.[0-9]+)?\s*\z"
 _DECIMAL_TEXT = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*\z"
 _MILLIONS_TEXT = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?\z"
 

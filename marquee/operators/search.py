@@ -14,6 +14,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions.fields import decode_json_list, is_blank, like_pattern, strip_space
 from marquee.operators.credits import best_director
@@ -145,6 +146,37 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def rejected_requests(requests: DataFrame) -> DataFrame:
+    """One row per parameter for which a logged request is rejected, with the reason.
+
+    ``value`` is the parameter as logged. A year bound is ``missing``,
+    ``not_integer`` or ``out_of_range``; ``end_year`` is ``before_start`` when
+    both bounds are good by themselves. A term is ``empty``, a route
+    ``unknown``. Parameters that a route doesn't use are not judged.
+    """
+    asked_year = utc_year("asked_at", requests.sparkSession)
+
+    def good(name: str) -> Column:
+        return F.coalesce(year_bound(name).between(F.lit(MIN_YEAR), asked_year), F.lit(False))
+
+    def year_fault(name: str) -> Column:
+        number = strip_space(name).rlike(r"^[+-]?[0-9]+\z")
+        return F.when(F.col(name).isNull(), "missing").when(~number, "not_integer").when(~good(name), "out_of_range")
+
+    reversed_bounds = F.when(good("start_year") & good("end_year") & (year_bound("end_year") < year_bound("start_year")), "before_start")
+    judged = [
+        ("years", "start_year", year_fault("start_year")),
+        ("years", "end_year", F.coalesce(year_fault("end_year"), reversed_bounds)),
+        ("genre", "genre", F.when(is_blank("genre"), "empty")),
+        ("director", "director", F.when(is_blank("director"), "empty")),
+    ]
+    faults = [F.struct(F.lit(name).alias("parameter"), F.col(name).alias("value"), F.when(F.col("route") == route, fault).alias("reason"))
+              for route, name, fault in judged]
+    known = F.coalesce(F.col("route").isin("years", "genre", "director", "best_director"), F.lit(False))
+    faults.append(F.struct(F.lit("route").alias("parameter"), F.col("route").alias("value"), F.when(~known, "unknown").alias("reason")))
+    return requests.select("request_id", "route", F.inline(F.filter(F.array(*faults), lambda f: f["reason"].isNotNull())))
+
+
 def catalog_summary(catalog: DataFrame) -> dict[str, DataFrame]:
     """Small aggregates of the stored catalog that answer every kind of request.
 
@@ -378,6 +410,39 @@ def answer_with_summary(requests: DataFrame, summary: dict[str, DataFrame]) -> D
     )
 
 
+def _names(catalog: DataFrame) -> Column:
+    """The directors list of each row, decoded where it is stored as JSON text."""
+    listed = isinstance(catalog.schema["directors"].dataType, T.ArrayType)
+    return F.col("directors") if listed else decode_json_list("directors")
+
+
+def term_hits(terms: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``route``, ``term`` and ``hits`` of the lower-cased genre and director terms that match any catalog row."""
+    genres = catalog.where("genre is not null").groupBy(F.lower("genre").alias("g")).agg(F.count(F.lit(1)).alias("n"))
+    names = F.transform(F.filter(_names(catalog), lambda x: x.isNotNull()), lambda x: F.lower(x))
+    item_sets = catalog.select(F.array_distinct(names).alias("items")).where(F.size("items") > 0).groupBy("items").agg(F.count(F.lit(1)).alias("n"))
+    of = lambda route: terms.where(F.col("route") == route).select(F.col("term").alias("t")).distinct()
+    found = [_genre_hits(of("genre"), genres).withColumn("route", F.lit("genre")), _director_hits(of("director"), item_sets).withColumn("route", F.lit("director"))]
+    return found[0].unionByName(found[1]).select("route", F.col("t").alias("term"), "hits")
+
+
+def unmet_terms(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``route``, ``term`` and ``requests`` of the valid genre and director terms that match no catalog row.
+
+    Terms are lower-cased and keep their padding, since padding changes what a search finds.
+    """
+    asked = validate_requests(requests).where(F.col("valid") & F.col("route").isin("genre", "director"))
+    terms = asked.groupBy("route", F.lower(F.coalesce("genre", "director")).alias("term")).agg(F.count(F.lit(1)).alias("requests"))
+    return terms.join(term_hits(terms, catalog), ["route", "term"], "left_anti")
+
+
+def unmet_searches(requests: DataFrame, catalog: DataFrame, loaded: DataFrame) -> DataFrame:
+    """:func:`unmet_terms` with ``hits_after_load``, the rows of a later catalog that they match."""
+    terms = unmet_terms(requests, catalog)
+    found = term_hits(terms, loaded).withColumnRenamed("hits", "hits_after_load")
+    return terms.join(found, ["route", "term"], "left").na.fill(0, ["hits_after_load"])
+
+
 def answer_search_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Answer every logged request against the stored catalog in bulk."""
     return answer_with_summary(requests, catalog_summary(catalog))

@@ -16,7 +16,7 @@ _SPACE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}
 def _int_rule(x: str) -> str:
     """Integer rule: optional sign and digits, optional fraction cut off, NULL otherwise."""
     return (
-        f"TRY_CAST(CASE WHEN regexp_matches({x}, '^[ \\t\\n\\f\\r\\x{{0B}}]*[+-]?[0-9]+(\\.[0-9]*)?[ \\t\\n\\f\\r\\x{{0B}}]*$') "
+        f"TRY_CAST(CASE WHEN regexp_matches({x}, '^[ \\t\\n\\f\\r\\x{{0B}}]*[+-]?[0-9]+(\\.[0-9]+)?[ \\t\\n\\f\\r\\x{{0B}}]*$') "
         f"THEN regexp_extract({x}, '^[ \\t\\n\\f\\r\\x{{0B}}]*([+-]?[0-9]+)', 1) END AS INTEGER)"
     )
 
@@ -105,18 +105,26 @@ SELECT movies, year_from, year_to, genre, rating, plot, {_decode('stars')} AS st
 FROM stored_catalog
 """
 
-_TYPED = f"""
-SELECT drop_id, movies, {_year('year', 1)} AS year_from, {_year('year', 2)} AS year_to, genre,
+
+
+def _parsed(records: str, keep: str) -> str:
+    """Valid records parsed into catalog columns, after the columns ``keep``."""
+    return f"""
+SELECT {keep}, movies, {_year('year', 1)} AS year_from, {_year('year', 2)} AS year_to, genre,
        {_decimal_rule('rating')} AS rating, one_line AS plot,
        {_distinct_split(_STARS)} AS stars, {_distinct_split(_DIRECTORS)} AS directors,
        {_int_rule('votes')} AS votes, {_int_rule('runtime')} AS runtime, {_millions('gross')} AS gross
 FROM (SELECT *, stars AS s FROM (
     SELECT drop_id, id, movies, year, {_clean('genre')} AS genre, rating, {_clean('one_line')} AS one_line,
            {_clean('stars')} AS stars, votes, runtime, gross
-    FROM ({_VALID_ROWS})
-    QUALIFY row_number() OVER (PARTITION BY drop_id, movies ORDER BY id DESC, {_TIES}) = 1))
+    FROM ({records})))
 """
 
+
+_TYPED = _parsed(f"""
+SELECT * FROM ({_VALID_ROWS}) QUALIFY row_number() OVER (PARTITION BY drop_id, movies ORDER BY id DESC, {_TIES}) = 1
+""", "drop_id")
+
 CLEAN_CATALOG_SQL = _TYPED
 
 BEST_DIRECTOR_SQL = f"""
@@ -566,3 +574,129 @@ WHERE director IS NOT NULL GROUP BY director, decade
 """
 
 BY_JOB["director_decade_ratings"] = DIRECTOR_DECADE_RATINGS_SQL
+
+_VALUES = ("year_from", "year_to", "genre", "rating", "plot", "stars", "directors", "votes", "runtime", "gross")
+_PACKED = f"struct_pack({', '.join(f'{c} := {c}' for c in _VALUES)})"
+
+TITLE_HISTORY_SQL = f"""
+WITH steps AS (
+  SELECT movies, NULL::TIMESTAMPTZ AS landed, {_PACKED} AS v FROM ({_CONFORMED}) WHERE movies IS NOT NULL
+  UNION ALL
+  SELECT * FROM (
+    SELECT t.movies, d.landed_at AS landed, {_PACKED} AS v FROM ({_TYPED}) t JOIN listing_drops d USING (drop_id)
+    WHERE t.movies IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY t.movies, d.landed_at ORDER BY d.drop_id DESC) = 1)),
+marked AS (
+  SELECT *, lag(v) OVER w AS before, lag(landed) OVER w AS at_before,
+         count(*) FILTER (WHERE landed IS NULL) OVER (PARTITION BY movies) AS stored
+  FROM steps WINDOW w AS (PARTITION BY movies ORDER BY landed NULLS FIRST)),
+versions AS (SELECT movies, landed, v FROM marked
+             WHERE landed IS NULL OR before IS DISTINCT FROM v OR (at_before IS NULL AND stored > 1)),
+ended AS (SELECT a.movies, a.landed, a.v, (SELECT min(b.landed) FROM versions b WHERE b.movies = a.movies AND (a.landed IS NULL OR b.landed > a.landed)) AS until
+          FROM versions a)
+SELECT movies, landed AS valid_from, until AS valid_to, {", ".join(f"v.{c} AS {c}" for c in _VALUES)} FROM ended
+"""
+
+LOAD_HISTORY_SQL = f"""
+WITH loads AS (SELECT drop_id, landed_at, row_number() OVER (ORDER BY landed_at, drop_id) AS snapshot FROM listing_drops),
+steps AS (
+  SELECT 0 AS snapshot, movies, {_PACKED} AS v FROM ({_CONFORMED})
+  UNION ALL SELECT l.snapshot, t.movies, {_PACKED} AS v FROM ({_TYPED}) t JOIN loads l USING (drop_id)),
+marked AS (
+  SELECT *, lag(v) OVER w AS before, coalesce(lag(snapshot) OVER w, 0) = 0 AS is_first,
+         count(*) FILTER (WHERE snapshot = 0) OVER (PARTITION BY movies) AS stored
+  FROM steps WINDOW w AS (PARTITION BY movies ORDER BY snapshot)),
+effects AS (
+  SELECT snapshot,
+         count(*) FILTER (WHERE movies IS NOT NULL AND is_first AND stored = 0) AS inserted,
+         count(*) FILTER (WHERE movies IS NOT NULL AND (CASE WHEN is_first THEN stored > 1 OR (stored = 1 AND before IS DISTINCT FROM v)
+                                                             ELSE before IS DISTINCT FROM v END)) AS updated,
+         sum(CASE WHEN is_first THEN 1 - stored ELSE 0 END) AS added
+  FROM marked WHERE snapshot > 0 GROUP BY snapshot)
+SELECT l.snapshot, l.drop_id, max(l.landed_at) OVER (ORDER BY l.snapshot) AS latest_landing,
+       (SELECT count(*) FROM stored_catalog) + CAST(coalesce(sum(e.added) OVER (ORDER BY l.snapshot), 0) AS BIGINT) AS rows,
+       coalesce(e.inserted, 0) AS inserted, coalesce(e.updated, 0) AS updated
+FROM loads l LEFT JOIN effects e USING (snapshot)
+"""
+
+
+def _newest(column: str) -> str:
+    known = f"{column} IS NOT NULL" + (f" AND {column} <> ''" if column in ("movies", "genre", "plot") else "")
+    return (f"first({column} ORDER BY landed DESC NULLS LAST, drop_id DESC NULLS LAST, id DESC NULLS LAST, {column} DESC) "
+            f"FILTER (WHERE {known}) AS {column}")
+
+
+CONSOLIDATED_WORKS_SQL = f"""
+WITH known AS (
+  SELECT NULL::TIMESTAMPTZ AS landed, NULL::BIGINT AS drop_id, NULL::INTEGER AS id, c.* FROM ({_CONFORMED}) c
+  UNION ALL
+  SELECT d.landed_at, t.* FROM ({_parsed(_VALID_ROWS, "drop_id, id")}) t JOIN listing_drops d USING (drop_id))
+SELECT lower({_strip('movies')}) AS work, {_newest('movies')}, year_from,
+       {", ".join(_newest(c) for c in _VALUES if c != "year_from")}, count(*) AS records
+FROM known WHERE movies IS NOT NULL GROUP BY lower({_strip('movies')}), year_from
+"""
+
+VERIFIED_LOAD_SQL = f"""
+WITH passing AS (SELECT drop_id FROM ({DROP_MANIFEST_CHECK_SQL}) WHERE matches),
+incoming AS (
+  SELECT t.* EXCLUDE (drop_id) FROM ({_TYPED}) t JOIN listing_drops d USING (drop_id)
+  WHERE drop_id IN (SELECT drop_id FROM passing)
+  QUALIFY row_number() OVER (PARTITION BY t.movies ORDER BY d.landed_at DESC, d.drop_id DESC) = 1),
+stored AS ({_CONFORMED})
+SELECT * FROM stored s WHERE NOT EXISTS (SELECT 1 FROM incoming i WHERE i.movies IS NOT DISTINCT FROM s.movies)
+UNION ALL SELECT * FROM incoming
+"""
+
+STORE_EXPORT_SQL = f"""
+WITH incoming AS ({_INCOMING})
+SELECT * FROM stored_catalog s WHERE NOT EXISTS (SELECT 1 FROM incoming i WHERE i.movies IS NOT DISTINCT FROM s.movies)
+UNION ALL
+SELECT movies, year_from, year_to, genre, rating, plot, CAST(to_json(stars) AS VARCHAR), CAST(to_json(directors) AS VARCHAR),
+       votes, CAST(runtime AS VARCHAR), gross
+FROM incoming
+"""
+
+
+def _year_fault(name: str) -> str:
+    return (f"CASE WHEN {name} IS NULL THEN 'missing' WHEN NOT regexp_matches({_strip(name)}, '^[+-]?[0-9]+$') THEN 'not_integer' "
+            f"WHEN NOT coalesce({_year_value(name)} BETWEEN 1800 AND year(asked_at AT TIME ZONE 'UTC'), false) THEN 'out_of_range' END")
+
+
+REJECTED_REQUESTS_SQL = f"""
+WITH years AS (SELECT *, {_year_fault('start_year')} AS f, {_year_fault('end_year')} AS t FROM search_requests WHERE route = 'years')
+SELECT request_id, route, 'start_year' AS parameter, start_year AS value, f AS reason FROM years WHERE f IS NOT NULL
+UNION ALL SELECT request_id, route, 'end_year', end_year, t FROM years WHERE t IS NOT NULL
+UNION ALL SELECT request_id, route, 'end_year', end_year, 'before_start' FROM years
+  WHERE f IS NULL AND t IS NULL AND {_year_value('end_year')} < {_year_value('start_year')}
+UNION ALL SELECT request_id, route, 'genre', genre, 'empty' FROM search_requests
+  WHERE route = 'genre' AND (genre IS NULL OR regexp_matches(genre, '^{_SPACE}*$'))
+UNION ALL SELECT request_id, route, 'director', director, 'empty' FROM search_requests
+  WHERE route = 'director' AND (director IS NULL OR regexp_matches(director, '^{_SPACE}*$'))
+UNION ALL SELECT request_id, route, 'route', route, 'unknown' FROM search_requests
+  WHERE route NOT IN ('years', 'genre', 'director', 'best_director')
+"""
+
+
+def _finds(names: str) -> str:
+    """Whether a term (t.route, t.term) matches a row c whose lists of names are ``names``."""
+    pattern = "replace(t.term, '\\', '\\\\')"
+    return (f"CASE t.route WHEN 'genre' THEN coalesce(lower(c.genre) LIKE '%' || {pattern} || '%' ESCAPE '\\', false) "
+            f"ELSE coalesce(len(list_filter({names}, lambda x: lower(x) LIKE {pattern} ESCAPE '\\')) > 0, false) END")
+
+
+UNMET_SEARCHES_SQL = f"""
+WITH terms AS (SELECT route, lower(coalesce(genre, director)) AS term, count(*) AS requests FROM (
+    SELECT route, CASE WHEN route = 'genre' THEN genre END AS genre, CASE WHEN route = 'director' THEN director END AS director
+    FROM ({_VALIDATED}) WHERE valid AND route IN ('genre', 'director')) GROUP BY 1, 2),
+stored AS ({_DECODED}), loaded AS ({LOAD_CATALOG_SQL}),
+unmet AS (SELECT t.* FROM terms t WHERE NOT EXISTS (SELECT 1 FROM stored c WHERE {_finds('c.dl')}))
+SELECT t.route, t.term, t.requests, (SELECT count(*) FROM loaded c WHERE {_finds('c.directors')}) AS hits_after_load FROM unmet t
+"""
+
+BY_JOB.update({
+    "title_history": TITLE_HISTORY_SQL,
+    "consolidated_works": CONSOLIDATED_WORKS_SQL,
+    "rejected_requests": REJECTED_REQUESTS_SQL,
+    "unmet_searches": UNMET_SEARCHES_SQL,
+})
+BY_FILE_JOB.update({"load_history": LOAD_HISTORY_SQL, "verified_load": VERIFIED_LOAD_SQL, "store_export": STORE_EXPORT_SQL})

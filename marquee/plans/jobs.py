@@ -25,7 +25,7 @@ from marquee.functions.fields import (
     stars_segment,
     year_span as span_of,
 )
-from marquee.operators import audit, credits, search, sketches
+from marquee.operators import audit, connections, credits, search, sketches
 from marquee.operators.columns import (
     apply_column_spec as apply_spec,
     cast_columns as cast_to,
@@ -37,7 +37,7 @@ from marquee.operators.columns import (
     rename_columns as rename,
     upsert_by_key as upsert,
 )
-from marquee.plans import listing
+from marquee.plans import history, listing, works
 from marquee.plans.load import load_tables
 
 
@@ -72,6 +72,10 @@ def _cleaned_stars(spark, d) -> DataFrame:
     return _spread_rows(spark, d).select("drop_id", "row_no", clean_text("stars").alias("stars"))
 
 
+def _requests(spark, d):
+    return table(spark, d, "search_requests")
+
+
 # Column cleaning
 
 
@@ -268,7 +272,7 @@ def sql_query(spark: SparkSession, d: str, one: bool = False) -> DataFrame:
 
 def validate_requests(spark: SparkSession, d: str) -> DataFrame:
     """Each logged request marked valid or not."""
-    return search.validate_requests(table(spark, d, "search_requests")).select("request_id", "route", "valid")
+    return search.validate_requests(_requests(spark, d)).select("request_id", "route", "valid")
 
 
 def answer_search_requests(spark: SparkSession, d: str) -> DataFrame:
@@ -400,3 +404,31 @@ def drop_landing_delays(spark: SparkSession, d: str) -> DataFrame:
 def title_rating_drift(spark: SparkSession, d: str) -> DataFrame:
     """Titles listed with several different ratings across all records."""
     return audit.title_rating_drift(_rows(spark, d))
+
+
+def rejected_requests(spark: SparkSession, d: str) -> DataFrame:
+    """Every parameter at fault in a rejected search request, with the reason."""
+    return search.rejected_requests(_requests(spark, d))
+
+
+def unmet_searches(spark: SparkSession, d: str) -> DataFrame:
+    """Genres and directors searched for in vain, and what they would find after every load."""
+    return search.unmet_searches(_requests(spark, d), _stored(spark, d), load_catalog_tables(spark, d))
+
+
+# Histories and connections
+
+
+def title_history(spark: SparkSession, d: str) -> DataFrame:
+    """Every version of each title, with the time span in which it was current."""
+    return history.title_history(_rows(spark, d), _drops(spark, d), _stored(spark, d))
+
+
+def consolidated_works(spark: SparkSession, d: str) -> DataFrame:
+    """One record per work, with the newest known value of every column."""
+    return works.consolidated_works(_spread_rows(spark, d), _drops(spark, d), _stored(spark, d))
+
+
+def credit_distances(spark: SparkSession, d: str, name: str = "Oribel Tansworth") -> DataFrame:
+    """How many shared titles separate everybody from one person."""
+    return connections.credit_distances(_decoded(spark, d), name)

@@ -119,6 +119,6 @@ def latest_record_per_title(records: DataFrame) -> DataFrame:
     )
 
 
-def incoming_catalog_rows(records: DataFrame) -> DataFrame:
-    """Catalog rows, unique by title, that a combined load of these records applies."""
-    return typed_rows(clean_free_text(latest_record_per_title(records)))
+def incoming_catalog_rows(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Catalog rows, unique by title, that a combined load of these records applies, with the columns ``keep``."""
+    return typed_rows(clean_free_text(latest_record_per_title(records)), keep)

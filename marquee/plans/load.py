@@ -16,10 +16,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.fields import list_to_json
+from marquee.operators.audit import drop_manifest_check, quarantine_listing_rows
 from marquee.operators.columns import conform_schema, upsert_by_key
 from marquee.plans.listing import incoming_catalog_rows, with_landing
-from marquee.sources.csv import landed_files, read_listing_files
-from marquee.sources.store import CatalogStore, Snapshot, StaleBase, landed_through
+from marquee.schema import CATALOG_COLUMNS, STORED_SCHEMA
+from marquee.sources.csv import read_listing_files
+from marquee.sources.store import ORIGIN, CatalogStore, SnapshotFolder, StaleBase
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -40,30 +43,47 @@ def apply_records(base: DataFrame, records: DataFrame) -> DataFrame:
     return upsert_by_key(base, incoming, "movies")
 
 
-def commit_records(store: CatalogStore, records: DataFrame, landed: datetime | None = None, skip_unchanged: bool = False, **meta) -> Snapshot:
-    """Apply listing records (with ``landed_at``) to the store's current catalog as a new snapshot.
+def merge_by_landing(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge rows by title, each title taking the row of the file that landed last.
 
-    Only the buckets the incoming titles fall in are read, merged and
-    rewritten; the new snapshot takes every other bucket over unchanged, so
-    a small load or micro-batch does not rewrite the whole catalog. If another
-    writer commits meanwhile, the records are merged again with its snapshot.
-    ``landed`` is the latest landing time among the records; the snapshot
-    records the later of it and the base's. With ``skip_unchanged`` a load
-    that changes no row commits nothing. Other arguments go to
-    ``CatalogStore.commit``.
+    Both frames have the catalog columns and ``ORIGIN``; incoming titles are
+    unique. Stored rows without origin are older than all files. A file that
+    was loaded before replaces its own rows, so neither the order of loads nor
+    a repeated one matters. Only titles and origins are compared with the
+    stored rows, and every join has a side no larger than ``incoming``.
     """
-    incoming = incoming_catalog_rows(records).persist()
+    keys = incoming.select(F.col("movies").alias("_title"), F.struct(*ORIGIN).alias("_origin"))
+    same_title = F.col("movies").eqNullSafe(F.col("_title"))
+    newer = F.col("landed_at").isNotNull() & (F.struct(*ORIGIN) > F.col("_origin"))
+    held = stored.select("movies", *ORIGIN).join(keys, same_title & newer, "left_semi").select(F.col("movies").alias("_title"))
+    kept = stored.join(keys, same_title & ~newer, "left_anti")
+    return kept.unionByName(incoming.join(held, same_title, "left_anti").select(*stored.columns))
+
+
+def changes_nothing(before: DataFrame, after: DataFrame, titles: DataFrame) -> bool:
+    """Whether the rows of these titles are the same in two catalogs, repeated rows included."""
+    keys = titles.select(F.col("movies").alias("_title"))
+    old, new = (x.join(keys, F.col("movies").eqNullSafe(F.col("_title")), "left_semi") for x in (before, after))
+    return new.exceptAll(old).isEmpty() and old.exceptAll(new).isEmpty()
+
+
+def commit_records(store: CatalogStore, records: DataFrame, skip_unchanged: bool = False) -> int:
+    """Apply listing records (with ``landed_at``) to the store's newest snapshot and commit the next one.
+
+    If another writer commits meanwhile, the records are merged again with
+    its snapshot. With ``skip_unchanged`` a load that changes no row commits
+    nothing. Returns the number of the newest snapshot.
+    """
+    incoming = incoming_catalog_rows(records, keep=tuple(ORIGIN)).persist()
     try:
         while True:
-            base = store.current()
-            touched = store.touched_buckets(incoming, base)
-            before = store.read(base, buckets=touched)
-            merged = upsert_by_key(before, incoming, "movies")
-            if skip_unchanged and merged.exceptAll(before).isEmpty():
+            base = store.create_if_absent()
+            before = store.read_with_origin(base)
+            merged = merge_by_landing(before, incoming)
+            if skip_unchanged and changes_nothing(before, merged, incoming):
                 return base
-            times = [t for t in (landed, landed_through(base)) if t is not None]
             try:
-                return store.commit(merged, base=base, buckets=touched, landed_through=max(times, default=None), **meta)
+                return store.commit(merged, base)
             except StaleBase:
                 continue
     finally:
@@ -98,21 +118,43 @@ def load_catalog(spark: SparkSession, landing_dir: str, catalog_dir: str, landed
     no row differs.
     """
     store = store or CatalogStore(spark, catalog_dir)
-    store.create_if_absent()
-    times = [t for _, t in landed_files(spark, landing_dir)
-             if landed_before is None or t < as_utc(landed_before)]
-    snapshot = commit_records(store, landing_records(spark, landing_dir, landed_before),
-                              landed=max(times, default=None), skip_unchanged=skip_unchanged)
-    return store.read(snapshot)
+    return store.read(commit_records(store, landing_records(spark, landing_dir, landed_before), skip_unchanged))
 
 
 def catalog_as_of(spark: SparkSession, landing_dir: str, catalog_dir: str, moment: datetime) -> DataFrame:
     """The catalog as it stood after the loads of files that landed before ``moment``.
 
-    Starts from the newest snapshot that covers only earlier loads and
+    Starts from the newest snapshot without a row that landed later and
     applies the files landed before ``moment``; reapplying files the snapshot
     already holds changes nothing.
     """
-    store = CatalogStore(spark, catalog_dir)
-    base = store.read_as_of(as_utc(moment))
-    return apply_records(base, landing_records(spark, landing_dir, moment))
+    base = CatalogStore(spark, catalog_dir).read_as_of(as_utc(moment))
+    incoming = incoming_catalog_rows(landing_records(spark, landing_dir, moment), keep=tuple(ORIGIN))
+    return merge_by_landing(base, incoming).select(*CATALOG_COLUMNS)
+
+
+def load_verified(store: CatalogStore, rows: DataFrame, drops: DataFrame, apart_dir: str) -> DataFrame:
+    """Load only delivered files whose declared record count holds, and return the new catalog.
+
+    Every file is checked before anything is loaded. Files that fail, or
+    declare no count, are held back whole: ``apart_dir/held`` lists them with
+    declared and actual counts. ``apart_dir/unusable`` has all records without
+    a valid id, with the reason.
+    """
+    checked = drops.join(drop_manifest_check(drops, rows), "drop_id").select("drop_id", "landed_at", "file_name", drops["declared_rows"], "actual_rows", "matches")
+    checked.where(~F.col("matches")).drop("matches").write.parquet(f"{apart_dir}/held")
+    quarantine_listing_rows(rows).write.parquet(f"{apart_dir}/unusable")
+    return store.read(commit_records(store, with_landing(rows, checked.where("matches"))))
+
+
+def export_to_old_layout(rows: DataFrame, drops: DataFrame, stored: DataFrame, published: SnapshotFolder) -> DataFrame:
+    """Publish the catalog after all loads in the old store's layout, and return it as published.
+
+    Rows of titles that no file carries stay exactly as stored. The table is
+    written as a whole; readers take the newest complete one, so a failed
+    export leaves the one before readable.
+    """
+    loaded = incoming_catalog_rows(with_landing(rows, drops)).withColumns({
+        "stars": list_to_json("stars"), "directors": list_to_json("directors"), "runtime": F.col("runtime").cast("string")})
+    number = published.write(upsert_by_key(stored.select(*CATALOG_COLUMNS), loaded, "movies"))
+    return published.spark.read.schema(STORED_SCHEMA).parquet(published.path(number))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.functions.fields import to_int
 from marquee.plans.listing import is_header
 from marquee.sources.csv import stream_listing_files
-from marquee.sources.store import BatchOutput, stream_id
+from marquee.sources.store import read_batches, write_batch
 
 AUDIT_SCHEMA = "drop_id BIGINT, records BIGINT, kept BIGINT, rejected BIGINT, titles BIGINT"
 
@@ -41,18 +41,13 @@ def start_drop_audit(
     """Stream listing files and append each file's counts to ``audit_dir``.
 
     A file is read whole within one micro-batch, so its counts are final when
-    the batch ends. Each batch writes its own ``batch_id=N`` folder once, so a
-    replayed batch adds nothing, and the checkpoint makes sure a restart
-    neither skips nor recounts a file.
+    the batch ends. Each batch writes its own partition ``batch_id=N``, which a
+    replay replaces, and the checkpoint makes sure a restart neither skips nor
+    recounts a file.
     """
     records = stream_listing_files(spark, landing_dir)
-    output = BatchOutput(spark, audit_dir)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        output.claim(stream_id(spark, checkpoint_dir))
-        output.write(drop_audit(batch), batch_id)
-
-    writer = records.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    writer = records.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+        lambda batch, batch_id: write_batch(drop_audit(batch), audit_dir, batch_id))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=f"{interval_seconds} seconds"
     )
@@ -61,4 +56,4 @@ def start_drop_audit(
 
 def read_drop_audit(spark: SparkSession, audit_dir: str) -> DataFrame:
     """Counts written by the audit stream, one row per file."""
-    return BatchOutput(spark, audit_dir).read(AUDIT_SCHEMA)
+    return read_batches(spark, audit_dir, AUDIT_SCHEMA)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.search import answer_with_summary, catalog_summary
 from marquee.plans.answers import quarantine_requests
-from marquee.sources.store import BatchOutput, stream_id
+from marquee.sources.store import read_batches, write_batch
 
 ANSWER_SCHEMA = "request_id BIGINT, status INT, hits BIGINT, best_director STRING, avg_rating DOUBLE"
 
@@ -39,21 +39,16 @@ def start_answer_stream(
     ``requests`` is a streaming DataFrame. The catalog summary is built once,
     under the checkpoint folder. Each micro-batch writes its answers to
     ``out_dir/answers/batch_id=N`` and its rejected requests to
-    ``out_dir/rejected/batch_id=N`` once; a replay finds them committed and
-    writes nothing, so every request is answered exactly once across stops
-    and restarts.
+    ``out_dir/rejected/batch_id=N``; a replay replaces them, so every request
+    is answered exactly once across stops and restarts.
     """
     summary = materialize_summary(spark, catalog, f"{checkpoint_dir}/catalog_summary")
 
-    answers, rejected = BatchOutput(spark, f"{out_dir}/answers"), BatchOutput(spark, f"{out_dir}/rejected")
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        for output in (answers, rejected):
-            output.claim(stream_id(spark, f"{checkpoint_dir}/stream"))
         batch = batch.persist()
         try:
-            answers.write(answer_with_summary(batch, summary), batch_id)
-            rejected.write(quarantine_requests(batch), batch_id)
+            write_batch(answer_with_summary(batch, summary), f"{out_dir}/answers", batch_id)
+            write_batch(quarantine_requests(batch), f"{out_dir}/rejected", batch_id)
         finally:
             batch.unpersist()
 
@@ -66,4 +61,4 @@ def start_answer_stream(
 
 def read_answers(spark: SparkSession, out_dir: str) -> DataFrame:
     """Answers written by the request stream."""
-    return BatchOutput(spark, f"{out_dir}/answers").read(ANSWER_SCHEMA)
+    return read_batches(spark, f"{out_dir}/answers", ANSWER_SCHEMA)

@@ -35,7 +35,7 @@ def evaluate(spark, values, expr):
 def int_rule(text):
     if text is None:
         return None
-    match = re.fullmatch(f"[{ASCII_SPACE}]*([+-]?[0-9]+)(\\.[0-9]*)?[{ASCII_SPACE}]*", text)
+    match = re.fullmatch(f"[{ASCII_SPACE}]*([+-]?[0-9]+)(\\.[0-9]+)?[{ASCII_SPACE}]*", text)
     if not match:
         return None
     value = int(match.group(1))

@@ -16,7 +16,7 @@ from marquee.plans.listing import clean_catalog
 from marquee.plans.load import catalog_as_of, commit_records, load_catalog, load_tables
 from marquee.schema import CATALOG_SCHEMA
 from marquee.sources.csv import read_listing_files
-from marquee.sources.store import BatchOutput, CatalogStore
+from marquee.sources.store import CatalogStore, read_batches, write_batch
 from marquee.streaming.refresh import refresh_batch, scheduled_refresh, start_stream_refresh
 
 T0 = 1_700_000_000
@@ -86,41 +86,16 @@ def test_failed_write_leaves_previous_snapshot(spark, scratch):
     )
     with pytest.raises(Exception):
         store.commit(broken)
-    assert store.current().number == good.number
+    assert store.current() == good and store.committed() == [good]
     assert store.read().count() == 0
-    assert len(store.snapshots()) == 2 and not store.snapshots()[-1].committed
-
-
-def test_crash_before_metadata_leaves_previous_snapshot(spark, scratch, monkeypatch):
-    def rows(*names):
-        return spark.createDataFrame([(n,) for n in names], "movies STRING").select(
-            "movies", *[F.lit(None).cast(f.dataType).alias(f.name) for f in CATALOG_SCHEMA.fields[1:]])
-
-    store = CatalogStore(spark, f"{scratch}/catalog", buckets=4)
-    good = store.commit(rows("A", "B"))
-    write_text = store._write_text
-
-    def lose_metadata(text, *parts, **kwargs):
-        if parts[0] == "_meta":
-            raise OSError("executor lost")
-        return write_text(text, *parts, **kwargs)
-
-    monkeypatch.setattr(store, "_write_text", lose_metadata)
-    with pytest.raises(OSError):
-        store.commit(rows("C"), base=good, buckets=[0, 1, 2, 3])
-    monkeypatch.undo()
-    assert os.path.exists(f"{scratch}/catalog/snapshot-000001/_SUCCESS")
-    again = CatalogStore(spark, f"{scratch}/catalog")
-    assert again.current().number == good.number
-    assert sorted(r.movies for r in again.read().collect()) == ["A", "B"]
-    assert again.commit(again.read()).number == 2
+    assert store.commit(store.read()) == good + 2
 
 
 def test_create_if_absent_keeps_existing_rows(spark, scratch):
     store = CatalogStore(spark, f"{scratch}/catalog")
     first = store.create_if_absent()
     assert store.read().schema == CATALOG_SCHEMA and store.read().count() == 0
-    assert store.create_if_absent().number == first.number
+    assert store.create_if_absent() == first
 
 
 def test_catalog_as_of_before_every_landing_is_the_base(spark, scratch):
@@ -141,51 +116,11 @@ def test_prune_removes_only_old_snapshots_it_wrote(spark, scratch):
     for _ in range(4):
         load_catalog(spark, landing, root, store=store)
     store.prune(keep=2)
-    committed = store.committed()
-    assert [s.number for s in committed] == [3, 4]
+    assert store.committed() == [3, 4] and not os.path.exists(f"{root}/snapshot-000002")
+    assert CatalogStore(spark, root).prune(keep=1) == [f"{root}/snapshot-000003"] and store.committed() == [3, 4]
     assert store.read().count() == 1
 
 
-def test_micro_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
-    landing, later, root = f"{scratch}/landing", f"{scratch}/later", f"{scratch}/catalog"
-    write_drop(landing, 1, T0, [record(str(i), f"T{i}", "5.0") for i in range(40)])
-    store = CatalogStore(spark, root, buckets=16)
-    load_catalog(spark, landing, root, store=store)
-    first = store.current()
-    write_drop(later, 2, T0 + 60, [record("1", "T7", "9.0"), record("2", "New", "4.0")])
-    refresh_batch(store, read_listing_files(spark, later), 0)
-    second = store.current()
-    rewritten = {b for b, n in second.meta["buckets"].items() if n == second.number}
-    assert 1 <= len(rewritten) <= 2
-    assert {b for b, n in second.meta["buckets"].items() if n == first.number} == set(first.meta["buckets"]) - rewritten
-    assert {p.name for p in os.scandir(second.path) if p.is_dir()} == {f"bucket={b}" for b in rewritten}
-
-    write_drop(landing, 2, T0 + 60, [record("1", "T7", "9.0"), record("2", "New", "4.0")])
-    whole = CatalogStore(spark, f"{scratch}/whole", buckets=1)
-    load_catalog(spark, landing, f"{scratch}/whole", store=whole)
-    assertDataFrameEqual(store.read(), whole.read())
-    assert titles(store.read())["T7"].rating == 9.0 and store.read().count() == 41
-
-
-def test_prune_keeps_bucket_folders_that_kept_snapshots_use(spark, scratch):
-    landing, later, root = f"{scratch}/landing", f"{scratch}/later", f"{scratch}/catalog"
-    write_drop(landing, 1, T0, [record(str(i), f"T{i}") for i in range(30)])
-    store = CatalogStore(spark, root, buckets=8)
-    load_catalog(spark, landing, root, store=store)
-    write_drop(later, 2, T0 + 60, [record("1", "T3", "8.0")])
-    refresh_batch(store, read_listing_files(spark, later), 0)
-    before = store.read().collect()
-    kept_from_first = {b for b, n in store.current().meta["buckets"].items() if n == 1}
-    assert len(kept_from_first) == len(store.current().meta["buckets"]) - 1
-    store.prune(keep=1)
-    assert [s.number for s in store.snapshots()] == [2]
-    assert not os.path.exists(f"{root}/snapshot-000000")
-    left = {p.name for p in os.scandir(f"{root}/snapshot-000001") if p.is_dir()}
-    assert left == {f"bucket={b}" for b in kept_from_first}
-    assertDataFrameEqual(store.read(), before)
-    assert CatalogStore(spark, root).current().number == 2
-
-
 def test_stream_refresh_orders_files_and_survives_restart(spark, scratch):
     landing, catalog, checkpoint = f"{scratch}/landing", f"{scratch}/catalog", f"{scratch}/checkpoint"
     write_drop(landing, 1, T0, [record("9", "A", "9.0"), record("1", "B", "1.0")])
@@ -199,18 +134,6 @@ def test_stream_refresh_orders_files_and_survives_restart(spark, scratch):
     assert {k: v.rating for k, v in out.items()} == {k: v.rating for k, v in batch_load.items()}
 
 
-def test_replayed_micro_batch_changes_nothing(spark, scratch):
-    landing = f"{scratch}/landing"
-    write_drop(landing, 1, T0, [record("1", "A")])
-    store = CatalogStore(spark, f"{scratch}/catalog")
-    store.create_if_absent()
-    batch = read_listing_files(spark, landing)
-    refresh_batch(store, batch, 0)
-    after = store.current().number
-    refresh_batch(store, batch, 0)
-    assert store.current().number == after
-
-
 def test_scheduled_refresh_skips_unchanged_folder_and_follows_edits(spark, scratch):
     landing, catalog = f"{scratch}/landing", f"{scratch}/catalog"
     write_drop(landing, 1, T0, [record("1", "A", "3.0")])
@@ -286,7 +209,7 @@ def test_loading_an_older_folder_keeps_the_later_landing_time(spark, scratch):
 def test_loads_of_two_writers_both_survive(spark, scratch, monkeypatch):
     write_drop(f"{scratch}/a", 1, T0, [record("1", "Glass Harbour")])
     write_drop(f"{scratch}/b", 2, T0, [record("1", "Tin Orchard")])
-    first, second = (CatalogStore(spark, f"{scratch}/catalog", buckets=2) for _ in range(2))
+    first, second = (CatalogStore(spark, f"{scratch}/catalog") for _ in range(2))
     first.create_if_absent()
     commit, waiting = first.commit, [True]
 
@@ -300,27 +223,45 @@ def test_loads_of_two_writers_both_survive(spark, scratch, monkeypatch):
     assert set(titles(first.read())) == {"Glass Harbour", "Tin Orchard"}
 
 
-def test_prune_removes_a_folder_once_its_last_bucket_is_unused(spark, scratch):
-    landing, later, root = f"{scratch}/landing", f"{scratch}/later", f"{scratch}/catalog"
-    write_drop(landing, 1, T0, [record(str(i), f"T{i}") for i in range(20)])
-    store = CatalogStore(spark, root, buckets=4)
-    load_catalog(spark, landing, root, store=store)
-    write_drop(later, 2, T0 + 60, [record("1", "T3", "8.0")])
-    refresh_batch(store, read_listing_files(spark, later), 0)
-    store.prune(keep=1)
-    assert os.path.exists(f"{root}/snapshot-000001")
-    load_catalog(spark, landing, root, store=store)
-    store.prune(keep=1)
-    assert [p.name for p in os.scandir(root) if p.name.startswith("snapshot")] == ["snapshot-000003"]
-
-
-def test_half_finished_batch_is_written_once_and_streams_keep_their_folder(spark, scratch):
-    output = BatchOutput(spark, f"{scratch}/out")
-    rows = spark.range(3)
-    output.claim("one")
-    rows.write.parquet(f"{scratch}/out/batch_id=0/attempt-lost")
-    output.write(rows, 0)
-    output.write(rows, 0)
-    assert sorted(r.id for r in output.read("id long").collect()) == [0, 1, 2]
-    with pytest.raises(ValueError):
-        BatchOutput(spark, f"{scratch}/out").claim("two")
+def test_folder_without_success_file_is_never_read(spark, scratch):
+    store = CatalogStore(spark, f"{scratch}/catalog")
+    good = store.create_if_absent()
+    unfinished = store.read_with_origin().write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished.parquet(store.path(good + 1))
+    assert store.current() == good
+    assert store.commit(store.read()) == good + 2
+
+
+def test_replayed_micro_batch_changes_nothing_even_after_a_newer_load(spark, scratch):
+    old, new = f"{scratch}/old", f"{scratch}/new"
+    write_drop(old, 1, T0, [record("1", "Glass Harbour", "1.0"), record("2", "Tin Orchard", "5.0")])
+    write_drop(new, 2, T0 + 60, [record("1", "Glass Harbour", "2.0")])
+    store = CatalogStore(spark, f"{scratch}/catalog")
+    batch = read_listing_files(spark, old)
+    refresh_batch(store, batch)
+    after = store.current()
+    refresh_batch(store, batch)
+    assert store.current() == after
+    load_catalog(spark, new, store.root)
+    refresh_batch(store, batch)
+    assert {k: v.rating for k, v in titles(store.read()).items()} == {"Glass Harbour": 2.0, "Tin Orchard": 5.0}
+
+
+def test_refresh_and_load_agree_on_repeated_stored_rows(spark, scratch):
+    landing = f"{scratch}/landing"
+    write_drop(landing, 1, T0, [record("1", "Glass Harbour"), record("2", None)])
+    results = []
+    for name, run in (("load", load_catalog), ("refresh", lambda *a: scheduled_refresh(*a, interval_seconds=0, max_runs=1))):
+        load_catalog(spark, landing, f"{scratch}/{name}-seed")
+        rows = CatalogStore(spark, f"{scratch}/{name}-seed").read()
+        extra = rows.where("movies is null").withColumn("votes", F.lit(3))
+        CatalogStore(spark, f"{scratch}/{name}").commit(rows.union(rows).union(extra))
+        results.append(run(spark, landing, f"{scratch}/{name}"))
+    assert results[0].count() == 2
+    assertDataFrameEqual(*results)
+
+
+def test_replayed_batch_replaces_its_own_output(spark, scratch):
+    for batch, rows in ((0, 3), (1, 2), (0, 3)):
+        write_batch(spark.range(rows), f"{scratch}/out", batch)
+    assert sorted(r.id for r in read_batches(spark, f"{scratch}/out", "id long").collect()) == [0, 0, 1, 1, 2]

@@ -37,7 +37,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; fold 0 of 5 is held out of training."""
     docs = _table(spark, tables_dir, "documents")
     labels = _table(spark, tables_dir, "labels").where(_part(5) != 0).select("doc_id", "toxic")
-    model = toxicity.learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(docs, labels)
     return docs.select("doc_id", (_part(5) == 0).alias("held_out"), toxicity.toxicity_of(F.col("text"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
 

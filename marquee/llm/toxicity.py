@@ -159,11 +159,16 @@ def fit(toxic: list[str], ordinary: list[str], *, least_share: float = 0.008, si
     return model
 
 
-def learn_toxicity(labelled: DataFrame, *, text: str = "text", label: str = "toxic", key: str = "doc_id",
+def learn_toxicity(docs: DataFrame, labels: DataFrame, *, text: str = "text", label: str = "toxic", key: str = "doc_id",
                    docs_per_class: int = 3000) -> ToxicityModel:
-    """Fit on about ``docs_per_class`` rows labelled 1 and as many labelled 0; rows with a null text or label are left out."""
-    rows = labelled.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(label).cast("int").alias("l")).where("t is not null")
-    found = sample_per_class(rows, "l", "k", docs_per_class).collect()
+    """Fit on about ``docs_per_class`` documents labelled 1 and as many labelled 0.
+
+    They are picked among the labels, so only their texts are moved. Null
+    labels and texts are left out.
+    """
+    rows = labels.select(F.col(key).alias("k"), F.col(label).cast("int").alias("l"))
+    picked = F.broadcast(sample_per_class(rows, "l", "k", docs_per_class))
+    found = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).where("t is not null").join(picked, "k").collect()
     return fit([r["t"] for r in found if r["l"] == 1], [r["t"] for r in found if r["l"] == 0])
 
 

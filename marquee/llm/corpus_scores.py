@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,15 @@ _KEY_BYTES = 6
 _BATCH_BYTES = 4 << 20
 
 
+def _squeezed(counts: np.ndarray) -> bytes:
+    """Counts, most of which are 0, in few bytes."""
+    return zstandard.compress(exchange.packed(counts), 1)
+
+
+def _counts(squeezed: bytes) -> np.ndarray:
+    return exchange.unpacked(zstandard.decompress(squeezed))
+
+
 class Grams:
     """The n-grams of some texts that are looked up together."""
 
@@ -108,18 +118,18 @@ def corpus_scores(docs: DataFrame, *, text: str = "text", order: int = 3) -> Dat
         _, which = np.unique(np.concatenate(keys), return_inverse=True)
         others = np.bincount(which, own).astype(np.int64)[which] - own
         return pd.DataFrame({"batch": group["batch"], "part": group["part"],
-                             "bits": [exchange.packed(c) for c in np.split(others, np.cumsum([len(k) for k in keys])[:-1])]})
+                             "bits": [_squeezed(c) for c in np.split(others, np.cumsum([len(k) for k in keys])[:-1])]})
 
     def all_answers(answers: pd.DataFrame) -> np.ndarray:
         """The counts of all rounds so far. A batch keeps earlier ones in a partition of its own, with a number below 0."""
-        found = [exchange.unpacked(counts) for counts in answers.sort_values("part")["bits"]]
+        found = [_counts(counts) for counts in answers.sort_values("part")["bits"]]
         return np.concatenate([np.empty(0, np.uint64), *found]).astype(np.int64)
 
     def ask_more(done: int):
         def ask(key: tuple, group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
             words, counts = tokens(group["text"], lower=True), all_answers(answers)
             grams = Grams(words, rounds[done], counts_elsewhere(words, rounds[:done], counts))
-            own = pd.DataFrame([(-1 - key[0], key[0], exchange.packed(counts), b"")], columns=["part", "batch", "keys", "notes"])
+            own = pd.DataFrame([(-1 - key[0], key[0], _squeezed(counts), b"")], columns=["part", "batch", "keys", "notes"])
             return pd.concat([own, exchange.asked(key[0], grams.keys, parts, _KEY_BYTES, grams.times)])
 
         return ask

@@ -20,7 +20,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are more likely ordinary than toxic, judged by a model of the labelled ones."""
     labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(docs, labels)
     return docs.where(toxicity.toxicity_of(F.col("text"), model) < 0.5)
 
 
@@ -38,7 +38,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     groups = set_join.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
     by_id = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     first = rows.select("_row", "doc_id").distinct().join(groups.distinct(), "_row").groupBy("component_id").agg(F.min_by("_row", by_id).alias("_row"))
-    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    kept = rows.join(first, "_row", "left_semi")
+    # only rows that are there more than once, which is rare, are gathered to keep one of them
+    repeated = rows.groupBy("_row").count().where("count > 1").select("_row")
+    once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return kept.join(repeated, "_row", "left_anti").unionByName(once).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ def _dictionary(ranked: list[str], size: int) -> bytes:
     return b"".join(reversed(parts))
 
 
-def _dictionaries(toxic: list[set[str]], ordinary: list[set[str]], least_share: float, size: int) -> ToxicityModel:
+def _dictionaries(toxic: list[tuple[str, ...]], ordinary: list[tuple[str, ...]], least_share: float, size: int) -> ToxicityModel:
     """A dictionary of windows typical of toxic texts, and one of ordinary windows.
 
     A typical window is in ``least_share`` of the toxic texts and, by share,
@@ -136,7 +136,10 @@ def fit(toxic: list[str], ordinary: list[str], *, least_share: float = 0.008, si
     Repeated texts count once. With no toxic text nothing is ever a hit, and
     every score is 0.
     """
-    found = [[windows(t) for t in sorted(set(texts))] for texts in (toxic, ordinary)]
+    # texts share most of their windows, so each is kept once
+    known: dict[str, str] = {}
+    found = [[tuple(known.setdefault(w, w) for w in windows(t)) for t in sorted(set(texts))] for texts in (toxic, ordinary)]
+    del known
     model = _dictionaries(*found, least_share, size)
     if not model.toxic:
         return model

@@ -55,21 +55,23 @@ def contamination(docs: DataFrame, benchmark: DataFrame, *, text: str = "text")
     ``benchmark`` has ``item_id`` and ``text``. A document word is hit when it
     lies in a run of ``SPAN`` words that an item has too; an item with fewer
     words counts as one run. ``items`` lists the ids of the items found, as
-    sorted strings. Null and empty texts have no words and are never hit; an
+    sorted strings; an item without an id only counts in ``n_hit``. Null and empty texts have no words and are never hit; an
     empty benchmark hits nothing. ``doc_id`` must not be null. Columns of
     ``docs`` named like the added ones are replaced.
     """
-    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where("item_id is not null and size(words) > 0")
+    # an item without an id is told from others by its text
+    key = F.concat_ws(" ", F.col("item_id").isNull().cast("string"), F.col("item_id").cast("string"), F.sha2("text", 256))
+    items = benchmark.select(key.alias("key"), "item_id", word_hashes(F.col("text")).alias("words")).where("size(words) > 0")
     # at most SPAN - 1 numbers
     short = sorted(r[0] for r in items.where(F.size("words") < SPAN).select(F.size("words")).distinct().collect())
     runs = F.when(F.size("words") >= SPAN, grams(F.col("words"), SPAN))
     for n in short:
         runs = runs.when(F.size("words") == n, grams(F.col("words"), n))
-    items = items.select("item_id", F.array_distinct(runs).alias("runs"), F.when(F.size("words") >= SPAN, fingerprints(F.col("words"), [])).otherwise(runs).alias("marks"))
+    items = items.select("key", "item_id", F.array_distinct(runs).alias("runs"), F.when(F.size("words") >= SPAN, fingerprints(F.col("words"), [])).otherwise(runs).alias("marks"))
 
     marked = docs.select("doc_id", F.explode(let(word_hashes(F.col(text)), lambda w: fingerprints(w, short))).alias("mark"))
-    shared = marked.join(items.select("item_id", F.explode("marks").alias("mark")), "mark").select("doc_id", "item_id").distinct()
-    suspects = shared.join(items.select("item_id", "runs"), "item_id").groupBy(F.col("doc_id").alias("_doc")).agg(
+    shared = marked.join(items.select("key", F.explode("marks").alias("mark")), "mark").select("doc_id", "key").distinct()
+    suspects = shared.join(items.select("key", "item_id", "runs"), "key").groupBy(F.col("doc_id").alias("_doc")).agg(
         F.collect_list(F.struct("item_id", "runs")).alias("_items"))
 
     def covered(runs: Column, hit: Column, length: int) -> Column:
@@ -84,7 +86,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, *, text: str = "text")
             F.filter("_items", lambda item: F.arrays_overlap(F.flatten(all_runs), item["runs"])),
             lambda found: let(F.array_distinct(F.flatten(F.transform(found, lambda f: f["runs"]))), lambda hit: F.struct(
                 F.size(F.array_distinct(F.flatten(F.concat(*[covered(all_runs[k], hit, n) for k, n in enumerate(lengths)])))).cast("long").alias("n_hit"),
-                F.array_sort(F.array_distinct(F.transform(found, lambda f: f["item_id"].cast("string")))).alias("items"),
+                F.array_sort(F.array_distinct(F.array_compact(F.transform(found, lambda f: f["item_id"].cast("string"))))).alias("items"),
             ))))
 
     kept = [docs[c] for c in docs.columns if c.lower() not in ("n_words", "n_hit", "items")]

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
 #: Elements without text of their own or with text that is never shown as running text.
-UNSEEN = frozenset("script style template noscript title svg math iframe object textarea select option datalist".split())
+UNSEEN = frozenset("script style template noscript title svg annotation annotation-xml iframe object textarea select option datalist".split())
 #: Elements that never hold anything.
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that begin and end a block; all others run along inside one.
@@ -41,7 +42,10 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, tuple[str, ...], bool | None]] = []
+        #: Open elements: tag, its words, the words of the innermost part of the page, and the label that holds inside.
+        self._open: list[tuple[str, tuple[str, ...], tuple[str, ...], bool | None]] = []
+        self._words: Counter[str] = Counter()
+        self._tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._linked = 0
         self._unseen = 0
@@ -49,14 +53,18 @@ class _Blocks(HTMLParser):
     def finish_block(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text:
-            seen = dict.fromkeys(word for _, words, _ in self._open for word in words)
-            label = next((x for _, _, x in reversed(self._open) if x is not None), None)
-            part = next((words for tag, words, _ in reversed(self._open) if tag in PART), ())
-            self.blocks.append(Block(text, tuple(seen), part, min(1.0, self._linked / len(text)), label))
+            _, _, part, label = self._open[-1] if self._open else ("", (), (), None)
+            self.blocks.append(Block(text, tuple(self._words), part, min(1.0, self._linked / len(text)), label))
         self._parts, self._linked = [], 0
 
     def _pop_to(self, at: int) -> None:
-        self._unseen -= sum(tag in UNSEEN for tag, _, _ in self._open[at:])
+        for tag, words, _, _ in self._open[at:]:
+            self._unseen -= tag in UNSEEN
+            for counts, names in ((self._tags, (tag,)), (self._words, words)):
+                for name in names:
+                    counts[name] -= 1
+                    if not counts[name]:
+                        del counts[name]
         del self._open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -78,7 +86,10 @@ class _Blocks(HTMLParser):
         for name in ("class", "id", "role"):
             words += re.findall(r"[a-z]{2,}", re.sub(r"([a-z])([A-Z])", r"\1 \2", given.get(name) or "").lower())
         label = given.get(LABEL)
-        self._open.append((tag, tuple(words), None if label is None else label == "1"))
+        _, _, part, outer = self._open[-1] if self._open else ("", (), (), None)
+        self._open.append((tag, tuple(words), tuple(words) if tag in PART else part, outer if label is None else label == "1"))
+        self._words.update(words)
+        self._tags[tag] += 1
         self._unseen += tag in UNSEEN
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -89,6 +100,8 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK:
             self.finish_block()
+        if tag not in self._tags:
+            return
         for at in range(len(self._open) - 1, -1, -1):
             if self._open[at][0] == tag:
                 self._pop_to(at)
@@ -99,7 +112,7 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unseen:
             self._parts.append(data)
-            if any(tag == "a" for tag, _, _ in reversed(self._open[-4:])):
+            if any(tag == "a" for tag, *_ in self._open[-4:]):
                 self._linked += len(data.strip())
 
 

@@ -187,11 +187,15 @@ def _calibrate(models: LanguageModels, held: dict[str, list[np.ndarray]]) -> Non
     """Learn how the cross-entropy of a language's own texts spreads, between texts and within one."""
     spread = []
     for i, texts in enumerate(held.values()):
-        own = [models.char_logp(t[:_PIECE])[:, i] for t in texts]
-        size = np.array([len(x) for x in own], float)
-        level = np.array([-x.mean() for x in own])
+        size = np.array([len(t) for t in texts], float)
+        total, squares = np.zeros(len(texts)), np.zeros(len(texts))
+        for at, text in enumerate(texts):
+            for start in range(0, len(text), _PIECE):
+                logp = models.char_logp(text[start : start + _PIECE])[:, i].astype(np.float64)
+                total[at], squares[at] = total[at] + logp.sum(), squares[at] + (logp**2).sum()
+        level = -total / size
         mean = np.average(level, weights=np.minimum(size, 1000))
-        spread.append((mean, np.average((level - mean) ** 2, weights=np.minimum(size, 1000)), np.average([x.var() for x in own])))
+        spread.append((mean, np.average((level - mean) ** 2, weights=np.minimum(size, 1000)), np.average(squares / size - level**2)))
     models.mean, models.between, models.within = np.array(spread).T
 
 
@@ -199,13 +203,16 @@ def judge(models: LanguageModels, text: str | None, tolerance: float = 8.0) -> t
     """Best language, confidence from 0 to 1, and whether the text is rejected.
 
     A null text, or one without a letter, is ``und`` with confidence 0 and
-    rejected. Ties go to the language first in code point order.
+    rejected. Without any language to compare with, other texts are ``und``
+    with confidence 0 too, but not rejected. Ties go to the language first in code point order.
     ``tolerance`` is how many standard deviations above the usual
     cross-entropy of its language a text of that length may lie.
     """
     codes = letters_of(text)
     if not len(codes):
         return UNDETERMINED, 0.0, True
+    if not models.languages:
+        return UNDETERMINED, 0.0, False
     entropy = models.entropy(codes)
     best = int(entropy.argmin())
     score = 1 / np.exp(-(entropy - entropy[best]) * min(len(codes), 100)).sum()
@@ -217,13 +224,15 @@ def learn_languages(labelled: DataFrame, *, text: str = "text", lang: str = "lan
                     docs_per_language: int = 400) -> LanguageModels:
     """Fit models on about ``docs_per_language`` labelled rows of each language.
 
-    Rows with a null text or language are left out.
+    Rows with a null text or language are left out. If no text with a letter
+    is labelled, the models know no language.
     """
     rows = labelled.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(lang).alias("l")).where("t is not null and l is not null")
     samples: dict[str, list[str]] = {}
     for row in sorted(sample_per_class(rows, "l", "k", docs_per_language).collect()):
         samples.setdefault(row["l"], []).append(row["t"])
-    return fit(samples)
+    lettered = any(len(letters_of(t)) for texts in samples.values() for t in texts)
+    return fit(samples) if lettered else LanguageModels([], 0)
 
 
 def language_of(text: Column, models: LanguageModels) -> Column:

@@ -14,15 +14,21 @@ from pyspark.sql import functions as F
 _PREFIX = 8
 
 
+def _after_scheme(url: Column) -> Column:
+    """Text after the first ``://``; empty if there is none."""
+    at = F.instr(url, "://")
+    return F.when(at > 0, F.substring(url, at + 3, F.length(url))).otherwise("")
+
+
 def url_host(url: Column) -> Column:
     """Text between the first ``://`` and the next ``/``, ``?`` or ``#``, A-Z lower-cased; empty if there is none."""
-    host = F.regexp_extract(url, r"(?s)^(?:(?!://).)*://([^/?#]*)", 1)
-    return F.coalesce(F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
+    host = F.regexp_extract(_after_scheme(url), r"^[^/?#]*", 0)
+    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def url_path(url: Column) -> Column:
     """Text after the host up to ``?`` or ``#``; empty if there is no ``://``."""
-    return F.coalesce(F.regexp_extract(url, r"(?s)^(?:(?!://).)*://[^/?#]*([^?#]*)", 1), F.lit(""))
+    return F.regexp_extract(_after_scheme(url), r"^[^/?#]*([^?#]*)", 1)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default: str = "allow") -> DataFrame:
@@ -39,6 +45,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default:
         F.lower("host").alias("rule_host"), F.col("path").alias("rule_path"), "action")
     # as many numbers as there are different path lengths, whatever the number of rules
     lengths = sorted(r[0] for r in rules.select(F.length("rule_path")).distinct().collect())
+    # a longer host suffix than the longest rule host is never needed
+    most_labels = rules.agg(F.max(F.size(F.split("rule_host", r"\.")))).first()[0] or 1
     rules = rules.select(
         F.concat("rule_host", "rule_path").alias("rule"),
         F.length("rule_host").alias("host_length"),
@@ -48,7 +56,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default:
 
     distinct = pages.select(F.col(url).alias("_url")).where("_url is not null").distinct()
     labels = F.split(url_host(F.col("_url")), r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    suffixes = F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - most_labels + 1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     path = url_path(F.col("_url"))
     starts = F.array_compact(F.array(*[F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in lengths] or [F.lit(None).cast("string")]))
     expressions = F.flatten(F.transform(suffixes, lambda s: F.transform(starts, lambda p: F.sha2(F.concat_ws("\n", s, p), 256))))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import decontamination, language, mixture, set_join, toxicity
-from marquee.llm.storage import written
+from marquee.llm.storage import joined_on_ids, stored, written
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,14 +35,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     Different texts may share an id or have none, so rows are told apart by id and text.
     """
     rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = set_join.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    groups = set_join.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    counted = stored(rows.groupBy("_row").agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("times")).join(groups, "_row"))
     by_id = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = rows.select("_row", "doc_id").distinct().join(groups.distinct(), "_row").groupBy("component_id").agg(F.min_by("_row", by_id).alias("_row"))
-    kept = rows.join(first, "_row", "left_semi")
+    first = counted.groupBy("component_id").agg(F.min_by("_row", by_id).alias("_row"))
+    kept = joined_on_ids(rows, counted.join(first, "_row", "left_anti").select("_row"), "_row", "left_anti")
     # only rows that are there more than once, which is rare, are gathered to keep one of them
-    repeated = rows.groupBy("_row").count().where("count > 1").select("_row")
-    once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
-    return kept.join(repeated, "_row", "left_anti").unionByName(once).select(docs.columns)
+    repeated = stored(counted.where("times > 1").select("_row"))
+    if not repeated.isEmpty():
+        once = joined_on_ids(kept, repeated, "_row", "left_semi").dropDuplicates(["_row"])
+        kept = joined_on_ids(kept, repeated, "_row", "left_anti").unionByName(once)
+    return kept.select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.components import components
 from marquee.llm.shingles import set_code, shingle_set
-from marquee.llm.storage import stored, written
+from marquee.llm.storage import joined_on_ids, stored, written
 
 _COUNTERS = 1 << 20
 _COUNTER_PARTS = 64
@@ -37,7 +37,6 @@ _LIST_COST = 8
 #: Sets from this size on show so many more elements than one common one needs.
 _LARGE = 15
 _SPARE = 1
-_MOST_BROADCAST = 1_000_000
 _BITMAP_WORDS = 8
 
 
@@ -155,10 +154,8 @@ def _similar(pairs: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame
     """The pairs ``a``, ``b`` of sets whose intersection is at least 0.8 of their union, from their whole texts."""
     pairs = stored(pairs)
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = stored(members.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-    # few ids spare a shuffle of all texts; many are joined the usual way
-    few = wanted.count() <= _MOST_BROADCAST
-    texts = stored(docs.join(F.broadcast(wanted) if few else wanted, "doc_id").select("node", "text").dropDuplicates(["node"]))
+    wanted = members.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    texts = stored(joined_on_ids(docs, wanted, "doc_id").select("node", "text").dropDuplicates(["node"]))
 
     @F.pandas_udf("boolean")
     def alike(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:

@@ -5,6 +5,10 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: So many ids take some tens of megabytes in memory.
+_MOST_BROADCAST = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,3 +29,9 @@ def written(table: DataFrame) -> DataFrame:
     place = f"{shared_folder(table.sparkSession)}/{uuid4().hex}.parquet"
     table.write.parquet(place)
     return table.sparkSession.read.parquet(place)
+
+
+def joined_on_ids(texts: DataFrame, ids: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``texts`` joined to a table of ids. Few ids are sent to the texts; beyond a million, both sides are shuffled."""
+    ids = stored(ids)
+    return texts.join(F.broadcast(ids) if ids.count() <= _MOST_BROADCAST else ids, key, how)

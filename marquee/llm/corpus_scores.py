@@ -34,6 +34,16 @@ def _counts(squeezed: bytes) -> np.ndarray:
     return exchange.unpacked(zstandard.decompress(squeezed))
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it; the first one does."""
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
+
+
+def _runs(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The run that each place lies in and the length of each run, given where runs start."""
+    return np.cumsum(first) - 1, np.diff(np.append(np.flatnonzero(first), len(first)))
+
+
 class Grams:
     """The n-grams of some texts that are looked up together."""
 
@@ -47,9 +57,15 @@ class Grams:
             found.append((starts, mixed(codes + np.uint64(n)), np.full(len(starts), n)))
         self.words, self.orders = words, orders
         self.starts, codes, self.lengths = (np.concatenate(x) for x in zip(*found))
-        self.keys, self.which, self.times = np.unique(codes, return_inverse=True, return_counts=True)
-        _, place, own = np.unique(mixed(codes ^ mixed(words.row[self.starts].astype(np.uint64))), return_inverse=True, return_counts=True)
-        self._own = own[place]
+        # equal n-grams stay in the order of their texts, so one sort shows those of the batch and those of each text
+        order = np.argsort(codes, kind="stable")
+        codes, row = codes[order], words.row[self.starts[order]]
+        other = _changes(codes)
+        self.keys = codes[other]
+        self.which, self._own = np.empty(len(codes), np.int64), np.empty(len(codes), np.int64)
+        self.which[order], self.times = _runs(other)
+        place, own = _runs(other | _changes(row))
+        self._own[order] = own[place]
 
     def elsewhere(self, others: np.ndarray) -> dict[int, np.ndarray]:
         """By order and start, how often the n-gram occurs in other texts, given its counts in other batches."""

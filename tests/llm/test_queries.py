@@ -180,7 +180,9 @@ def test_corpus_scores_equal_counting_in_all_other_documents(spark, tables):
     docs = {i: SPACED.findall((t or "").translate(FOLD)) for i, t in read(spark, tables, "documents", "doc_id", "text")}
     grams = lambda words: Counter(tuple(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
     own = {i: grams(w) for i, w in docs.items()}
-    whole, total = sum(own.values(), Counter()), sum(map(len, docs.values()))
+    whole, total = Counter(), sum(map(len, docs.values()))
+    for counts in own.values():
+        whole.update(counts)
     for r in queries.document_corpus_scores(spark, tables).collect():
         words, other, logs, steps = docs[r.doc_id], lambda g: whole[g] - own[r.doc_id][g], [], 0
         for at in range(len(words)):

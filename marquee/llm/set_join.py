@@ -23,6 +23,7 @@ from math import comb
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -150,12 +151,26 @@ def survey(docs: DataFrame) -> tuple[np.ndarray, dict[int, int]]:
     return np.concatenate([parts[i] for i in sorted(parts)]), {n: int(sizes[n]) for n in range(1, 2 * _LARGEST_SMALL)}
 
 
+def squeezed(text: Column) -> Column:
+    """Texts in fewer bytes, since each of them travels once for every pair it is in."""
+
+    @F.pandas_udf("binary")
+    def compressed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: zstandard.compress((t or "").encode("utf-8", "replace"), 1))
+
+    return compressed(text)
+
+
+def unsqueezed(data: bytes) -> str:
+    return zstandard.decompress(data).decode("utf-8")
+
+
 def _similar(pairs: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of sets whose intersection is at least 0.8 of their union, from their whole texts."""
     pairs = stored(pairs)
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = members.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = stored(joined_on_ids(docs, wanted, "doc_id").select("node", "text").dropDuplicates(["node"]))
+    texts = stored(joined_on_ids(docs, wanted, "doc_id").select("node", squeezed("text").alias("text")).dropDuplicates(["node"]))
 
     @F.pandas_udf("boolean")
     def alike(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -165,8 +180,8 @@ def _similar(pairs: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame
             for b, x, y in zip(ids, left, right):
                 if b not in last:
                     last.clear()
-                    last[b] = shingle_set(y)
-                one, other = shingle_set(x), last[b]
+                    last[b] = shingle_set(unsqueezed(y))
+                one, other = shingle_set(unsqueezed(x)), last[b]
                 both = len(np.intersect1d(one, other, assume_unique=True))
                 out.append(100 * both >= 80 * (len(one) + len(other) - both))
             yield pd.Series(out, dtype=bool)

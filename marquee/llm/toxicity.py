@@ -27,7 +27,7 @@ _AFTER_WINDOW = b"\n" * 16
 _AFTER_DICTIONARY = bytes(range(128, 152))
 #: A search that tells apart dictionary words with the same beginning, where faster ones only know the last of them.
 _SEARCH = {"strategy": zstandard.STRATEGY_BTLAZY2, "window_log": 17, "chain_log": 17, "hash_log": 16, "search_log": 6, "min_match": 4, "target_length": 64}
-_REMEMBERED = 300_000
+_REMEMBERED = 100_000
 #: Weight of the bytes that the toxic dictionary leaves unexplained.
 _LEFTOVER = 2
 #: Candidate pairs: a window above the first gives one point, above the second two.

@@ -700,3 +700,44 @@ BY_JOB.update({
     "unmet_searches": UNMET_SEARCHES_SQL,
 })
 BY_FILE_JOB.update({"load_history": LOAD_HISTORY_SQL, "verified_load": VERIFIED_LOAD_SQL, "store_export": STORE_EXPORT_SQL})
+
+_CREDITED = f"""
+SELECT DISTINCT movies, person FROM (
+  SELECT movies, {_strip('name')} AS person
+  FROM (SELECT movies, unnest(list_concat(coalesce(dl, []), coalesce(sl, []))) AS name FROM ({_DECODED}) WHERE movies IS NOT NULL))
+WHERE person <> ''
+"""
+
+RELATED_TITLES_SQL = f"""
+WITH p AS ({_CREDITED}), n AS (SELECT person, count(*) AS titles FROM p GROUP BY person),
+s AS (SELECT a.movies, b.movies AS related, round(sum(1 / n.titles::DOUBLE), 9) AS score
+      FROM p a JOIN p b USING (person) JOIN n USING (person) WHERE a.movies <> b.movies GROUP BY 1, 2)
+SELECT movies, row_number() OVER (PARTITION BY movies ORDER BY score DESC, related) AS rank, related, score
+FROM s QUALIFY rank <= 10
+"""
+
+RANKED_TEXT_SEARCH_SQL = """
+WITH r AS (SELECT row_number() OVER () AS row, movies, year_from, year_to, plot,
+                  regexp_extract_all(lower(concat_ws(' ', movies, plot)), '[\\p{L}\\p{M}\\p{Nd}]+') AS words FROM stored_catalog),
+a AS (SELECT count(*) AS n, avg(len(words)) AS a FROM r),
+f AS (SELECT row, word, count(*) AS f FROM (SELECT row, unnest(words) AS word FROM r) WHERE word IN ('the', 'stolen', 'letter') GROUP BY 1, 2),
+d AS (SELECT word, count(*) AS d FROM f GROUP BY word),
+s AS (SELECT row, sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * len(words) / a)) AS score
+      FROM f JOIN d USING (word) JOIN r USING (row), a GROUP BY row)
+SELECT movies, year_from, year_to, plot, score FROM r JOIN s USING (row)
+"""
+
+STALE_OVERWRITES_SQL = f"""
+WITH t AS (SELECT t.*, d.landed_at, d.exported_at FROM ({_TYPED}) t JOIN listing_drops d USING (drop_id) WHERE movies IS NOT NULL),
+l AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY movies ORDER BY landed_at DESC NULLS LAST, drop_id DESC) = 1),
+n AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY movies ORDER BY exported_at DESC NULLS LAST, landed_at DESC NULLS LAST, drop_id DESC) = 1)
+SELECT movies, l.drop_id AS loaded_drop_id, l.exported_at AS loaded_exported_at, n.drop_id AS newest_drop_id, n.exported_at AS newest_exported_at,
+       list_filter([{', '.join(f"CASE WHEN l.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _VALUES)}], lambda c: c IS NOT NULL) AS changed
+FROM l JOIN n USING (movies) WHERE n.exported_at > l.exported_at
+"""
+
+BY_JOB.update({
+    "related_titles": RELATED_TITLES_SQL,
+    "ranked_text_search": RANKED_TEXT_SEARCH_SQL,
+    "stale_overwrites": STALE_OVERWRITES_SQL,
+})

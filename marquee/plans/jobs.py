@@ -25,7 +25,7 @@ from marquee.functions.fields import (
     stars_segment,
     year_span as span_of,
 )
-from marquee.operators import audit, connections, credits, search, sketches
+from marquee.operators import audit, connections, credits, search, sketches, text_search
 from marquee.operators.columns import (
     apply_column_spec as apply_spec,
     cast_columns as cast_to,
@@ -37,7 +37,7 @@ from marquee.operators.columns import (
     rename_columns as rename,
     upsert_by_key as upsert,
 )
-from marquee.plans import history, listing, works
+from marquee.plans import history, listing, overwrites, works
 from marquee.plans.load import load_tables
 
 
@@ -432,3 +432,18 @@ def consolidated_works(spark: SparkSession, d: str) -> DataFrame:
 def credit_distances(spark: SparkSession, d: str, name: str = "Oribel Tansworth") -> DataFrame:
     """How many shared titles separate everybody from one person."""
     return connections.credit_distances(_decoded(spark, d), name)
+
+
+def related_titles(spark: SparkSession, d: str) -> DataFrame:
+    """The ten titles that share most directors and stars with each stored title."""
+    return connections.related_titles(_decoded(spark, d))
+
+
+def ranked_text_search(spark: SparkSession, d: str, text: str = "The stolen letter") -> DataFrame:
+    """Stored titles that hold a searched word in title or synopsis, with a score."""
+    return text_search.ranked_text_search(_stored(spark, d), text)
+
+
+def stale_overwrites(spark: SparkSession, d: str) -> DataFrame:
+    """Titles that a late or repeated delivery set back to an older export."""
+    return overwrites.stale_overwrites(_rows(spark, d), _drops(spark, d))

@@ -410,7 +410,7 @@ def answer_with_summary(requests: DataFrame, summary: dict[str, DataFrame]) -> D
     )
 
 
-def _names(catalog: DataFrame) -> Column:
+def director_names(catalog: DataFrame) -> Column:
     """The directors list of each row, decoded where it is stored as JSON text."""
     listed = isinstance(catalog.schema["directors"].dataType, T.ArrayType)
     return F.col("directors") if listed else decode_json_list("directors")
@@ -419,7 +419,7 @@ def _names(catalog: DataFrame) -> Column:
 def term_hits(terms: DataFrame, catalog: DataFrame) -> DataFrame:
     """``route``, ``term`` and ``hits`` of the lower-cased genre and director terms that match any catalog row."""
     genres = catalog.where("genre is not null").groupBy(F.lower("genre").alias("g")).agg(F.count(F.lit(1)).alias("n"))
-    names = F.transform(F.filter(_names(catalog), lambda x: x.isNotNull()), lambda x: F.lower(x))
+    names = F.transform(F.filter(director_names(catalog), lambda x: x.isNotNull()), lambda x: F.lower(x))
     item_sets = catalog.select(F.array_distinct(names).alias("items")).where(F.size("items") > 0).groupBy("items").agg(F.count(F.lit(1)).alias("n"))
     of = lambda route: terms.where(F.col("route") == route).select(F.col("term").alias("t")).distinct()
     found = [_genre_hits(of("genre"), genres).withColumn("route", F.lit("genre")), _director_hits(of("director"), item_sets).withColumn("route", F.lit("director"))]

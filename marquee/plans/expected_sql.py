@@ -741,3 +741,14 @@ BY_JOB.update({
     "ranked_text_search": RANKED_TEXT_SEARCH_SQL,
     "stale_overwrites": STALE_OVERWRITES_SQL,
 })
+
+# Which numbers the ids are is left open, so the statement has none.
+LINKED_CREDITS_SQL = f"""
+WITH loaded AS ({LOAD_CATALOG_SQL}),
+listed AS (SELECT row_number() OVER () AS row, movies, unnest(['director', 'star']) AS role, unnest([directors, stars]) AS names
+           FROM loaded WHERE movies IS NOT NULL),
+placed AS (SELECT row, movies, role, {_strip('unnest(names)')} AS person, unnest(range(len(names))) AS place FROM listed WHERE len(names) > 0),
+firsts AS (SELECT row, movies, role, person, min(place) AS place FROM placed WHERE person <> '' GROUP BY ALL),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY row, role ORDER BY place) AS position FROM firsts)
+SELECT movies, role, min(position) AS position, person FROM numbered GROUP BY movies, role, person
+"""

@@ -25,7 +25,7 @@ from marquee.functions.fields import (
     stars_segment,
     year_span as span_of,
 )
-from marquee.operators import audit, connections, credits, search, sketches, text_search
+from marquee.operators import audit, connections, credits, search, sketches, suggestions, text_search
 from marquee.operators.columns import (
     apply_column_spec as apply_spec,
     cast_columns as cast_to,
@@ -447,3 +447,8 @@ def ranked_text_search(spark: SparkSession, d: str, text: str = "The stolen lett
 def stale_overwrites(spark: SparkSession, d: str) -> DataFrame:
     """Titles that a late or repeated delivery set back to an older export."""
     return overwrites.stale_overwrites(_rows(spark, d), _drops(spark, d))
+
+
+def search_suggestions(spark: SparkSession, d: str) -> DataFrame:
+    """The closest genre or director for each one searched for in vain."""
+    return suggestions.search_suggestions(_requests(spark, d), _stored(spark, d))

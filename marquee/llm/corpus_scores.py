@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import hash_exchange as exchange
 from marquee.llm.mixture import word_count
-from marquee.llm.tokens import Tokens, mixed, runs, tokens
+from marquee.llm.tokens import Tokens, grouping_order, mixed, runs, tokens
 
 _BACKOFF = 0.4
 _KEYS_PER_PART = 1 << 20
@@ -58,7 +58,7 @@ class Grams:
         self.words, self.orders = words, orders
         self.starts, codes, self.lengths = (np.concatenate(x) for x in zip(*found))
         # equal n-grams stay in the order of their texts, so one sort shows those of the batch and those of each text
-        order = np.argsort(codes, kind="stable")
+        order = grouping_order(codes)
         codes, row = codes[order], words.row[self.starts[order]]
         other = _changes(codes)
         self.keys = codes[other]
@@ -131,7 +131,9 @@ def corpus_scores(docs: DataFrame, *, text: str = "text", order: int = 3) -> Dat
             return group.rename(columns={"keys": "bits"})[["batch", "part", "bits"]]
         keys = [exchange.unpacked(k, _KEY_BYTES) for k in group["keys"]]
         own = np.concatenate([exchange.unpacked(n) for n in group["notes"]]).astype(np.int64)
-        _, which = np.unique(np.concatenate(keys), return_inverse=True)
+        codes = mixed(np.concatenate(keys))
+        order, which = grouping_order(codes), np.empty(len(codes), np.int64)
+        which[order], _ = _runs(_changes(codes[order]))
         others = np.bincount(which, own).astype(np.int64)[which] - own
         return pd.DataFrame({"batch": group["batch"], "part": group["part"],
                              "bits": [_squeezed(c) for c in np.split(others, np.cumsum([len(k) for k in keys])[:-1])]})

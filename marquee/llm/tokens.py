@@ -124,3 +124,19 @@ def marked(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     steps[starts] += 1
     steps[starts + length] -= 1
     return np.cumsum(steps)[:size] > 0
+
+
+def grouping_order(codes: np.ndarray) -> np.ndarray:
+    """An order that puts equal codes next to each other, those in their old order.
+
+    The codes should be evenly spread over 64 bits. Their leading bits are
+    sorted with the places below them, which is several times as fast as
+    sorting places by codes. Only if two different codes begin alike, which is
+    rare, the slower way is taken.
+    """
+    bits = np.uint64(len(codes).bit_length())
+    ordered = np.sort((codes >> bits << bits) | np.arange(len(codes), dtype=np.uint64))
+    order, leading = (ordered & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64), ordered >> bits
+    whole = codes[order]
+    alike = (leading[1:] == leading[:-1]) & (whole[1:] != whole[:-1])
+    return np.argsort(codes, kind="stable") if alike.any() else order

@@ -133,13 +133,13 @@ def survey(docs: DataFrame) -> tuple[np.ndarray, dict[int, int]]:
                 counters[(shingles % np.uint64(_COUNTERS)).view(np.int64)] += 1
                 sizes[min(len(shingles), 2 * _LARGEST_SMALL)] += 1
         parts = [*counters.reshape(_COUNTER_PARTS, -1), sizes]
-        yield pd.DataFrame({"part": range(len(parts)), "counts": [p.tobytes() for p in parts]})
+        yield pd.DataFrame({"part": range(len(parts)), "counts": [zstandard.compress(p.tobytes(), 1) for p in parts]})
 
     def add(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(_COUNTERS // _COUNTER_PARTS, np.uint64)
         for batch in batches:
             for counts in batch["counts"]:
-                total += np.frombuffer(counts, np.uint32)
+                total += np.frombuffer(zstandard.decompress(counts), np.uint32)
         yield pd.DataFrame({"part": [key[0]], "counts": [np.minimum(total, (1 << 32) - 1).astype(np.uint32).tobytes()]})
 
     schema = "part int, counts binary"
@@ -190,9 +190,15 @@ def _similar(pairs: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame
     return stored(pairs.join(left, "a").join(right, "b").where(alike("b", "text_a", "text_b")).select("a", "b"))
 
 
-def _placed(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Lists whose sets are not all in one group yet, with each set's group and the smallest group of the list."""
-    placed = shared.join(groups, "node", "left").select("key", "node", "size", "central", F.coalesce("component", "node").alias("group"))
+def _placed(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Lists whose sets are not all in one group yet, with each set's group and the smallest group of the list.
+
+    Without ``groups`` every set is a group of its own.
+    """
+    if groups is None:
+        placed = shared.withColumn("group", F.col("node"))
+    else:
+        placed = shared.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     split = placed.groupBy("key").agg(F.min("group").alias("one"), F.max("group").alias("other")).where("one != other")
     return stored(placed.join(split.drop("other"), "key"))
 
@@ -227,28 +233,39 @@ def similar_documents(docs: DataFrame, *, text: str = "text", rounds: int = 2) -
     commonness = docs.sparkSession.sparkContext.broadcast(counters)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filed_before: set[int] = set()  # copies in one partition are filed once
+
+        def keys_of(node: int, shingles: np.ndarray) -> np.ndarray | list:
+            if not len(shingles) or node in filed_before:
+                return []
+            filed_before.add(node)
+            return join_keys(shingles, commonness.value, boundary)
+
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start : start + 500]
                 sets = [shingle_set(t) for t in part["text"]]
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "size": [len(s) for s in sets], "node": [set_code(s) for s in sets],
-                                    "bits": [bitmap(s) for s in sets],
-                                    "keys": [join_keys(s, commonness.value, boundary) if len(s) else [] for s in sets]})
+                nodes = [set_code(s) for s in sets]
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "size": [len(s) for s in sets], "node": nodes,
+                                    "bits": [bitmap(s) for s in sets], "keys": [keys_of(n, s) for n, s in zip(nodes, sets)]})
 
     described = written(docs.mapInPandas(describe, "doc_id long, size int, node long, bits array<long>, keys array<long>"))
     members = described.select("doc_id", "size", "node")
-    filed = described.select(F.explode("keys").alias("key"), "node", "size")
-    lists = filed.groupBy("key").agg(F.min("node").alias("one"), F.max("node").alias("other")).where("one != other").select("key")
-    shared = stored(filed.join(lists, "key").distinct())
+    filed = described.select(F.explode("keys").alias("key"), "node")
+    # most keys are in one list entry only; counting them sends fewer bytes than comparing their sets, and lists of copies alone go later
+    lists = filed.groupBy("key").count().where("count > 1").select("key")
+    shared = stored(filed.join(lists, "key").distinct().repartition("node"))
+    counts = shared.groupBy("node").count()
+    sets = stored(described.select("node", "size", "bits").join(counts, "node").groupBy("node").agg(
+        F.first("size").alias("size"), F.first("bits").alias("bits"), (1000 * F.first("count") / F.first("size")).cast("int").alias("central")))
     # the more of a set's keys others have too, the nearer it is to the middle of its near copies
-    central = shared.groupBy("node").agg((F.count("*") / F.first("size")).alias("central"))
-    shared = stored(shared.join(central, "node"))
-    bitmaps = stored(described.join(central.select("node"), "node").groupBy("node").agg(F.first("bits").alias("bits")))
+    shared = stored(shared.join(sets.drop("bits"), "node"))
+    bitmaps = sets.select("node", "bits")
 
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
-    groups = components(links)
+    links, groups = docs.sparkSession.createDataFrame([], "a long, b long"), None
     for turn in range(rounds):
         placed = _placed(shared, groups)
+        shared = placed.select(shared.columns)  # groups only grow, so lists within one group stay so
         # in each list all sets meet a central one, not the same one every time
         chance = 1 - 0.05 * turn * F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1000)) / 1000
         leaders = placed.groupBy("key").agg(F.max_by(F.struct("node", "size", "group"), F.struct(F.col("central") * chance, "node")).alias("led"))

@@ -113,13 +113,14 @@ def year_bound(c: Column | str) -> Column:
     return F.when(negative, -value).otherwise(value)
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Mark each logged request valid or not, with the reason for a rejection.
 
     A year bound must be an integer from 1800 to the calendar year the request
     was asked; ``years`` needs both bounds and end not below start. ``genre``
     and ``director`` need a term that is not blank. ``best_director`` is
-    always valid and any other route is not.
+    always valid and any other route is not. ``keep`` names further columns of
+    the log to return.
     """
     spark = requests.sparkSession
     asked_year = utc_year("asked_at", spark)
@@ -142,7 +143,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         F.when(route == "years", start).alias("start"), F.when(route == "years", end).alias("end"),
         F.when(route == "genre", F.col("genre")).alias("genre"),
         F.when(route == "director", F.col("director")).alias("director"),
-        asked_year.alias("asked_year"),
+        asked_year.alias("asked_year"), *keep,
     )
 
 
@@ -361,6 +362,18 @@ def _director_hits(terms: DataFrame, item_sets: DataFrame, bounds: dict | None =
     return plain_hits.unionByName(wild_hits)
 
 
+def genre_matches(terms: DataFrame, genres: DataFrame) -> DataFrame:
+    """``t`` and ``g`` for every lower-cased search term ``t`` and lower-cased genre ``g`` that it finds."""
+    return _genre_pairs(terms, genres.select("g", F.lit(1).alias("n"))).select("t", "g")
+
+
+def name_matches(terms: DataFrame, item_sets: DataFrame) -> DataFrame:
+    """``t`` and ``items`` for every lower-cased search term ``t`` and set of lower-cased names with one that it finds."""
+    named = item_sets.select("items", F.explode_outer("items").alias("t")).where(F.col("t").isNotNull())
+    plain = named.join(terms.where(~_has_wildcard(F.col("t"))), "t").select("t", "items")
+    return plain.unionByName(_wild_item_sets(terms.where(_has_wildcard(F.col("t"))), item_sets))
+
+
 def answer_with_summary(requests: DataFrame, summary: dict[str, DataFrame]) -> DataFrame:
     """Answer requests from a catalog summary (see ``catalog_summary``).
 

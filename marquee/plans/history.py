@@ -37,6 +37,18 @@ def _applied(base: DataFrame, records: DataFrame, moment: tuple[str, ...]) -> Da
     })
 
 
+def catalog_versions(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Every row that the catalog has held, with the time span in which it was current.
+
+    ``records`` are listing records with their landing time, applied to the rows
+    of the old store. Rows of the NULL title are versions of one title.
+    """
+    applied = _applied(conform_schema(stored), records, ("landed_at",))
+    starts = F.col("landed_at").isNull() | ~F.col("same") | (F.col("first") & (F.col("stored") > 1))
+    ends = F.expr("lead(landed_at) IGNORE NULLS OVER (PARTITION BY movies ORDER BY landed_at ASC NULLS FIRST)")
+    return applied.where(starts).select("movies", F.col("landed_at").alias("valid_from"), ends.alias("valid_to"), *_VALUES)
+
+
 def title_history(rows: DataFrame, drops: DataFrame, stored: DataFrame) -> DataFrame:
     """Every version of each non-NULL title with the time span in which it was current.
 
@@ -46,10 +58,7 @@ def title_history(rows: DataFrame, drops: DataFrame, stored: DataFrame) -> DataF
     count as one change. Several stored rows of a title all end at the first
     file that carries it.
     """
-    applied = _applied(conform_schema(stored).where("movies is not null"), with_landing(rows, drops).where("movies is not null"), ("landed_at",))
-    starts = F.col("landed_at").isNull() | ~F.col("same") | (F.col("first") & (F.col("stored") > 1))
-    ends = F.expr("lead(landed_at) IGNORE NULLS OVER (PARTITION BY movies ORDER BY landed_at ASC NULLS FIRST)")
-    return applied.where(starts).select("movies", F.col("landed_at").alias("valid_from"), ends.alias("valid_to"), *_VALUES)
+    return catalog_versions(stored.where("movies is not null"), with_landing(rows, drops).where("movies is not null"))
 
 
 def load_effects(base: DataFrame, records: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ from marquee.operators.columns import (
     rename_columns as rename,
     upsert_by_key as upsert,
 )
-from marquee.plans import history, listing, overwrites, works
+from marquee.plans import history, listing, overwrites, past_answers, works
 from marquee.plans.load import load_tables
 
 
@@ -452,3 +452,8 @@ def stale_overwrites(spark: SparkSession, d: str) -> DataFrame:
 def search_suggestions(spark: SparkSession, d: str) -> DataFrame:
     """The closest genre or director for each one searched for in vain."""
     return suggestions.search_suggestions(_requests(spark, d), _stored(spark, d))
+
+
+def answers_when_asked(spark: SparkSession, d: str) -> DataFrame:
+    """What every logged search returned from the catalog of its moment."""
+    return past_answers.answers_when_asked(_requests(spark, d), _spread_rows(spark, d), _drops(spark, d), _stored(spark, d))

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.tokens import mixed, tokens
+from marquee.llm.tokens import grouping_order, tokens
 
 #: ASCII characters that are no part of a term: all but digits and letters.
 NOT_TERM = bytes(c for c in range(128) if not chr(c).isalnum())
@@ -59,8 +59,12 @@ def read_queries(ids: list, texts: list[str | None]) -> Queries:
 def _counts(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text and hash of each text's distinct terms, their occurrences, and the length of each text in terms."""
     words = tokens(texts, NOT_TERM, lower=True)
-    _, first, times = np.unique(mixed(words.codes + mixed(words.row.astype(np.uint64) + np.uint64(1))), return_index=True, return_counts=True)
-    return words.row[first], words.codes[first], times, np.bincount(words.row, minlength=len(texts))
+    order = grouping_order(words.codes)
+    rows, codes = words.row[order], words.codes[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (codes[1:] != codes[:-1]) | (rows[1:] != rows[:-1])
+    first = np.flatnonzero(new)
+    return rows[first], codes[first], np.diff(np.append(first, len(order))), np.bincount(words.row, minlength=len(texts))
 
 
 def _places(codes: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -127,10 +131,12 @@ class _Best:
 
 def _search(part: pd.DataFrame, queries: Queries, corpus: Corpus, weighted: np.ndarray, best: list[_Best]) -> None:
     rows, codes, times, lengths = _counts(part["text"])
-    values = impacts(times, lengths[rows], corpus)
-    bounds = sketches(rows, codes, values, len(part)) @ weighted
     place = _places(codes, queries.codes)
     kept = place >= 0
+    if not kept.any():
+        return
+    values = impacts(times, lengths[rows], corpus)
+    bounds = sketches(rows, codes, values, len(part)) @ weighted
     entries = rows[kept] * len(queries.codes) + place[kept]
     order = np.argsort(entries)
     entries, scored = entries[order], (values * corpus.weights[place])[kept][order]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 
@@ -11,6 +12,8 @@ _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
 #: Texts are hashed in pieces of about so many bytes, which keeps the arrays per byte small.
 _PIECE_BYTES = 1 << 20
+#: Longer words get a digest: a polynomial modulo a power of two can't tell some long words with a repeating pattern apart.
+_LONG_BYTES = 100
 
 ASCII_SPACE = b" \t\n\x0b\x0c\r"
 
@@ -48,6 +51,13 @@ def _window_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mixed((upto[ends] - upto[starts]) * down[starts])
 
 
+def _word_codes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    codes = _window_sums(raw.astype(np.uint64) + np.uint64(1), starts, ends)
+    for i in np.flatnonzero(ends - starts > _LONG_BYTES):
+        codes[i] = int.from_bytes(blake2b(raw[starts[i] : ends[i]], digest_size=8).digest(), "little")
+    return codes
+
+
 @dataclass
 class Tokens:
     """The words of a list of texts, in order.
@@ -102,7 +112,7 @@ def tokens(texts: Sequence[str | None], separators: bytes = ASCII_SPACE, breaks:
         row = np.searchsorted(text_ends, starts, side="right")
         broken = np.cumsum(breaking[raw])[starts] + row + pieces if len(starts) else starts
         pieces = int(broken[-1]) + 1 if len(broken) else pieces
-        found.append((_window_sums(raw.astype(np.uint64) + np.uint64(1), starts, ends), row + first, broken, starts + offset, ends + offset, raw))
+        found.append((_word_codes(raw, starts, ends), row + first, broken, starts + offset, ends + offset, raw))
         offset += len(raw)
     if not found:
         none = np.empty(0, np.int64)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marquee.llm import chat, corpus_scores, decontamination, language, main_text, mixture, neighbours, set_join, toxicity, url_rules
+from marquee.llm import chat, corpus_scores, decontamination, language, main_text, mixture, neighbours, ranked_search, set_join, toxicity, url_rules
 
 
 def words(seed: int, count: int) -> list[str]:
@@ -174,6 +174,21 @@ def test_nearest_vectors_equal_brute_force_on_a_small_table(spark):
     assert neighbours.nearest(table.limit(0), table).count() == 0
 
 
+def test_ranked_search_counts_words_of_one_letter(spark):
+    docs = {i: ("a", "b", "a b", "b c", "c a b")[i % 5] for i in range(300)}
+    asked = {1: "a", 2: "b c", 3: None, 4: "nowhere"}
+    length = sum(len(text.split()) for text in docs.values())
+    weight = {t: math.floor(1000 * math.log(602 / (2 * sum(t in text for text in docs.values()) + 1))) for t in "abc"}
+    want = set()
+    for item, query in asked.items():
+        scores = {i: sum(weight[t] * (10**9 // (1000 + 20 * (50 + 50 * len(text.split()) * 300 // length))) for t in (query or "").split() if t in text.split()) for i, text in docs.items()}
+        want |= {(item, rank, i, -s) for rank, (s, i) in enumerate(sorted((-s, i) for i, s in scores.items() if s)[:50], 1)}
+    table = spark.createDataFrame(list(docs.items()), "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame(list(asked.items()), "item_id long, text string")
+    assert {tuple(r) for r in ranked_search.rank_documents(table, items).collect()} == want
+    assert ranked_search.rank_documents(table, items.where("text is null")).isEmpty()
+
+
 def test_bitmaps_never_differ_in_more_bits_than_sets_differ_in_elements():
     rng = np.random.default_rng(5)
     for size in (0, 1, 40, 150, 3000):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from marquee.llm.tokens import grouping_order, mixed
+from marquee.llm.tokens import grouping_order, mixed, tokens
 
 
 @pytest.mark.parametrize("codes", [
@@ -14,3 +14,10 @@ from marquee.llm.tokens import grouping_order, mixed
 ])
 def test_grouping_order_equals_a_stable_sort(codes):
     assert (grouping_order(codes) == np.argsort(codes, kind="stable")).all()
+
+
+def test_long_words_with_a_pattern_differ():
+    pattern = [bin(i).count("1") % 2 for i in range(2048)]
+    words = ["".join(pair[bit] for bit in pattern) for pair in ("ab", "ba")]
+    codes = tokens([" ".join([*words, words[0]])]).codes
+    assert codes[0] == codes[2] != codes[1]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from marquee.operators.search import matching_rows
-from marquee.plans import expected_sql
+from marquee.plans import expected_sql, jobs
 from marquee.plans.answers import export_answers, write_quarantine
 from marquee.schema import STORED_SCHEMA
 from tests.compare import assert_same_rows
@@ -39,3 +39,8 @@ def test_quarantine_written_apart(spark, data_dir, scratch):
     back = spark.read.parquet(f"{scratch}/quarantine")
     assert back.columns == ["drop_id", "row_no", "movies", "reason"]
     assert {r.reason for r in back.select("reason").distinct().collect()} <= {"header", "bad_id"}
+
+
+def test_request_matches_answers_each_hundredth_request(spark, data_dir):
+    found = {row["request_id"] for row in jobs.request_matches(spark, f"{data_dir}/sf0.01").select("request_id").distinct().collect()}
+    assert found and all(number % 100 == 0 for number in found)

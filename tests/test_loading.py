@@ -13,7 +13,7 @@ from pyspark.testing import assertDataFrameEqual
 
 from marquee.operators.columns import conform_schema, upsert_by_key
 from marquee.plans.listing import clean_catalog
-from marquee.plans.load import catalog_as_of, commit_records, load_catalog, load_tables
+from marquee.plans.load import catalog_as_of, changes_nothing, commit_records, load_catalog, load_tables, merge_by_landing
 from marquee.schema import CATALOG_SCHEMA
 from marquee.sources.csv import read_listing_files
 from marquee.sources.store import CatalogStore, read_batches, write_batch
@@ -265,3 +265,23 @@ def test_replayed_batch_replaces_its_own_output(spark, scratch):
     for batch, rows in ((0, 3), (1, 2), (0, 3)):
         write_batch(spark.range(rows), f"{scratch}/out", batch)
     assert sorted(r.id for r in read_batches(spark, f"{scratch}/out", "id long").collect()) == [0, 0, 1, 1, 2]
+
+
+def test_changes_nothing_tells_what_a_merge_would_do(spark):
+    early, late = datetime(2024, 1, 1, tzinfo=timezone.utc), datetime(2024, 2, 1, tzinfo=timezone.utc)
+
+    def rows(*some):
+        frame = spark.createDataFrame(list(some), "movies STRING, rating DOUBLE, plot STRING, landed_at TIMESTAMP, drop_id LONG")
+        missing = [f for f in CATALOG_SCHEMA.fields if f.name not in frame.columns]
+        return frame.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
+
+    old, new = ("Glass Harbour", 1.0, None, early, 1), ("Glass Harbour", 2.0, None, late, 2)
+    untitled = (None, None, "x", None, None)
+    other = ("Salt Road", None, None, None, None)
+    cases = [([old, other], old), ([new], old), ([old], new), ([old, old], old), ([other], old), ([old, new], old),
+             ([untitled, untitled], (None, None, "x", early, 1)), ([(None, None, "x", early, 1)], (None, None, "x", early, 1)),
+             ([old], ("Glass Harbour", 1.0, "y", early, 1)), ([old, other], ("Salt Road", None, None, early, 1))]
+    for stored, incoming in cases:
+        before, after = rows(*stored), merge_by_landing(rows(*stored), rows(incoming))
+        same = before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+        assert changes_nothing(before, rows(incoming)) == same, (stored, incoming)

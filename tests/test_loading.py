@@ -267,6 +267,35 @@ def test_replayed_batch_replaces_its_own_output(spark, scratch):
     assert sorted(r.id for r in read_batches(spark, f"{scratch}/out", "id long").collect()) == [0, 0, 1, 1, 2]
 
 
+def test_micro_batch_writes_its_own_rows_only(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/catalog"
+    write_drop(landing, 1, T0, [record(str(n), f"Title {n}") for n in range(200)])
+    load_catalog(spark, landing, root)
+    for drop_id in (2, 3):
+        write_drop(f"{scratch}/{drop_id}", drop_id, T0 + drop_id, [record("1", "Title 7", f"{drop_id}.0"), record("2", f"New {drop_id}")])
+        refresh_batch(CatalogStore(spark, root), read_listing_files(spark, f"{scratch}/{drop_id}"))
+    written = spark.read.option("recursiveFileLookup", "true").parquet(root)
+    assert written.count() == 200 + 2 + 2
+    out = titles(CatalogStore(spark, root).read())
+    assert len(out) == 202 and out["Title 7"].rating == 3.0
+    assert titles(CatalogStore(spark, root).read(2))["Title 7"].rating == 2.0
+
+
+def test_small_loads_are_folded_and_pruned_with_what_they_build_on(spark, scratch, monkeypatch):
+    monkeypatch.setattr("marquee.sources.store.FEWEST_CHANGES", 3)
+    store = CatalogStore(spark, f"{scratch}/catalog")
+    store.create_if_absent()
+    for n in range(1, 6):
+        write_drop(f"{scratch}/{n}", n, T0 - n, [record("1", "Glass Harbour", f"{n}.0"), record("2", f"Title {n}")])
+        refresh_batch(store, read_listing_files(spark, f"{scratch}/{n}"), replayed=False)
+        if n == 2:
+            assert store.prune(keep=1) == [] and len(titles(store.read())) == 3
+    assert store.committed() == [0, 1, 2, 3, 4, 5, 6]
+    assert store.prune(keep=2) == [store.path(0), *[store.changes.path(n) for n in (1, 2, 3)]]
+    out = titles(store.read())
+    assert store.committed() == [4, 5, 6] and len(out) == 6 and out["Glass Harbour"].rating == 1.0
+
+
 def test_changes_nothing_tells_what_a_merge_would_do(spark):
     early, late = datetime(2024, 1, 1, tzinfo=timezone.utc), datetime(2024, 2, 1, tzinfo=timezone.utc)
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
 
 from marquee.operators.columns import conform_schema, upsert_by_key
-from marquee.plans.listing import clean_catalog
+from marquee.plans.listing import clean_catalog, incoming_catalog_rows, with_landing, without_replaced
 from marquee.plans.load import catalog_as_of, changes_nothing, commit_records, load_catalog, load_tables, merge_by_landing
-from marquee.schema import CATALOG_SCHEMA
+from marquee.schema import CATALOG_SCHEMA, LISTING_FIELDS
 from marquee.sources.csv import read_listing_files
 from marquee.sources.store import CatalogStore, read_batches, write_batch
 from marquee.streaming.refresh import refresh_batch, scheduled_refresh, start_stream_refresh
@@ -314,3 +314,17 @@ def test_changes_nothing_tells_what_a_merge_would_do(spark):
         before, after = rows(*stored), merge_by_landing(rows(*stored), rows(incoming))
         same = before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
         assert changes_nothing(before, rows(incoming)) == same, (stored, incoming)
+
+
+def test_replaced_records_go_before_the_ranking(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    records = with_landing(*[spark.read.parquet(f"{tables}/{name}.parquet") for name in ("listing_rows", "listing_drops")])
+    assertDataFrameEqual(incoming_catalog_rows(without_replaced(records)), incoming_catalog_rows(records))
+
+    texts = [name for name in LISTING_FIELDS if name not in ("row_no", "movies")]
+    title = F.when(F.col("id") % 7 > 0, F.concat(F.lit("Title "), F.col("id") % 7))
+    many = spark.range(7000).select(
+        F.col("id").cast("string").alias("row_no"), title.alias("movies"), *[F.lit("x").alias(name) for name in texts],
+        (F.col("id") % 100).alias("drop_id"), F.timestamp_seconds(F.col("id") % 50).alias("landed_at"))
+    assert 7 <= without_replaced(many).count() < 20
+    assertDataFrameEqual(incoming_catalog_rows(without_replaced(many)), incoming_catalog_rows(many))

@@ -309,6 +309,7 @@ def test_changes_nothing_tells_what_a_merge_would_do(spark):
     other = ("Salt Road", None, None, None, None)
     cases = [([old, other], old), ([new], old), ([old], new), ([old, old], old), ([other], old), ([old, new], old),
              ([untitled, untitled], (None, None, "x", early, 1)), ([(None, None, "x", early, 1)], (None, None, "x", early, 1)),
+             ([(None, None, "x", late, 2)], (None, None, "y", early, 1)), ([(None, None, "x", early, 1)], (None, None, "y", late, 2)),
              ([old], ("Glass Harbour", 1.0, "y", early, 1)), ([old, other], ("Salt Road", None, None, early, 1))]
     for stored, incoming in cases:
         before, after = rows(*stored), merge_by_landing(rows(*stored), rows(incoming))
